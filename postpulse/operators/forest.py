@@ -55,8 +55,15 @@ NODE_SCHEMA = T.StructType(
 )
 
 
-def clean_features(df: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
-    return df.select(*keys, *[finite_or_zero(F.col(c)).alias(c) for c in features])
+def feature_names(features: list[str]) -> list[str]:
+    """Internal names of the cleaned copies of the features."""
+    return [f"_feature{i}" for i in range(len(features))]
+
+
+def clean_features(df: DataFrame, keep: list[str], features: list[str]) -> DataFrame:
+    """``keep`` columns as they are plus cleaned copies of the features."""
+    cleaned = [finite_or_zero(F.col(c)).alias(n) for c, n in zip(features, feature_names(features))]
+    return df.select(*dict.fromkeys(keep), *cleaned)
 
 
 def fit_forest(
@@ -107,24 +114,30 @@ def isolation_forest(
     max_samples: int = 256,
     score_col: str = "anomaly_score",
     flag_col: str = "is_anomaly",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Score every row of ``df`` and flag the outliers.
 
     Returns ``keys`` plus ``score_col`` (raw score minus its interpolated
     ``contamination`` quantile; lower is more anomalous) and ``flag_col``
-    (score below 0).
+    (score below 0), plus the ``carry`` columns passed through unchanged
+    (features included, uncleaned), which saves joining the scores back.
     """
     spark = df.sparkSession
-    features = materialize(clean_features(df, keys, feature_cols))
+    carry = tuple(c for c in dict.fromkeys(carry) if c not in keys)
+    features = materialize(clean_features(df, [*keys, *carry], feature_cols))
+    feature_cols = feature_names(feature_cols)
     n = features.count()
     if n == 0:
         return features.select(
-            *keys, F.lit(None).cast("double").alias(score_col), F.lit(None).cast("boolean").alias(flag_col)
+            *keys, *carry, F.lit(None).cast("double").alias(score_col), F.lit(None).cast("boolean").alias(flag_col)
         ).limit(0)
     model, psi, depth = fit_forest(features, keys, feature_cols, n, seed, n_trees, max_samples)
     model_bc = spark.sparkContext.broadcast(model)
     scorer = F.pandas_udf(make_scorer(model_bc, psi, depth), T.DoubleType())
-    raw = materialize(features.select(*keys, scorer(*[F.col(c) for c in feature_cols]).alias("raw")))
+    raw = materialize(
+        features.select(*keys, *carry, scorer(*[F.col(c) for c in feature_cols]).alias("raw"))
+    )
     offset = exact_quantile(raw, "raw", contamination)
     score = F.col("raw") - F.lit(offset)
-    return raw.select(*keys, score.alias(score_col), (score < 0).alias(flag_col))
+    return raw.select(*keys, *carry, score.alias(score_col), (score < 0).alias(flag_col))

@@ -159,7 +159,7 @@ def prepare_posts(
         "videoUrl",
     ).filter(F.col("likesCount") > 0)
     out = staged.select(
-        *PREPARED_COLUMNS[:11],
+        *PREPARED_COLUMNS[:12],
         F.hour("timestamp").alias("hour"),
         weekday_name(F.col("timestamp")).alias("day_of_week"),
         "nationality",

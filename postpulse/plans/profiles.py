@@ -48,11 +48,12 @@ def _sd(col: str):
     return round2(F.coalesce(F.col(col), F.lit(0.0)))
 
 
-def user_stats_from(agg: DataFrame) -> DataFrame:
+def user_stats_from(agg: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     avg_likes = round2(F.col("mean_likes"))
     avg_comments = round2(F.col("mean_comments"))
     stats = agg.select(
         USER,
+        *keep,
         F.col("rows").cast("long").alias("post_count"),
         avg_likes.alias("avg_likes"),
         _sd("sd_likes").alias("std_likes"),
