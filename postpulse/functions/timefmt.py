@@ -52,7 +52,7 @@ def parse_posting_time(text: Column) -> Column:
 def weekday_name(ts: Column) -> Column:
     """Full English weekday name of a timestamp, null for null."""
     names = F.array(*[F.lit(d) for d in WEEKDAYS_FROM_SUNDAY])
-    return F.element_at(names, F.dayofweek(ts))
+    return F.when(ts.isNotNull(), F.element_at(names, F.dayofweek(ts)))
 
 
 def daypart(hour: Column) -> Column:

@@ -11,9 +11,10 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``, if any."""
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, or else the
+    checkpoint folder set on the SparkContext, if any."""
     value = spark.conf.get(CHECKPOINT_CONF, None)
-    return value or None
+    return value or spark.sparkContext.getCheckpointDir() or None
 
 
 def require_shared_dir(spark: SparkSession) -> str:
