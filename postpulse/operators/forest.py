@@ -6,10 +6,10 @@ Plan, for N rows and T trees of psi = min(256, N) samples each:
    materialised once.
 2. A pool of at most T x psi rows is drawn with the lowest hash of
    ``(seed, key)``: one bounded top-k pass, no copy of the table per tree.
-3. Each tree takes the psi pool rows with the lowest hash of
-   ``(seed, tree, key)``, so every tree sees a uniform sample without
-   replacement. ``groupBy("tree").applyInPandas`` grows the T trees in
-   parallel; each group holds exactly psi rows.
+3. Each tree takes psi pool rows without replacement, drawn by a generator
+   seeded with ``(seed, tree)`` over the pool in its fixed hash order, so
+   every tree sees a uniform sample. ``groupBy("group").applyInPandas``
+   grows the trees in a few parallel groups, each holding one pool copy.
 4. The node table (at most T x 511 rows) is broadcast and every row is
    scored in Arrow batches by a vectorised pandas UDF.
 5. The contamination quantile of the raw scores is found exactly (see
@@ -23,8 +23,9 @@ node's range), so features are used as they are.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,31 +76,28 @@ def fit_forest(
     n_trees: int = 100,
     max_samples: int = 256,
 ):
-    """Grow the trees; returns (packed model arrays, psi, depth limit)."""
+    """Grow the trees; returns (packed model arrays, psi, depth limit).
+
+    The pool (at most ``n_trees * psi`` rows, whatever the table size) is a
+    bounded top-k by hash; a few groups each receive the pool and grow every
+    ``n_groups``-th tree, so fitting cost does not grow with the data.
+    """
     psi = min(max_samples, n_rows)
     depth = tree_depth_limit(psi)
-    tiebreak = F.xxhash64(F.lit(seed + 1), *keys)
+    n_groups = max(1, min(n_trees, features.sparkSession.sparkContext.defaultParallelism))
     pool = (
         features.withColumn("pool_draw", F.xxhash64(F.lit(seed), *keys))
-        .withColumn("tiebreak", tiebreak)
+        .withColumn("tiebreak", F.xxhash64(F.lit(seed + 1), *keys))
         .orderBy("pool_draw", "tiebreak", *keys)
         .limit(n_trees * psi)
+        .select("pool_draw", "tiebreak", *feature_cols)
     )
-    per_tree = pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-    per_tree = per_tree.withColumn("draw", F.xxhash64(F.lit(seed), F.col("tree"), *keys))
-    pick = Window.partitionBy("tree").orderBy("draw", "tiebreak", *keys)
-    samples = (
-        per_tree.withColumn("pick", F.row_number().over(pick))
-        .filter(F.col("pick") <= psi)
-        .select("tree", "draw", "tiebreak", *feature_cols)
-    )
-    nodes = samples.groupBy("tree").applyInPandas(
-        make_fitter(feature_cols, seed, depth), schema=NODE_SCHEMA
+    per_group = pool.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    nodes = per_group.groupBy("group").applyInPandas(
+        make_fitter(feature_cols, seed, depth, n_trees, n_groups, psi), schema=NODE_SCHEMA
     )
     max_nodes = n_trees * (2 ** (depth + 1) - 1)
     rows = collect_bounded(nodes, max_nodes, "isolation forest node table")
-    import pandas as pd
-
     table = pd.DataFrame([r.asDict() for r in rows], columns=NODE_SCHEMA.fieldNames())
     return pack_model(table, n_trees), psi, depth
 

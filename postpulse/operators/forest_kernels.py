@@ -86,13 +86,28 @@ def grow_tree(x: np.ndarray, tree: int, seed: int, max_depth: int) -> pd.DataFra
     )
 
 
-def make_fitter(feature_cols: list[str], seed: int, max_depth: int):
-    """A grouped-map function: one tree's sample rows in, its nodes out."""
+def make_fitter(feature_cols: list[str], seed: int, max_depth: int, n_trees: int,
+                n_groups: int, psi: int):
+    """A grouped-map function: the whole pool in, the nodes of the trees
+    ``t`` with ``t % n_groups == group`` out.
+
+    The pool is put in its fixed order (pool draw, then tie-break), and tree
+    ``t`` takes ``psi`` pool rows without replacement from a generator seeded
+    with ``(seed, t)``, so the sample of every tree is independent of how the
+    pool reached the task.
+    """
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["draw", "tiebreak"], kind="mergesort")
+        group = int(pdf["group"].iloc[0])
+        pdf = pdf.sort_values(["pool_draw", "tiebreak"], kind="mergesort")
         x = pdf[feature_cols].to_numpy(dtype="float64")
-        return grow_tree(x, int(pdf["tree"].iloc[0]), seed, max_depth)
+        trees = []
+        for tree in range(group, n_trees, n_groups):
+            rows = np.random.default_rng([seed, tree, 1]).choice(x.shape[0], size=psi, replace=False)
+            trees.append(grow_tree(x[np.sort(rows)], tree, seed, max_depth))
+        if not trees:
+            return pd.DataFrame({c: pd.Series(dtype="float64") for c in NODE_COLUMNS})
+        return pd.concat(trees, ignore_index=True)
 
     return fit
 

@@ -9,6 +9,7 @@ same flags.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -183,11 +184,16 @@ class AnomalyRun:
     @classmethod
     def compute(cls, posts: DataFrame, settings: Settings = DEFAULT_SETTINGS,
                 detectors: tuple[str, ...] = ("posts", "users", "content")) -> AnomalyRun:
-        sp = scored_posts(posts, settings) if "posts" in detectors else None
-        su = scored_users(posts, settings) if "users" in detectors else None
-        sc = scored_content(posts, settings) if "content" in detectors else None
+        """Score with the requested detectors; they are independent, so their
+        Spark jobs are submitted from parallel threads and share the cluster."""
+        scorers = {"posts": scored_posts, "users": scored_users, "content": scored_content}
+        wanted = [d for d in scorers if d in detectors]
+        with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
+            futures = {d: pool.submit(scorers[d], posts, settings) for d in wanted}
+            done = {d: f.result() for d, f in futures.items()}
+        su = done.get("users")
         threshold = engagement_threshold_value(su, settings) if su is not None else None
-        return cls(sp, su, sc, threshold, settings)
+        return cls(done.get("posts"), su, done.get("content"), threshold, settings)
 
     def category(self, name: str) -> DataFrame:
         s = self.settings
