@@ -43,7 +43,8 @@ def load_export_posts(spark: SparkSession, root: str) -> DataFrame:
     return raw_posts(spark, root)
 
 
-def files_missing_videos_sheet(spark: SparkSession, root: str) -> DataFrame:
+def exports_missing_videos_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Exports whose sheet list lacks 'videos', with their sheet names."""
     return ex.files_missing_sheet(ex.read_export_files(spark, root))
 
 
@@ -97,6 +98,13 @@ def current_posts_upsert(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def upsert_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows the current-posts merge sets aside: null or non-digit ids."""
+    raw = ex.read_raw_posts(spark, root, keep_loaded_at=True)
+    _current, _applied, quarantine = ing.upsert_current_posts(None, None, raw)
+    return quarantine.select("row_id", "export_id", "id", "loaded_at")
+
+
 # ------------------------------------------------------------ baskets and patterns
 
 def hashtag_baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -382,6 +390,15 @@ def feed_user_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/totals")
 
 
+def feed_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Side output of the hashtag trend stream: feed rows left out as late."""
+    base = scratch_path(spark, "feed_late")
+    for q in fd.start_hashtag_trends(_feed_stream(spark, root), f"{base}/trends", f"{base}/late",
+                                     f"{base}/checkpoint"):
+        q.awaitTermination()
+    return spark.read.parquet(f"{base}/late")
+
+
 def feed_hashtag_trends_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "feed_trends")
     for q in fd.start_hashtag_trends(_feed_stream(spark, root), f"{base}/trends", f"{base}/late",

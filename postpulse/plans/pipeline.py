@@ -10,6 +10,7 @@ run id replaces those folders.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ STAGES = (
     "content_anomalies",
     "fraud_metrics",
 )
+DETECTOR_STAGES = {"posts": "post_anomalies", "users": "user_anomalies", "content": "content_anomalies"}
 FAMILIES = (("hashtags", "hashtag_patterns", hashtag_patterns),
             ("users", "user_patterns", user_patterns),
             ("temporal", "temporal_patterns", temporal_patterns))
@@ -74,49 +76,63 @@ def run_analysis(
         log.exception("preparing posts failed; stopping the run")
         return spark.createDataFrame([("prepare_posts", "failed", 0)], schema)
 
-    families: dict[str, DataFrame] = {}
-    for family, stage, miner in FAMILIES:
+    def mine(family: str, miner) -> DataFrame:
+        return materialize(miner(posts, settings))
+
+    def score(detector: str, scorer) -> tuple[DataFrame, int]:
+        df = scorer(posts, settings)
+        keys = ["ownerUsername"] if detector == "users" else ["row_id"]
+        flag = "is_content_anomaly" if detector == "content" else "is_anomaly"
+        value = "content_anomaly_score" if detector == "content" else "anomaly_score"
+        return df, _save(df.select(*keys, value, flag), out_root, DETECTOR_STAGES[detector], run_id)
+
+    def fraud() -> int:
+        metrics = materialize(fraud_metrics(posts, settings))
+        rows = _save(metrics, out_root, "fraud_metrics", run_id)
+        write_summary(fraud_summary(metrics, settings), out_root, "fraud_summary", run_id)
+        return rows
+
+    # Miners, detectors and fraud rules are independent: their jobs are
+    # submitted from parallel threads so small stages overlap on the cluster.
+    with ThreadPoolExecutor(max_workers=7) as pool:
+        mined = {family: (stage, pool.submit(mine, family, miner)) for family, stage, miner in FAMILIES}
+        scoring = {d: pool.submit(score, d, s) for d, s in (("posts", scored_posts),
+                                                           ("users", scored_users),
+                                                           ("content", scored_content))}
+        fraud_job = pool.submit(fraud)
+        outcome: dict[str, tuple[str, int]] = {}
+        families: dict[str, DataFrame] = {}
+        for family, (stage, fut) in mined.items():
+            try:
+                families[family] = fut.result()
+                outcome[stage] = ("ok", families[family].count())
+            except Exception:
+                log.exception("stage %s failed", stage)
+                outcome[stage] = ("failed", 0)
+        scored: dict[str, DataFrame] = {}
+        for detector, fut in scoring.items():
+            try:
+                scored[detector], rows = fut.result()
+                outcome[DETECTOR_STAGES[detector]] = ("ok", rows)
+            except Exception:
+                log.exception("stage %s failed", DETECTOR_STAGES[detector])
+                outcome[DETECTOR_STAGES[detector]] = ("failed", 0)
         try:
-            patterns = materialize(miner(posts, settings))
-            families[family] = patterns
-            report.append((stage, "ok", patterns.count()))
+            outcome["fraud_metrics"] = ("ok", fraud_job.result())
         except Exception:
-            log.exception("stage %s failed", stage)
-            report.append((stage, "failed", 0))
+            log.exception("stage fraud_metrics failed")
+            outcome["fraud_metrics"] = ("failed", 0)
+    for stage in STAGES[1:]:
+        report.append((stage, *outcome[stage]))
     if families:
         write_patterns(families, out_root, run_id)
         write_summary(top_patterns(families), out_root, "top_patterns", run_id)
-
-    scored = {}
-    for stage, detector, scorer in (("post_anomalies", "posts", scored_posts),
-                                    ("user_anomalies", "users", scored_users),
-                                    ("content_anomalies", "content", scored_content)):
-        try:
-            df = scorer(posts, settings)
-            keys = ["ownerUsername"] if detector == "users" else ["row_id"]
-            flag = "is_content_anomaly" if detector == "content" else "is_anomaly"
-            score = "content_anomaly_score" if detector == "content" else "anomaly_score"
-            rows = _save(df.select(*keys, score, flag), out_root, stage, run_id)
-            scored[detector] = df
-            report.append((stage, "ok", rows))
-        except Exception:
-            log.exception("stage %s failed", stage)
-            report.append((stage, "failed", 0))
     if len(scored) == 3:
         threshold = engagement_threshold_value(scored["users"], settings)
         run = AnomalyRun(scored["posts"], scored["users"], scored["content"], threshold, settings)
         write_findings(run.findings(), out_root, run_id)
         write_summary(anomaly_summary(run), out_root, "anomaly_summary", run_id)
 
-    try:
-        metrics = materialize(fraud_metrics(posts, settings))
-        rows = _save(metrics, out_root, "fraud_metrics", run_id)
-        write_summary(fraud_summary(metrics, settings), out_root, "fraud_summary", run_id)
-        report.append(("fraud_metrics", "ok", rows))
-    except Exception:
-        log.exception("stage fraud_metrics failed")
-        report.append(("fraud_metrics", "failed", 0))
-
     write_summary(general_stats(raw), out_root, "general_stats", run_id)
     return spark.createDataFrame(report, schema).select(
         "stage", "status", F.col("rows").cast("long")
