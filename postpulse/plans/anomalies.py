@@ -59,14 +59,18 @@ def _forest(df: DataFrame, keys: list[str], features: list[str], contamination:
 
 
 def scored_posts(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Processed posts with engagement ratios, popular-tag flag and the post
-    detector's ``anomaly_score`` / ``is_anomaly``."""
-    tags = popular_tag_list(posts, settings)
-    base = with_popular_flag(with_engagement_ratios(posts), tags)
-    carry = ("ownerUsername", *POST_FEATURES, "like_category", "has_popular", "nationality",
+    """Processed posts with engagement ratios, the post detector's
+    ``anomaly_score`` / ``is_anomaly`` and the popular-tag flag.
+
+    The popular tags are counted on the scored table, which is already
+    materialised, so preparation is not repeated for them.
+    """
+    base = with_engagement_ratios(posts)
+    carry = ("ownerUsername", *POST_FEATURES, "like_category", "nationality",
              "videoDuration", "videoUrl", "hashtags")
-    return _forest(base, ["row_id"], POST_FEATURES, settings.post_contamination, settings,
-                   carry, "anomaly_score", "is_anomaly")
+    scored = _forest(base, ["row_id"], POST_FEATURES, settings.post_contamination, settings,
+                     carry, "anomaly_score", "is_anomaly")
+    return with_popular_flag(scored, popular_tag_list(scored, settings))
 
 
 def post_anomalies(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
