@@ -35,9 +35,10 @@ PATTERN_SCHEMA = T.StructType(
     ]
 )
 
-# Frequent items are at most (total item occurrences / minimum count); past
-# this many the miner refuses to ship the item list to tasks.
-MAX_FREQUENT_ITEMS = 100_000
+# Frequent items are at most (total item occurrences / minimum count). Up to
+# this many are inlined into the plan as a literal list; beyond it rare items
+# are dropped with a semi-join instead.
+MAX_INLINE_ITEMS = 1_000
 # Largest number of subsets a basket may emit on the explode path.
 MAX_SUBSETS_PER_BASKET = 256
 
@@ -112,20 +113,29 @@ def frequent_itemsets(
     if n == 0:
         return _empty(spark)
     min_count = minimum_count(min_support, n)
-    item_counts = (
+    frequent = materialize(
         distinct.select(F.explode("items").alias("item"))
         .groupBy("item").count()
         .filter(F.col("count") >= min_count)
+        .select("item")
     )
-    frequent = [r["item"] for r in collect_bounded(item_counts.select("item"),
-                                                    MAX_FREQUENT_ITEMS, "frequent item list")]
-    if not frequent:
+    n_frequent = frequent.count()
+    if n_frequent == 0:
         return _empty(spark)
-    keep = F.array(*[F.lit(i) for i in sorted(frequent)])
-    pruned = materialize(
-        distinct.select(F.array_sort(F.array_intersect("items", keep)).alias("items"))
-        .filter(F.size("items") > 0)
-    )
+    if n_frequent <= MAX_INLINE_ITEMS:
+        items = sorted(r["item"] for r in collect_bounded(frequent, MAX_INLINE_ITEMS, "frequent items"))
+        keep = F.array(*[F.lit(i) for i in items])
+        kept = distinct.select(F.array_sort(F.array_intersect("items", keep)).alias("items"))
+    else:
+        with_id = distinct.withColumn("basket", F.monotonically_increasing_id())
+        kept = (
+            with_id.select("basket", F.explode("items").alias("item"))
+            .join(frequent, "item", "left_semi")
+            .groupBy("basket")
+            .agg(F.array_sort(F.collect_list("item")).alias("items"))
+            .select("items")
+        )
+    pruned = materialize(kept.filter(F.size("items") > 0))
     stats = pruned.agg(F.count("*").alias("n"), F.max(F.size("items")).alias("w")).first()
     width = int(stats["w"] or 0)
     if method == "auto":

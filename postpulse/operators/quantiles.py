@@ -27,8 +27,8 @@ def _kth_smallest(values: DataFrame, k: int, lo: float, hi: float, below: int, c
             return lo
         window = values.filter((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi)))
         if count <= LOCAL_SORT_LIMIT:
-            rows = window.orderBy("x").limit(k - below + 1).collect()
-            return float(rows[-1]["x"])
+            # A bounded top-k per task; only the wanted value reaches the driver.
+            return float(window.orderBy("x").offset(k - below).limit(1).first()["x"])
         bucket = F.least(
             F.floor((F.col("x") - F.lit(lo)) / F.lit(hi - lo) * HISTOGRAM_BUCKETS),
             F.lit(HISTOGRAM_BUCKETS - 1),

@@ -56,3 +56,13 @@ def test_matches_brute_force(spark, seed, method):
 def test_no_baskets(spark):
     got, _ = mine(spark, [], "auto")
     assert got == {}
+
+
+def test_semi_join_pruning_path(spark, monkeypatch):
+    from postpulse.operators import itemsets
+
+    monkeypatch.setattr(itemsets, "MAX_INLINE_ITEMS", 1)
+    rng = random.Random(9)
+    baskets = [rng.sample(["p", "q", "r", "s", "t"], rng.randint(1, 4)) for _ in range(40)]
+    got, _ = mine(spark, baskets, "auto", min_support=0.2, max_size=4)
+    assert got == brute_force(baskets, 0.2, 4)
