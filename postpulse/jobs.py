@@ -40,7 +40,12 @@ def processed_posts(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ loading and preparation
 
 def load_export_posts(spark: SparkSession, root: str) -> DataFrame:
-    return raw_posts(spark, root)
+    """Write the raw posts table and the report of exports lacking the sheet;
+    return the raw posts read back."""
+    out = scratch_path(spark, "raw_posts")
+    raw_posts(spark, root).write.mode("overwrite").parquet(f"{out}/posts")
+    exports_missing_videos_sheet(spark, root).write.mode("overwrite").parquet(f"{out}/missing_sheet")
+    return spark.read.parquet(f"{out}/posts")
 
 
 def exports_missing_videos_sheet(spark: SparkSession, root: str) -> DataFrame:
@@ -49,8 +54,13 @@ def exports_missing_videos_sheet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_posts(spark: SparkSession, root: str) -> DataFrame:
-    return pr.prepare_posts(raw_posts(spark, root), ex.read_like_tiers(spark, root), S,
-                            check_nonempty=True)
+    """Write the processed posts table (failing on empty input or result) and
+    return it read back."""
+    prepared = pr.prepare_posts(raw_posts(spark, root), ex.read_like_tiers(spark, root), S,
+                                check_nonempty=True)
+    out = scratch_path(spark, "processed_posts")
+    prepared.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def coerce_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -92,10 +102,12 @@ def export_load_audit(spark: SparkSession, root: str) -> DataFrame:
 def current_posts_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge every export into a current-posts table written to the shared folder."""
     raw = ex.read_raw_posts(spark, root, keep_loaded_at=True)
-    current, _applied, _quarantine = ing.upsert_current_posts(None, None, raw)
+    current, applied, quarantine = ing.upsert_current_posts(None, None, raw)
     path = scratch_path(spark, "current_posts")
-    current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    current.write.mode("overwrite").parquet(f"{path}/current")
+    applied.write.mode("overwrite").parquet(f"{path}/applied_exports")
+    quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/current")
 
 
 def upsert_quarantine(spark: SparkSession, root: str) -> DataFrame:

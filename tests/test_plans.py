@@ -11,13 +11,13 @@ def _plan(df) -> str:
 
 
 def test_sheet_filter_and_columns_reach_the_scan(spark):
-    plan = _plan(jobs.load_export_posts(spark, data_dir("sf0.001")))
+    plan = _plan(jobs.raw_posts(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(sheet), EqualTo(sheet,videos)" in plan
     assert "loaded_at" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
 def test_preparation_stays_in_the_jvm(spark):
-    plan = _plan(jobs.prepare_posts(spark, data_dir("sf0.001")))
+    plan = _plan(jobs.processed_posts(spark, data_dir("sf0.001")))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "Exchange" not in plan.split("BroadcastExchange")[0] or "SortMergeJoin" not in plan
 
