@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Infinity with optional sign, already lower-cased.
 INFINITY_PATTERN = r"^[+-]?(inf|infinity)$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space in the Unicode sense (ASCII controls, NBSP, the Unicode space
+# separators and line/paragraph separators), as a Java regex class.
+_SPACE_CLASS = (r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+_EDGE_SPACE = f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 
 
 def strip_spaces(text: Column) -> Column:

@@ -2,8 +2,8 @@
   SELECT export_id, count(*) AS rows_read,
     count(*) FILTER (WHERE likesCount > 0) AS rows_kept,
     count(*) FILTER (WHERE likes_text IS NOT NULL
-      AND NOT regexp_full_match(regexp_replace(likes_text, '^\s+|\s+$', '', 'g'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-      AND NOT regexp_full_match(lower(regexp_replace(likes_text, '^\s+|\s+$', '', 'g')), '[+-]?(inf|infinity)')) AS bad_likes,
+      AND NOT regexp_full_match(regexp_replace(likes_text, '^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+      AND NOT regexp_full_match(lower(regexp_replace(likes_text, '^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)')) AS bad_likes,
     count(*) FILTER (WHERE "timestamp" IS NULL) AS bad_timestamp
   FROM parsed GROUP BY export_id
 )

@@ -8,11 +8,11 @@ raw AS (
 ),
 raw_trimmed AS (
   SELECT *,
-    regexp_replace(likesCount, '^\s+|\s+$', '', 'g') AS t_likes,
-    regexp_replace(commentsCount, '^\s+|\s+$', '', 'g') AS t_comments,
-    regexp_replace(videoPlayCount, '^\s+|\s+$', '', 'g') AS t_plays,
-    regexp_replace(videoViewCount, '^\s+|\s+$', '', 'g') AS t_views,
-    regexp_replace(videoDuration, '^\s+|\s+$', '', 'g') AS t_duration,
+    regexp_replace(likesCount, '^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS t_likes,
+    regexp_replace(commentsCount, '^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS t_comments,
+    regexp_replace(videoPlayCount, '^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS t_plays,
+    regexp_replace(videoViewCount, '^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS t_views,
+    regexp_replace(videoDuration, '^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS t_duration,
     trim("timestamp") AS t_ts,
     replace(replace(hashtags, '''', '"'), 'None', 'null') AS j_tags
   FROM raw

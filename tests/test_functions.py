@@ -103,3 +103,8 @@ def test_persian_script_ignores_zero_width_non_joiner(spark):
 def test_round2_is_half_even_on_doubles(spark):
     assert _one(spark, 1.015, round2, "v double") == 1.01
     assert _one(spark, 642.5, round2, "v double") == 642.5
+
+
+@pytest.mark.parametrize("text,expected", [(" 12　", 12.0), (" 5e1 ", 50.0)])
+def test_coerce_number_strips_unicode_space(spark, text, expected):
+    assert _one(spark, text, coerce_number) == expected
