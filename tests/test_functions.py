@@ -105,6 +105,6 @@ def test_round2_is_half_even_on_doubles(spark):
     assert _one(spark, 642.5, round2, "v double") == 642.5
 
 
-@pytest.mark.parametrize("text,expected", [(" 12　", 12.0), (" 5e1 ", 50.0)])
+@pytest.mark.parametrize("text,expected", [("\u00a012\u3000", 12.0), ("\u2003 5e1 ", 50.0)])
 def test_coerce_number_strips_unicode_space(spark, text, expected):
     assert _one(spark, text, coerce_number) == expected
