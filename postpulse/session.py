@@ -17,6 +17,16 @@ def shared_dir(spark: SparkSession) -> str | None:
     return value or spark.sparkContext.getCheckpointDir() or None
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs put the tables they write: the shared checkpoint folder, or
+    else a folder under the session's warehouse location (shared storage on
+    a cluster, like every table the session creates)."""
+    path = shared_dir(spark)
+    if path:
+        return path.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/postpulse-outputs"
+
+
 def require_shared_dir(spark: SparkSession) -> str:
     path = shared_dir(spark)
     if not path:
@@ -27,9 +37,8 @@ def require_shared_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh location under the shared folder, unique to this call."""
-    root = require_shared_dir(spark)
-    return "/".join([root, *parts, uuid.uuid4().hex])
+    """A fresh location for a job's outputs, unique to this call."""
+    return "/".join([output_root(spark), *parts, uuid.uuid4().hex])
 
 
 def materialize(df: DataFrame) -> DataFrame:
