@@ -9,8 +9,9 @@ front end that drops rare items:
   up to the size cap, and one ``groupBy`` with map-side partial aggregation
   counts them. The shuffle carries at most one row per distinct subset per
   task.
-* wide baskets: MLlib's parallel FP-growth, whose conditional FP-trees only
-  ever expand frequent prefixes; results above the size cap are dropped.
+* wide baskets: level-wise extension of frequent prefixes with joins on the
+  basket id, stopping at the size cap (MLlib's parallel FP-growth is also
+  available; it has no size cap, so results above it are dropped after).
 
 Both give the same rows; the choice only affects speed.
 """
@@ -91,6 +92,45 @@ def _fp_growth(pruned: DataFrame, n_pruned: int, min_count: int, max_size: int)
     return found.filter((F.size("items") <= max_size) & (F.col("count") >= min_count))
 
 
+def _extend_levels(pruned: DataFrame, min_count: int, max_size: int) -> DataFrame:
+    """Level-wise mining that stops at the size cap.
+
+    Occurrences of frequent (k-1)-itemsets in each basket are extended by a
+    later item of the same basket (a join on the basket id, co-partitioned
+    once), counted with partial aggregation, and only frequent k-itemsets
+    are kept for the next level, so no basket ever emits an infrequent
+    prefix's extensions.
+    """
+    with_id = pruned.withColumn("basket", F.monotonically_increasing_id())
+    items = materialize(
+        with_id.select("basket", F.posexplode("items").alias("pos", "item")).repartition("basket")
+    )
+    current = items.select("basket", F.array("item").alias("items"), F.col("pos").alias("last"))
+    levels = [current.groupBy("items").count()]
+    held = []
+    for _ in range(2, max_size + 1):
+        nxt = items.select("basket", F.col("pos").alias("next_pos"), F.col("item").alias("next_item"))
+        grown = current.join(nxt, "basket").filter(F.col("next_pos") > F.col("last")).select(
+            "basket", F.array_append("items", F.col("next_item")).alias("items"),
+            F.col("next_pos").alias("last"),
+        )
+        # At most max_size levels, so lineage stays short: persisting suffices.
+        counted = grown.groupBy("items").count().filter(F.col("count") >= min_count).persist()
+        held.append(counted)
+        if counted.isEmpty():
+            break
+        levels.append(counted)
+        current = grown.join(F.broadcast(counted.select("items")), "items", "left_semi").persist()
+        held.append(current)
+    out = levels[0].filter(F.col("count") >= min_count)
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    out = materialize(out)
+    for df in held:
+        df.unpersist()
+    return out
+
+
 def frequent_itemsets(
     baskets: DataFrame,
     items_col: str = "items",
@@ -102,8 +142,8 @@ def frequent_itemsets(
 
     Returns ``itemset`` (sorted items joined by `` + ``), ``items`` (sorted
     by code point), ``support`` = count / N, ``count`` and ``size``. Items
-    repeated within a basket count once. ``method`` is ``auto``, ``explode``
-    or ``fpgrowth``.
+    repeated within a basket count once. ``method`` is ``auto``, ``explode``,
+    ``levels`` or ``fpgrowth``.
     """
     spark = baskets.sparkSession
     distinct = materialize(
@@ -139,9 +179,11 @@ def frequent_itemsets(
     stats = pruned.agg(F.count("*").alias("n"), F.max(F.size("items")).alias("w")).first()
     width = int(stats["w"] or 0)
     if method == "auto":
-        method = "explode" if subsets_per_basket(width, max_size) <= MAX_SUBSETS_PER_BASKET else "fpgrowth"
+        method = "explode" if subsets_per_basket(width, max_size) <= MAX_SUBSETS_PER_BASKET else "levels"
     if method == "explode":
         counted = _explode_subsets(pruned, max_size).filter(F.col("count") >= min_count)
+    elif method == "levels":
+        counted = _extend_levels(pruned, min_count, max_size)
     elif method == "fpgrowth":
         counted = _fp_growth(pruned, int(stats["n"]), min_count, max_size)
     else:

@@ -47,8 +47,9 @@ class EmptyInputError(ValueError):
     """Raised when a run has no rows to analyse."""
 
 
-def conform_columns(raw: DataFrame) -> DataFrame:
-    """Add absent post columns as nulls, warning about each one."""
+def conform_columns(raw: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add absent post columns as nulls, warning about each one; returns the
+    conformed frame and the names that were absent."""
     missing = [c for c in POST_TEXT_COLUMNS if c not in raw.columns]
     if missing:
         warnings.warn(f"raw posts lack columns {missing}; using nulls", stacklevel=2)
@@ -66,11 +67,10 @@ def time_features(raw: DataFrame) -> DataFrame:
     """Posting time as written (no zone conversion), hour and weekday."""
     raw, _ = conform_columns(raw)
     ts = parse_posting_time(F.col("timestamp"))
-    return raw.select(
-        "row_id",
-        ts.alias("timestamp"),
-    ).select("row_id", "timestamp", F.hour("timestamp").alias("hour"),
-             weekday_name(F.col("timestamp")).alias("day_of_week"))
+    return raw.select("row_id", ts.alias("timestamp")).select(
+        "row_id", "timestamp", F.hour("timestamp").alias("hour"),
+        weekday_name(F.col("timestamp")).alias("day_of_week"),
+    )
 
 
 def hashtag_lists(raw: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def mine(spark, baskets, method, min_support=0.5, max_size=7):
     return {r["itemset"]: r["count"] for r in rows}, rows
 
 
-@pytest.mark.parametrize("method", ["explode", "fpgrowth"])
+@pytest.mark.parametrize("method", ["explode", "levels", "fpgrowth"])
 def test_floor_of_minimum_count(spark, method):
     baskets = [["a", "b", "c"], ["a", "b"], ["a", "c"], ["a"], ["d"]]
     got, rows = mine(spark, baskets, method)
@@ -43,7 +43,7 @@ def test_floor_of_minimum_count(spark, method):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("method", ["explode", "fpgrowth", "auto"])
+@pytest.mark.parametrize("method", ["explode", "levels", "fpgrowth", "auto"])
 def test_matches_brute_force(spark, seed, method):
     rng = random.Random(seed)
     alphabet = ["a", "B", "b", "#x", "é", "z z", "y"]
