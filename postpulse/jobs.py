@@ -416,6 +416,4 @@ def feed_hashtag_trends_stream(spark: SparkSession, root: str) -> DataFrame:
     for q in fd.start_hashtag_trends(_feed_stream(spark, root), f"{base}/trends", f"{base}/late",
                                      f"{base}/checkpoint"):
         q.awaitTermination()
-    return spark.read.parquet(f"{base}/trends").select(
-        F.col("window_start").cast("timestamp_ntz"), "tag", "posts"
-    )
+    return fd.read_hashtag_trends(spark, f"{base}/trends")

@@ -130,21 +130,42 @@ def start_latest_captures(feed_stream: DataFrame, table_path: str, checkpoint: s
 
 def start_hashtag_trends(feed_stream: DataFrame, table_path: str, late_path: str,
                          checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Hourly distinct-post counts per tag, plus a running count of late rows."""
-    triples = hourly_tag_posts(feed_stream).groupBy("window_start", "tag", "id").count()
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        trends = batch.groupBy("window_start", "tag").agg(F.count(F.lit(1)).cast("long").alias("posts"))
-        trends.write.mode("overwrite").parquet(table_path)
+    """Hourly distinct-post counts per tag, plus a running count of late rows.
+
+    Streaming de-duplication keeps each (hour, tag, post) triple once in the
+    state store and emits only first sightings (append mode), so a
+    micro-batch carries only what is new. Each batch writes those firsts as
+    per-(hour, tag) increments into its own batch folder; a replayed batch
+    overwrites its folder instead of adding to it, and
+    ``read_hashtag_trends`` sums the increments. Feed files are not promised
+    to arrive in time order, so no watermark evicts state: a row may still
+    count for an old hour as long as it is at most 24 hours late.
+    """
+    firsts = hourly_tag_posts(feed_stream).dropDuplicates(["window_start", "tag", "id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        increments = batch.groupBy("window_start", "tag").agg(
+            F.count(F.lit(1)).cast("long").alias("posts")
+        )
+        increments.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
     late = feed_stream.filter(F.col("timestamp").isNotNull() &
                               is_late(F.col("received_at"), F.col("timestamp")))
     late_counts = late.agg(F.count(F.lit(1)).cast("long").alias("late_rows"))
     queries = []
-    for df, sink, name in ((triples, write, "trends"), (late_counts, _overwrite(late_path), "late")):
-        w = (df.writeStream.outputMode("complete")
+    for df, sink, name, mode in ((firsts, write, "trends", "append"),
+                                 (late_counts, _overwrite(late_path), "late", "complete")):
+        w = (df.writeStream.outputMode(mode)
              .option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(sink))
         if available_now:
             w = w.trigger(availableNow=True)
         queries.append(w.start())
     return queries
+
+
+def read_hashtag_trends(spark: SparkSession, table_path: str) -> DataFrame:
+    """The trend table: per (hour, tag), the sum of the batch increments."""
+    increments = spark.read.parquet(table_path)
+    return increments.groupBy("window_start", "tag").agg(
+        F.sum("posts").cast("long").alias("posts")
+    ).select(F.col("window_start").cast("timestamp_ntz"), "tag", "posts")

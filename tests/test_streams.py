@@ -56,7 +56,7 @@ def test_hashtag_trends_drop_late_rows(spark, feed_parts):
     stream = fd.read_feed_stream(spark, folder, files_per_trigger=1)
     for q in fd.start_hashtag_trends(stream, f"{base}/trends", f"{base}/late", f"{base}/ckpt"):
         q.awaitTermination()
-    got = spark.read.parquet(f"{base}/trends").toPandas()
+    got = fd.read_hashtag_trends(spark, f"{base}/trends").toPandas()
     want = (fd.hourly_tag_posts(feed).distinct().groupBy("window_start", "tag").count()
             .withColumnRenamed("count", "posts").toPandas())
     assert not diff_frames(got, want)
