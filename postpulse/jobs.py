@@ -389,17 +389,16 @@ def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_posts_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "feed_latest")
-    q = fd.start_latest_captures(_feed_stream(spark, root), f"{base}/table", f"{base}/checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{base}/table").select(*fd.LATEST_COLUMNS)
+    fd.start_latest_captures(_feed_stream(spark, root), f"{base}/table",
+                             f"{base}/checkpoint").awaitTermination()
+    return fd.read_latest_captures(spark, f"{base}/table")
 
 
 def feed_user_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "feed_totals")
-    q = fd.start_latest_captures(_feed_stream(spark, root), f"{base}/table", f"{base}/checkpoint",
-                                 totals_path=f"{base}/totals")
-    q.awaitTermination()
-    return spark.read.parquet(f"{base}/totals")
+    fd.start_latest_captures(_feed_stream(spark, root), f"{base}/table",
+                             f"{base}/checkpoint").awaitTermination()
+    return fd.user_totals(fd.read_latest_captures(spark, f"{base}/table"))
 
 
 def feed_late_rows(spark: SparkSession, root: str) -> DataFrame:

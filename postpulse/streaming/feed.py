@@ -1,11 +1,12 @@
 """Structured Streaming jobs over the scraper feed.
 
 The feed is read as a file stream under its declared schema. Per-post
-state (the latest capture of each id) lives in Spark's fault-tolerant state
-store; each micro-batch hands the updated result to ``foreachBatch``, which
-rewrites the serving table in one overwrite. With the checkpoint, a stopped
-query resumes at the next unread file and a replayed batch rewrites the
-same table, so no row is lost or counted twice.
+state (the latest capture of each id, or the (hour, tag, post) triples seen)
+lives in Spark's fault-tolerant state store; each micro-batch hands only
+what changed to ``foreachBatch``, which writes it into a folder named by the
+batch id. With the checkpoint, a stopped query resumes at the next unread
+file and a replayed batch overwrites its own folder, so no row is lost or
+counted twice. Readers resolve the folders into the current table.
 """
 
 from __future__ import annotations
@@ -112,22 +113,35 @@ def _overwrite(path: str):
 
 
 def start_latest_captures(feed_stream: DataFrame, table_path: str, checkpoint: str,
-                          totals_path: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Maintain the latest-capture table (and optionally account totals)."""
+                          available_now: bool = True) -> StreamingQuery:
+    """Maintain the latest-capture table as a log of per-batch changes.
+
+    In update mode each micro-batch carries only the ids whose aggregate
+    changed, each with its complete current state (latest capture and
+    capture count). The batch writes them to its own folder, so a replayed
+    batch overwrites rather than duplicates, and the write cost follows the
+    changes, not the table size. ``read_latest_captures`` keeps each id's row
+    from its newest batch.
+    """
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-        if totals_path:
-            current = batch.sparkSession.read.parquet(table_path)
-            user_totals(current).write.mode("overwrite").parquet(totals_path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
-    writer = (latest_captures(feed_stream).writeStream.outputMode("complete")
+    writer = (latest_captures(feed_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def read_latest_captures(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per id from the change log: the row of its newest batch."""
+    log = spark.read.parquet(table_path)
+    payload = F.struct(*[c for c in LATEST_COLUMNS if c != "id"])
+    newest = log.groupBy("id").agg(F.max_by(payload, F.col("batch")).alias("c"))
+    return newest.select("id", *[f"c.{c}" for c in LATEST_COLUMNS if c != "id"])
+
+
 def start_hashtag_trends(feed_stream: DataFrame, table_path: str, late_path: str,
                          checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
     """Hourly distinct-post counts per tag, plus a running count of late rows.

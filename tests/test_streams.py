@@ -21,10 +21,9 @@ def feed_parts(spark):
     return folder, feed
 
 
-def _run_latest(spark, folder, files_per_trigger, base, totals=False):
+def _run_latest(spark, folder, files_per_trigger, base):
     stream = fd.read_feed_stream(spark, folder, files_per_trigger=files_per_trigger)
-    q = fd.start_latest_captures(stream, f"{base}/table", f"{base}/ckpt",
-                                 totals_path=f"{base}/totals" if totals else None)
+    q = fd.start_latest_captures(stream, f"{base}/table", f"{base}/ckpt")
     q.awaitTermination()
     return q
 
@@ -35,7 +34,7 @@ def test_latest_capture_in_any_batching(spark, feed_parts):
     for per_trigger in (1, 4):
         base = tempfile.mkdtemp(prefix="run-latest-")
         q = _run_latest(spark, folder, per_trigger, base)
-        got = spark.read.parquet(f"{base}/table").select(*want.columns).toPandas()
+        got = fd.read_latest_captures(spark, f"{base}/table").select(*want.columns).toPandas()
         assert not diff_frames(got, want)
         assert len(q.recentProgress) >= 1
 
@@ -43,9 +42,9 @@ def test_latest_capture_in_any_batching(spark, feed_parts):
 def test_restart_resumes_without_double_counting(spark, feed_parts):
     folder, feed = feed_parts
     base = tempfile.mkdtemp(prefix="run-resume-")
-    _run_latest(spark, folder, 1, base, totals=True)
-    _run_latest(spark, folder, 1, base, totals=True)
-    got = spark.read.parquet(f"{base}/totals").toPandas()
+    _run_latest(spark, folder, 1, base)
+    _run_latest(spark, folder, 1, base)
+    got = fd.user_totals(fd.read_latest_captures(spark, f"{base}/table")).toPandas()
     want = fd.user_totals(fd.latest_captures(feed)).toPandas()
     assert not diff_frames(got[want.columns.tolist()], want)
 
