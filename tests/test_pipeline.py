@@ -31,3 +31,35 @@ def test_empty_input_stops_after_preparation(spark):
     rows = ex.read_post_rows(spark, root).limit(0)
     got = run_analysis(ex.read_export_files(spark, root), rows, ex.read_like_tiers(spark, root), out, "e").collect()
     assert [(r["stage"], r["status"], r["rows"]) for r in got] == [("prepare_posts", "failed", 0)]
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from compare import diff_frames
+    from postpulse.plans.patterns import hashtag_patterns
+    from postpulse.plans.prepare import prepare_posts
+    from postpulse.plans.profiles import user_stats
+
+    root = data_dir("sf0.001")
+    raw = ex.read_raw_posts(spark, root)
+    tiers = ex.read_like_tiers(spark, root)
+    one = prepare_posts(raw.coalesce(1), tiers)
+    many = prepare_posts(raw.repartition(13), tiers)
+    for build in (hashtag_patterns, user_stats):
+        a, b = build(one).toPandas(), build(many).toPandas()
+        a = a.drop(columns=[c for c in a.columns if c == "items"])
+        b = b.drop(columns=[c for c in b.columns if c == "items"])
+        assert not diff_frames(a, b)
+
+
+def test_absent_columns_warn_and_fall_back(spark):
+    import warnings
+
+    from helpers import raw_posts, tiers
+    from postpulse.plans.prepare import prepare_posts
+
+    raw = raw_posts(spark, [{"ownerUsername": "a", "likesCount": "5", "caption": "سلام"}]).drop("hashtags")
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        row = prepare_posts(raw, tiers(spark)).first()
+    assert any("hashtags" in str(w.message) for w in caught)
+    assert row["nationality"] == "Unknown" and row["hashtags"] == []
