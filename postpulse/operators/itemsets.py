@@ -92,7 +92,7 @@ def _fp_growth(pruned: DataFrame, n_pruned: int, min_count: int, max_size: int)
     return found.filter((F.size("items") <= max_size) & (F.col("count") >= min_count))
 
 
-def _extend_levels(pruned: DataFrame, min_count: int, max_size: int) -> DataFrame:
+def _extend_levels(pruned: DataFrame, min_count: int, max_size: int, width: int) -> DataFrame:
     """Level-wise mining that stops at the size cap.
 
     Occurrences of frequent (k-1)-itemsets in each basket are extended by a
@@ -108,7 +108,7 @@ def _extend_levels(pruned: DataFrame, min_count: int, max_size: int) -> DataFram
     current = items.select("basket", F.array("item").alias("items"), F.col("pos").alias("last"))
     levels = [current.groupBy("items").count()]
     held = []
-    for _ in range(2, max_size + 1):
+    for _ in range(2, min(max_size, width) + 1):
         nxt = items.select("basket", F.col("pos").alias("next_pos"), F.col("item").alias("next_item"))
         grown = current.join(nxt, "basket").filter(F.col("next_pos") > F.col("last")).select(
             "basket", F.array_append("items", F.col("next_item")).alias("items"),
@@ -120,7 +120,8 @@ def _extend_levels(pruned: DataFrame, min_count: int, max_size: int) -> DataFram
         if counted.isEmpty():
             break
         levels.append(counted)
-        current = grown.join(F.broadcast(counted.select("items")), "items", "left_semi").persist()
+        # AQE broadcasts the frequent itemsets when their measured size allows.
+        current = grown.join(counted.select("items"), "items", "left_semi").persist()
         held.append(current)
     out = levels[0].filter(F.col("count") >= min_count)
     for level in levels[1:]:
@@ -183,7 +184,7 @@ def frequent_itemsets(
     if method == "explode":
         counted = _explode_subsets(pruned, max_size).filter(F.col("count") >= min_count)
     elif method == "levels":
-        counted = _extend_levels(pruned, min_count, max_size)
+        counted = _extend_levels(pruned, min_count, max_size, width)
     elif method == "fpgrowth":
         counted = _fp_growth(pruned, int(stats["n"]), min_count, max_size)
     else:
