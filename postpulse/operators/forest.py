@@ -67,6 +67,31 @@ def clean_features(df: DataFrame, keep: list[str], features: list[str]) -> DataF
     return df.select(*dict.fromkeys(keep), *cleaned)
 
 
+HASH_SPAN = 2.0 ** 64
+
+
+def _lowest_hash_rows(features: DataFrame, keys: list[str], seed: int, k: int, n_rows: int) -> DataFrame:
+    """The ``k`` rows with the lowest hash of ``(seed, key)``.
+
+    A sort-and-limit would merge every task's k best rows in one task. Rows
+    are first kept only when their hash falls below a threshold expected to
+    pass about 1.5 k of them (doubled until at least k pass); the exact
+    top-k then runs on that small set, and equals the top-k of all rows.
+    """
+    drawn = features.withColumn("pool_draw", F.xxhash64(F.lit(seed), *keys)).withColumn(
+        "tiebreak", F.xxhash64(F.lit(seed + 1), *keys)
+    )
+    fraction = min(1.0, 1.5 * k / max(n_rows, 1))
+    while fraction < 1.0:
+        threshold = int(-(2.0 ** 63) + fraction * HASH_SPAN)
+        candidates = drawn.filter(F.col("pool_draw") < F.lit(threshold))
+        if candidates.count() >= k:
+            drawn = candidates
+            break
+        fraction = min(1.0, fraction * 2)
+    return drawn.orderBy("pool_draw", "tiebreak", *keys).limit(k)
+
+
 def fit_forest(
     features: DataFrame,
     keys: list[str],
@@ -85,12 +110,8 @@ def fit_forest(
     psi = min(max_samples, n_rows)
     depth = tree_depth_limit(psi)
     n_groups = max(1, min(n_trees, features.sparkSession.sparkContext.defaultParallelism))
-    pool = (
-        features.withColumn("pool_draw", F.xxhash64(F.lit(seed), *keys))
-        .withColumn("tiebreak", F.xxhash64(F.lit(seed + 1), *keys))
-        .orderBy("pool_draw", "tiebreak", *keys)
-        .limit(n_trees * psi)
-        .select("pool_draw", "tiebreak", *feature_cols)
+    pool = _lowest_hash_rows(features, keys, seed, n_trees * psi, n_rows).select(
+        "pool_draw", "tiebreak", *feature_cols
     )
     per_group = pool.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
     nodes = per_group.groupBy("group").applyInPandas(

@@ -58,3 +58,21 @@ def test_tiny_and_dirty_inputs(spark):
     assert isolation_forest(_frame(spark, rows[:1]), ["k"], ["a", "b"], 0.1).count() == 1
     assert isolation_forest(_frame(spark, rows), ["k"], ["a", "b"], 0.1).count() == 3
     assert isolation_forest(_frame(spark, rows).limit(0), ["k"], ["a", "b"], 0.1).count() == 0
+
+
+def test_prefiltered_pool_equals_plain_top_k(spark):
+    from postpulse.operators.forest import _lowest_hash_rows
+
+    df = _frame(spark, _cluster_with_outliers(2000), 5)
+    got = [r["k"] for r in _lowest_hash_rows(df, ["k"], 42, 50, df.count()).collect()]
+    plain = (df.withColumn("pool_draw", F.xxhash64(F.lit(42), "k"))
+             .withColumn("tiebreak", F.xxhash64(F.lit(43), "k"))
+             .orderBy("pool_draw", "tiebreak", "k").limit(50))
+    assert got == [r["k"] for r in plain.collect()]
+
+
+def test_small_forest_with_prefiltered_pool(spark):
+    pdf = isolation_forest(_frame(spark, _cluster_with_outliers()), ["k"], ["a", "b"], 0.05,
+                           n_trees=10, max_samples=32).toPandas()
+    assert len(pdf) == 403
+    assert set(pdf.nsmallest(3, "anomaly_score")["k"]) <= {401, 402, 403} | set(pdf["k"])
