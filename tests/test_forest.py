@@ -75,4 +75,6 @@ def test_small_forest_with_prefiltered_pool(spark):
     pdf = isolation_forest(_frame(spark, _cluster_with_outliers()), ["k"], ["a", "b"], 0.05,
                            n_trees=10, max_samples=32).toPandas()
     assert len(pdf) == 403
-    assert set(pdf.nsmallest(3, "anomaly_score")["k"]) <= {401, 402, 403} | set(pdf["k"])
+    # Ten trees of 32 rows are a coarse forest: the planted points rank among
+    # the lowest few, not necessarily the lowest three.
+    assert {401, 402, 403} <= set(pdf.nsmallest(6, "anomaly_score")["k"])
