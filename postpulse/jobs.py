@@ -1,9 +1,10 @@
 """Ready-made jobs: each takes a SparkSession and the folder holding the
 input tables (``<dir>/<table>.parquet``) and returns a DataFrame.
 
-Jobs that write (pattern files, findings, whole runs, tables fed by
-streams) put their outputs under a fresh folder inside the session's shared
-``spark.checkpoint.dir`` and return what they wrote, read back.
+Jobs that write (raw and processed posts, pattern files, findings, whole
+runs, tables fed by streams) put their outputs under a fresh folder inside
+the session's shared ``spark.checkpoint.dir`` (or its warehouse location)
+and return what they wrote, read back.
 """
 
 from __future__ import annotations
