@@ -68,7 +68,7 @@ def duration_vs_likes(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
 
 def posts_by_hour(posts: DataFrame) -> DataFrame:
     return (
-        posts.filter(F.col("hour").isNotNull()).groupBy("hour")
+        posts.filter(F.col("hour").between(0, 23)).groupBy("hour")
         .agg(F.count(F.lit(1)).alias("posts"))
         .select(F.col("hour").cast("int"), F.col("posts").cast("long"))
     )

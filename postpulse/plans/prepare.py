@@ -158,10 +158,15 @@ def prepare_posts(
         "type",
         "videoUrl",
     ).filter(F.col("likesCount") > 0)
+    if "timestamp" in missing:
+        # Without a time column every post gets the "no time" markers.
+        hour, day = F.lit(-1), F.lit("Unknown")
+    else:
+        hour, day = F.hour("timestamp"), weekday_name(F.col("timestamp"))
     out = staged.select(
         *PREPARED_COLUMNS[:12],
-        F.hour("timestamp").alias("hour"),
-        weekday_name(F.col("timestamp")).alias("day_of_week"),
+        hour.cast("int").alias("hour"),
+        day.alias("day_of_week"),
         "nationality",
         tier_expression(tiers, F.col("likesCount")).alias("like_category"),
         "type",

@@ -63,3 +63,17 @@ def test_absent_columns_warn_and_fall_back(spark):
         row = prepare_posts(raw, tiers(spark)).first()
     assert any("hashtags" in str(w.message) for w in caught)
     assert row["nationality"] == "Unknown" and row["hashtags"] == []
+
+
+def test_absent_time_column_marks_posts(spark):
+    from helpers import raw_posts, tiers
+    from postpulse.plans.dashboards import posts_by_hour
+    from postpulse.plans.patterns import temporal_baskets
+    from postpulse.plans.prepare import prepare_posts
+
+    raw = raw_posts(spark, [{"ownerUsername": "a", "likesCount": "5"}]).drop("timestamp")
+    posts = prepare_posts(raw, tiers(spark))
+    row = posts.first()
+    assert (row["hour"], row["day_of_week"], row["timestamp"]) == (-1, "Unknown", None)
+    assert posts_by_hour(posts).count() == 0
+    assert temporal_baskets(posts).count() == 0
