@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Infinity with optional sign, already lower-cased.
 INFINITY_PATTERN = r"^[+-]?(inf|infinity)$"
-# White space in the Unicode sense (ASCII controls, NBSP, the Unicode space
-# separators and line/paragraph separators), as a Java regex class.
-_SPACE_CLASS = (r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-                r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
-_EDGE_SPACE = f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
+# White space in the Unicode sense, as Python's str.isspace() sees it: the
+# ASCII controls, the information separators, NEL, NBSP, the Unicode space
+# separators and the line and paragraph separators.
+SPACE_CHARACTERS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_spaces(text: Column) -> Column:
-    """Remove white space at both ends (tabs and line breaks included)."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    """Remove white space at both ends (tabs and line breaks included).
+
+    A character-set trim, not a regular expression, so it stays cheap on the
+    per-row path of every metric cell.
+    """
+    return F.btrim(text, F.lit(SPACE_CHARACTERS))
 
 
 def is_number_text(text: Column) -> Column:
