@@ -390,15 +390,15 @@ def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_posts_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "feed_latest")
-    fd.start_latest_captures(_feed_stream(spark, root), f"{base}/table",
-                             f"{base}/checkpoint").awaitTermination()
+    fd.start_latest_captures(_feed_stream(spark, root), f"{base}/table", f"{base}/checkpoint",
+                             compact_every=S.feed_compact_every).awaitTermination()
     return fd.read_latest_captures(spark, f"{base}/table")
 
 
 def feed_user_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "feed_totals")
-    fd.start_latest_captures(_feed_stream(spark, root), f"{base}/table",
-                             f"{base}/checkpoint").awaitTermination()
+    fd.start_latest_captures(_feed_stream(spark, root), f"{base}/table", f"{base}/checkpoint",
+                             compact_every=S.feed_compact_every).awaitTermination()
     return fd.user_totals(fd.read_latest_captures(spark, f"{base}/table"))
 
 
@@ -406,7 +406,7 @@ def feed_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Side output of the hashtag trend stream: feed rows left out as late."""
     base = scratch_path(spark, "feed_late")
     for q in fd.start_hashtag_trends(_feed_stream(spark, root), f"{base}/trends", f"{base}/late",
-                                     f"{base}/checkpoint"):
+                                     f"{base}/checkpoint", compact_every=S.feed_compact_every):
         q.awaitTermination()
     return spark.read.parquet(f"{base}/late")
 
@@ -414,6 +414,6 @@ def feed_late_rows(spark: SparkSession, root: str) -> DataFrame:
 def feed_hashtag_trends_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "feed_trends")
     for q in fd.start_hashtag_trends(_feed_stream(spark, root), f"{base}/trends", f"{base}/late",
-                                     f"{base}/checkpoint"):
+                                     f"{base}/checkpoint", compact_every=S.feed_compact_every):
         q.awaitTermination()
     return fd.read_hashtag_trends(spark, f"{base}/trends")

@@ -79,6 +79,8 @@ class Settings:
     top_n: int = 10
     min_posts_for_ranking: int = 3
     duration_min_points: int = 10
+    # streams: batches between snapshots of the feed tables
+    feed_compact_every: int = 16
     # nationality heuristic
     nationality_keywords: tuple[str, ...] = field(default=NATIONALITY_KEYWORDS)
     nationality_labels: tuple[str, str] = ("Iranian", "International")

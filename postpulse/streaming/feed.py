@@ -7,6 +7,15 @@ what changed to ``foreachBatch``, which writes it into a folder named by the
 batch id. With the checkpoint, a stopped query resumes at the next unread
 file and a replayed batch overwrites its own folder, so no row is lost or
 counted twice. Readers resolve the folders into the current table.
+
+Compaction folds the batch folders up to a committed batch into one
+snapshot under ``<table>/_snapshots/through=<batch>`` and then records the
+batch in ``<table>/_compactions``. Readers start from the newest recorded
+snapshot and read only the batch folders after it (partition pruning on
+``batch``), so a read costs the current table plus the recent changes, not
+the whole history. Spark's file listing skips folders starting with ``_``,
+so snapshots never mix into the change log, and a compaction that dies
+before recording its batch is simply not used.
 """
 
 from __future__ import annotations
@@ -14,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.hashtags import normalize_tags
@@ -42,6 +52,8 @@ COUNT_COLUMNS = ("likesCount", "commentsCount", "videoPlayCount", "videoViewCoun
 LATEST_COLUMNS = ("id", "feed_seq", "received_at", "ownerUsername", *COUNT_COLUMNS, "hashtags",
                   "timestamp", "type", "captures")
 LATE_AFTER = "INTERVAL 24 HOURS"
+SNAPSHOTS = "_snapshots"
+COMPACTIONS = "_compactions"
 
 
 def read_feed_stream(spark: SparkSession, path: str, glob: str | None = None,
@@ -113,7 +125,8 @@ def _overwrite(path: str):
 
 
 def start_latest_captures(feed_stream: DataFrame, table_path: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          compact_every: int | None = None) -> StreamingQuery:
     """Maintain the latest-capture table as a log of per-batch changes.
 
     In update mode each micro-batch carries only the ids whose aggregate
@@ -121,11 +134,14 @@ def start_latest_captures(feed_stream: DataFrame, table_path: str, checkpoint: s
     capture count). The batch writes them to its own folder, so a replayed
     batch overwrites rather than duplicates, and the write cost follows the
     changes, not the table size. ``read_latest_captures`` keeps each id's row
-    from its newest batch.
+    from its newest batch. With ``compact_every``, every that many batches
+    the folders up to the previous (committed) batch become a snapshot.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        if _compaction_due(batch_id, compact_every):
+            compact_latest_captures(batch.sparkSession, table_path, batch_id - 1)
 
     writer = (latest_captures(feed_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
@@ -134,16 +150,72 @@ def start_latest_captures(feed_stream: DataFrame, table_path: str, checkpoint: s
     return writer.start()
 
 
-def read_latest_captures(spark: SparkSession, table_path: str) -> DataFrame:
-    """One row per id from the change log: the row of its newest batch."""
-    log = spark.read.parquet(table_path)
+def _compaction_due(batch_id: int, compact_every: int | None) -> bool:
+    return bool(compact_every) and batch_id > 0 and batch_id % compact_every == 0
+
+
+def last_compaction(spark: SparkSession, table_path: str) -> int | None:
+    """The newest batch folded into a recorded snapshot, or None."""
+    try:
+        marks = spark.read.schema("through long").parquet(f"{table_path}/{COMPACTIONS}")
+    except AnalysisException:
+        return None
+    return marks.agg(F.max("through").alias("t")).first()["t"]
+
+
+def change_log(spark: SparkSession, table_path: str, through: int | None = None) -> DataFrame:
+    """The change log with a long ``batch`` column: the newest recorded
+    snapshot (as the batch it runs through) plus the later batch folders,
+    up to batch ``through`` when given."""
+    snapshot = last_compaction(spark, table_path)
+    log = spark.read.parquet(table_path).withColumn("batch", F.col("batch").cast("long"))
+    if through is not None:
+        log = log.filter(F.col("batch") <= through)
+    if snapshot is None:
+        return log
+    if through is not None and snapshot > through:
+        raise ValueError(f"a snapshot through batch {snapshot} is newer than batch {through}")
+    folded = spark.read.parquet(f"{table_path}/{SNAPSHOTS}/through={snapshot}")
+    return folded.withColumn("batch", F.lit(snapshot).cast("long")).unionByName(
+        log.filter(F.col("batch") > snapshot))
+
+
+def _compact(spark: SparkSession, table_path: str, through: int, resolve) -> int:
+    """Write ``resolve(change log up to through)`` as a snapshot, then record it.
+
+    Rerunning after a failure rewrites the same snapshot folder; the record
+    is appended last, so readers never see a half-written snapshot.
+    """
+    done = last_compaction(spark, table_path)
+    if done is not None and done >= through:
+        return done
+    snapshot = resolve(change_log(spark, table_path, through))
+    snapshot.write.mode("overwrite").parquet(f"{table_path}/{SNAPSHOTS}/through={through}")
+    spark.createDataFrame([(through,)], "through long").write.mode("append").parquet(
+        f"{table_path}/{COMPACTIONS}")
+    return through
+
+
+def _newest_per_id(log: DataFrame) -> DataFrame:
     payload = F.struct(*[c for c in LATEST_COLUMNS if c != "id"])
     newest = log.groupBy("id").agg(F.max_by(payload, F.col("batch")).alias("c"))
     return newest.select("id", *[f"c.{c}" for c in LATEST_COLUMNS if c != "id"])
 
 
+def read_latest_captures(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per id from the change log: the row of its newest batch."""
+    return _newest_per_id(change_log(spark, table_path))
+
+
+def compact_latest_captures(spark: SparkSession, table_path: str, through: int) -> int:
+    """Fold the latest-capture batches up to ``through`` (a committed batch)
+    into one snapshot; returns the batch the newest snapshot runs through."""
+    return _compact(spark, table_path, through, _newest_per_id)
+
+
 def start_hashtag_trends(feed_stream: DataFrame, table_path: str, late_path: str,
-                         checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
+                         checkpoint: str, available_now: bool = True,
+                         compact_every: int | None = None) -> list[StreamingQuery]:
     """Hourly distinct-post counts per tag, plus a running count of late rows.
 
     Streaming de-duplication keeps each (hour, tag, post) triple once in the
@@ -153,7 +225,9 @@ def start_hashtag_trends(feed_stream: DataFrame, table_path: str, late_path: str
     overwrites its folder instead of adding to it, and
     ``read_hashtag_trends`` sums the increments. Feed files are not promised
     to arrive in time order, so no watermark evicts state: a row may still
-    count for an old hour as long as it is at most 24 hours late.
+    count for an old hour as long as it is at most 24 hours late. With
+    ``compact_every``, every that many batches the increments up to the
+    previous (committed) batch are summed into a snapshot.
     """
     firsts = hourly_tag_posts(feed_stream).dropDuplicates(["window_start", "tag", "id"])
 
@@ -162,6 +236,8 @@ def start_hashtag_trends(feed_stream: DataFrame, table_path: str, late_path: str
             F.count(F.lit(1)).cast("long").alias("posts")
         )
         increments.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        if _compaction_due(batch_id, compact_every):
+            compact_hashtag_trends(batch.sparkSession, table_path, batch_id - 1)
 
     late = feed_stream.filter(F.col("timestamp").isNotNull() &
                               is_late(F.col("received_at"), F.col("timestamp")))
@@ -177,9 +253,18 @@ def start_hashtag_trends(feed_stream: DataFrame, table_path: str, late_path: str
     return queries
 
 
-def read_hashtag_trends(spark: SparkSession, table_path: str) -> DataFrame:
-    """The trend table: per (hour, tag), the sum of the batch increments."""
-    increments = spark.read.parquet(table_path)
-    return increments.groupBy("window_start", "tag").agg(
+def _sum_increments(log: DataFrame) -> DataFrame:
+    return log.groupBy("window_start", "tag").agg(
         F.sum("posts").cast("long").alias("posts")
     ).select(F.col("window_start").cast("timestamp_ntz"), "tag", "posts")
+
+
+def read_hashtag_trends(spark: SparkSession, table_path: str) -> DataFrame:
+    """The trend table: per (hour, tag), the sum of the batch increments."""
+    return _sum_increments(change_log(spark, table_path))
+
+
+def compact_hashtag_trends(spark: SparkSession, table_path: str, through: int) -> int:
+    """Sum the trend increments up to ``through`` (a committed batch) into one
+    snapshot; returns the batch the newest snapshot runs through."""
+    return _compact(spark, table_path, through, _sum_increments)

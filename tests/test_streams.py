@@ -62,3 +62,84 @@ def test_hashtag_trends_drop_late_rows(spark, feed_parts):
     late = spark.read.parquet(f"{base}/late").first()["late_rows"]
     expected_late = feed.filter("timestamp is not null and received_at > timestamp + interval 24 hours").count()
     assert late == expected_late
+
+
+def _split_feed(feed, parts):
+    """Write the feed's first and second half by ``feed_seq`` as separate folders
+    of ``parts`` files each."""
+    cut = feed.approxQuantile("feed_seq", [0.5], 0.0)[0]
+    halves = []
+    for cond in (f"feed_seq <= {cut}", f"feed_seq > {cut}"):
+        folder = tempfile.mkdtemp(prefix="run-half-")
+        feed.filter(cond).repartitionByRange(parts, "feed_seq").write.mode("overwrite").parquet(folder)
+        halves.append(folder)
+    return halves
+
+
+def _feed_folder_from(halves):
+    """One stream folder that first holds the files of ``halves[0]``."""
+    folder = tempfile.mkdtemp(prefix="run-feedin-")
+    for name in os.listdir(halves[0]):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(halves[0], name), os.path.join(folder, "a-" + name))
+    return folder
+
+
+def _add_files(folder, half):
+    for name in os.listdir(half):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(half, name), os.path.join(folder, "b-" + name))
+
+
+def test_compacted_latest_captures_match_across_restart(spark):
+    feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "post_feed.parquet"))
+    halves = _split_feed(feed, 2)
+    folder = _feed_folder_from(halves)
+    base = tempfile.mkdtemp(prefix="run-compact-")
+    table = f"{base}/table"
+
+    def run():
+        stream = fd.read_feed_stream(spark, folder, files_per_trigger=1)
+        fd.start_latest_captures(stream, table, f"{base}/ckpt",
+                                 compact_every=1).awaitTermination()
+
+    run()
+    assert fd.last_compaction(spark, table) == 0
+    _add_files(folder, halves[1])
+    run()
+    assert fd.last_compaction(spark, table) == 2
+    want = fd.latest_captures(feed).toPandas()
+    got = fd.read_latest_captures(spark, table).select(*want.columns).toPandas()
+    assert not diff_frames(got, want)
+    # Compacting through the last batch leaves one row per id to read.
+    assert fd.compact_latest_captures(spark, table, 3) == 3
+    assert fd.compact_latest_captures(spark, table, 2) == 3
+    log = fd.change_log(spark, table)
+    assert log.count() == len(want)
+    got = fd.read_latest_captures(spark, table).select(*want.columns).toPandas()
+    assert not diff_frames(got, want)
+
+
+def test_compacted_hashtag_trends_sum_once(spark, feed_parts):
+    folder, feed = feed_parts
+    base = tempfile.mkdtemp(prefix="run-trendsnap-")
+    stream = fd.read_feed_stream(spark, folder, files_per_trigger=1)
+    for q in fd.start_hashtag_trends(stream, f"{base}/trends", f"{base}/late", f"{base}/ckpt",
+                                     compact_every=2):
+        q.awaitTermination()
+    assert fd.last_compaction(spark, f"{base}/trends") == 1
+    want = (fd.hourly_tag_posts(feed).distinct().groupBy("window_start", "tag").count()
+            .withColumnRenamed("count", "posts").toPandas())
+    got = fd.read_hashtag_trends(spark, f"{base}/trends").toPandas()
+    assert not diff_frames(got, want)
+    fd.compact_hashtag_trends(spark, f"{base}/trends", 3)
+    assert fd.change_log(spark, f"{base}/trends").count() == len(want)
+    got = fd.read_hashtag_trends(spark, f"{base}/trends").toPandas()
+    assert not diff_frames(got, want)
+
+
+def test_uncompacted_table_has_no_snapshot(spark, feed_parts):
+    folder, _ = feed_parts
+    base = tempfile.mkdtemp(prefix="run-nosnap-")
+    _run_latest(spark, folder, 4, base)
+    assert fd.last_compaction(spark, f"{base}/table") is None
