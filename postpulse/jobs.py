@@ -111,6 +111,14 @@ def current_posts_upsert(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{path}/current")
 
 
+def feed_vs_export_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Likes of each post in both the exports and the feed, from the latest
+    row of each source, to audit the two ingestion paths."""
+    raw = ex.read_raw_posts(spark, root, keep_loaded_at=True)
+    feed = spark.read.schema(fd.FEED_SCHEMA).parquet(ex.table_path(root, "post_feed"))
+    return ing.feed_export_drift(raw, fd.latest_captures(feed))
+
+
 def upsert_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows the current-posts merge sets aside: null or non-digit ids."""
     raw = ex.read_raw_posts(spark, root, keep_loaded_at=True)
@@ -136,6 +144,11 @@ def hashtag_patterns(spark: SparkSession, root: str) -> DataFrame:
     return pt.hashtag_patterns(processed_posts(spark, root), S)
 
 
+def pattern_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Confidence and lift of the hashtag patterns' one-item rules."""
+    return pt.pattern_lift(pt.hashtag_patterns(processed_posts(spark, root), S))
+
+
 def user_patterns(spark: SparkSession, root: str) -> DataFrame:
     return pt.user_patterns(processed_posts(spark, root), S)
 
@@ -198,6 +211,11 @@ def fraud_metrics(spark: SparkSession, root: str) -> DataFrame:
     return pf.fraud_metrics(processed_posts(spark, root), S)
 
 
+def account_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly posts and likes of each account against its previous week."""
+    return fr.account_growth(processed_posts(spark, root), S)
+
+
 def engagement_threshold(spark: SparkSession, root: str) -> DataFrame:
     return pf.engagement_threshold(materialize(user_stats(spark, root)), S)
 

@@ -3,6 +3,9 @@
 The rules are strict comparisons on ``fraud_metrics`` columns. Each rule is
 a filter; the union of all five is one pass with OR-ed flags, which equals
 a distinct union without its shuffle.
+
+``account_growth`` looks at the time axis the rules ignore: each account's
+weekly posts and likes against its previous calendar week.
 """
 
 from __future__ import annotations
@@ -121,3 +124,36 @@ def fraud_summary(metrics: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
         .otherwise(F.lit(0.0)).alias("suspicious_pct"),
         ((F.row_number().over(order) == 1) & (F.col("users") > 0)).alias("most_prevalent"),
     )
+
+
+def account_growth(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per account and week (Monday start), posts and likes against the
+    previous calendar week.
+
+    Only posts with an account and a posting time count. ``prev_posts`` and
+    ``prev_likes`` are 0 when the account did not post the week before;
+    ``likes_ratio`` is this week's likes over last week's (null without
+    likes last week), and ``sudden_growth`` marks a ratio of at least
+    ``growth_factor``.
+
+    Posts are first summed per (account, week) with partial aggregation;
+    the window then sees one row per active week of an account, so even an
+    account holding a third of all posts adds only its number of weeks to a
+    window partition.
+    """
+    timed = posts.filter(F.col("ownerUsername").isNotNull() & F.col("timestamp").isNotNull())
+    weekly = timed.groupBy(
+        "ownerUsername", F.trunc(F.to_date("timestamp"), "week").alias("week_start")
+    ).agg(F.count(F.lit(1)).alias("posts"), F.sum("likesCount").alias("total_likes"))
+    day = F.unix_date("week_start")
+    previous = Window.partitionBy("ownerUsername").orderBy(day).rangeBetween(-7, -7)
+    prev_posts = F.coalesce(F.sum("posts").over(previous), F.lit(0)).cast("long")
+    prev_likes = F.coalesce(F.sum("total_likes").over(previous), F.lit(0.0))
+    with_prev = weekly.select(
+        "ownerUsername", "week_start", F.col("posts").cast("long").alias("posts"), "total_likes",
+        prev_posts.alias("prev_posts"), prev_likes.alias("prev_likes"),
+    )
+    ratio = F.when(F.col("prev_likes") > 0, F.col("total_likes") / F.col("prev_likes"))
+    return with_prev.withColumn("likes_ratio", ratio).withColumn(
+        "sudden_growth", F.coalesce(F.col("likes_ratio") >= F.lit(settings.growth_factor),
+                                    F.lit(False)))

@@ -105,3 +105,30 @@ def export_load_audit(export_files: DataFrame, raw: DataFrame, sheet: str = POST
         *[F.coalesce(F.col(c).cast("long"), zero).alias(c)
           for c in ("rows_read", "rows_kept", "bad_likes", "bad_timestamp")],
     )
+
+
+def feed_export_drift(raw: DataFrame, latest_feed: DataFrame) -> DataFrame:
+    """Per post id in both sources: the latest export row against the latest
+    feed capture.
+
+    The export side is the current-posts winner of each id (latest load);
+    the feed side is each id's latest capture. Both are aggregates keyed by
+    id, so the inner join reuses their partitioning instead of shuffling
+    either side again. ``likes_diff`` is feed likes minus export likes.
+    """
+    exports, _quarantine = current_versions(raw)
+    feed = latest_feed.select(
+        "id", F.col("likesCount").alias("feed_likes"),
+        F.col("received_at").alias("feed_received_at"),
+        F.col("captures").alias("feed_captures"),
+    )
+    joined = exports.select(
+        "id", F.col("likesCount").alias("export_likes"),
+        F.col("loaded_at").alias("export_loaded_at"),
+        F.col("versions").alias("export_versions"),
+    ).join(feed, "id")
+    return joined.select(
+        "id", "export_likes", "feed_likes",
+        (F.col("feed_likes") - F.col("export_likes")).alias("likes_diff"),
+        "export_loaded_at", "feed_received_at", "export_versions", "feed_captures",
+    )

@@ -123,3 +123,35 @@ def brand_itemsets(lineitem: DataFrame, part: DataFrame, settings: Settings = DE
     """The itemset miner over order baskets of part brands."""
     return frequent_itemsets(brand_baskets(lineitem, part), "items",
                              settings.min_support, settings.max_itemset_size)
+
+
+def pattern_lift(patterns: DataFrame) -> DataFrame:
+    """Rules ``antecedent => consequent`` from frequent itemsets.
+
+    Every itemset of two or more items gives one rule per item: that item is
+    the consequent and the other items the antecedent. ``confidence`` is the
+    itemset's count over the antecedent's count, and ``lift`` is the
+    confidence over the consequent's support, so a lift above 1 means the
+    items occur together more often than independently. Every subset of a
+    frequent itemset is itself frequent, so both lookups always find a row;
+    they are equi-joins on the sorted item lists, which AQE broadcasts while
+    the pattern table is small.
+    """
+    rules = patterns.filter(F.col("size") >= 2).select(
+        "items", "itemset", "size", "count", "support",
+        F.explode("items").alias("consequent"),
+    ).withColumn("antecedent_items", F.array_remove("items", F.col("consequent")))
+    antecedents = patterns.select(F.col("items").alias("antecedent_items"),
+                                  F.col("count").alias("antecedent_count"))
+    singles = patterns.filter(F.col("size") == 1).select(
+        F.element_at("items", 1).alias("consequent"),
+        F.col("support").alias("consequent_support"),
+    )
+    joined = rules.join(antecedents, "antecedent_items").join(singles, "consequent")
+    confidence = F.col("count") / F.col("antecedent_count")
+    return joined.select(
+        F.array_join("antecedent_items", " + ").alias("antecedent"),
+        "consequent", "itemset", "size", "count", "support",
+        confidence.alias("confidence"),
+        (confidence / F.col("consequent_support")).alias("lift"),
+    )

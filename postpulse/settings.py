@@ -74,6 +74,8 @@ class Settings:
     comment_to_play_max: float = 0.5
     comment_fraud_min_avg_comments: float = 20.0
     fraud_epsilon: float = 1e-6
+    # weekly growth: likes at least this many times the previous week's
+    growth_factor: float = 10.0
     # dashboards
     histogram_bins: int = 50
     top_n: int = 10

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -17,6 +18,9 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        # DuckDB hands dates to pandas as midnight timestamps.
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.floating,)):
