@@ -29,10 +29,11 @@ def normalize_tags(tags: Column) -> Column:
 
     Order and duplicates are kept; a null list gives an empty one.
     """
-    stripped = F.transform(F.coalesce(tags, F.array().cast("array<string>")),
-                           lambda t: F.btrim(t, F.lit("# ")))
-    kept = F.filter(stripped, lambda t: t.isNotNull() & (F.length(t) > 0))
-    return F.transform(kept, lambda t: F.concat(F.lit("#"), F.lower(t)))
+    # A tag that strips to nothing becomes exactly "#", so one pass prefixes
+    # and a second drops those, instead of strip, filter and prefix passes.
+    prefixed = F.transform(F.coalesce(tags, F.array().cast("array<string>")),
+                           lambda t: F.concat(F.lit("#"), F.lower(F.btrim(t, F.lit("# ")))))
+    return F.filter(prefixed, lambda t: t.isNotNull() & (t != F.lit("#")))
 
 
 def extract_hashtags(text: Column) -> Column:
@@ -43,9 +44,7 @@ def extract_hashtags(text: Column) -> Column:
     """
     json_tags = _json_string_elements(text)
     free_tags = F.regexp_extract_all(text, F.lit(FREE_TAG_PATTERN), 1)
-    tags = (
-        F.when(text.isNull(), F.array().cast("array<string>"))
-        .when(F.startswith(text, F.lit("[")) & json_tags.isNotNull(), json_tags)
-        .otherwise(free_tags)
-    )
+    # coalesce parses the JSON once and falls back to free tags only when it
+    # is null; null text gives null here and an empty list after normalising.
+    tags = F.coalesce(F.when(F.startswith(text, F.lit("[")), json_tags), free_tags)
     return normalize_tags(tags)
