@@ -55,6 +55,24 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 SNAPSHOTS = "_snapshots"
 COMPACTIONS = "_compactions"
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB unless the session chose a provider.
+
+    The per-post state grows with the number of distinct posts; the default
+    provider holds all of it on the executor heap, RocksDB keeps it on local
+    disk with a bounded cache and checkpoints only the changes of each batch.
+    A restarted query keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_PROVIDER_CONF, None) is None:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+        if spark.conf.get(CHANGELOG_CONF, None) is None:
+            spark.conf.set(CHANGELOG_CONF, "true")
+
 
 def read_feed_stream(spark: SparkSession, path: str, glob: str | None = None,
                      files_per_trigger: int | None = None) -> DataFrame:
@@ -143,6 +161,7 @@ def start_latest_captures(feed_stream: DataFrame, table_path: str, checkpoint: s
         if _compaction_due(batch_id, compact_every):
             compact_latest_captures(batch.sparkSession, table_path, batch_id - 1)
 
+    use_disk_state_store(feed_stream.sparkSession)
     writer = (latest_captures(feed_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     if available_now:
@@ -242,6 +261,7 @@ def start_hashtag_trends(feed_stream: DataFrame, table_path: str, late_path: str
     late = feed_stream.filter(F.col("timestamp").isNotNull() &
                               is_late(F.col("received_at"), F.col("timestamp")))
     late_counts = late.agg(F.count(F.lit(1)).cast("long").alias("late_rows"))
+    use_disk_state_store(feed_stream.sparkSession)
     queries = []
     for df, sink, name, mode in ((firsts, write, "trends", "append"),
                                  (late_counts, _overwrite(late_path), "late", "complete")):

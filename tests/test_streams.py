@@ -143,3 +143,21 @@ def test_uncompacted_table_has_no_snapshot(spark, feed_parts):
     base = tempfile.mkdtemp(prefix="run-nosnap-")
     _run_latest(spark, folder, 4, base)
     assert fd.last_compaction(spark, f"{base}/table") is None
+
+
+def test_state_store_defaults_to_rocksdb_but_keeps_a_chosen_provider(spark):
+    key = fd.STATE_PROVIDER_CONF
+    before = spark.conf.get(key, None)
+    chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    try:
+        spark.conf.unset(key)
+        fd.use_disk_state_store(spark)
+        assert spark.conf.get(key) == fd.ROCKSDB_PROVIDER
+        spark.conf.set(key, chosen)
+        fd.use_disk_state_store(spark)
+        assert spark.conf.get(key) == chosen
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
