@@ -300,6 +300,16 @@ def top_hashtags(spark: SparkSession, root: str) -> DataFrame:
     return db.top_hashtags(processed_posts(spark, root), S)
 
 
+def posting_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and mean likes per weekday and hour, every cell listed."""
+    return db.posting_heatmap(processed_posts(spark, root))
+
+
+def tag_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per hashtag used by enough posts: posts, mean likes, engagement, viral share."""
+    return db.tag_performance(processed_posts(spark, root), S)
+
+
 # ------------------------------------------------------------ detectors
 
 def post_anomalies(spark: SparkSession, root: str) -> DataFrame:

@@ -88,6 +88,57 @@ def likes_by_weekday(posts: DataFrame) -> DataFrame:
     )
 
 
+def posting_heatmap(posts: DataFrame) -> DataFrame:
+    """Posts and mean likes for every weekday and hour, Monday first; all
+    168 cells are listed, an empty one with 0 posts and 0 mean likes.
+
+    One partially aggregated ``groupBy`` over at most 168 keys, so the
+    shuffle carries at most 168 rows per task; the grid is then filled by
+    a left join from the fixed weekday-hour dimension.
+    """
+    spark = posts.sparkSession
+    grid = spark.createDataFrame(
+        [(i + 1, d, h) for i, d in enumerate(WEEKDAYS_FROM_MONDAY) for h in range(24)],
+        "day_index int, day_of_week string, hour int",
+    )
+    cells = posts.filter(F.col("day_of_week").isNotNull() & F.col("hour").between(0, 23)).groupBy(
+        "day_of_week", "hour"
+    ).agg(F.count(F.lit(1)).alias("posts"), F.avg("likesCount").alias("avg_likes"))
+    return grid.join(cells, ["day_of_week", "hour"], "left").select(
+        "day_index", "day_of_week", "hour",
+        F.coalesce(F.col("posts"), F.lit(0)).cast("long").alias("posts"),
+        F.coalesce(F.col("avg_likes"), F.lit(0.0)).alias("avg_likes"),
+    )
+
+
+def tag_performance(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How the posts carrying each hashtag perform.
+
+    Per tag used by at least ``min_posts_for_ranking`` processed posts (a
+    post counts once however often it repeats the tag): posts, mean likes,
+    mean engagement rate (comments per like, 0 without likes) and the share
+    of posts in the ``Viral`` tier. The explode keeps two numbers per tag
+    occurrence and the ``groupBy`` is partially aggregated, so a tag on a
+    third of all posts sends one partial row per task.
+    """
+    engagement = F.when(F.col("likesCount") > 0, F.col("commentsCount") / F.col("likesCount")) \
+        .otherwise(F.lit(0.0))
+    per_tag = posts.select(
+        F.explode(F.array_distinct("hashtags")).alias("tag"),
+        F.col("likesCount"),
+        engagement.alias("engagement_rate"),
+        F.coalesce(F.col("like_category") == "Viral", F.lit(False)).alias("viral"),
+    )
+    return per_tag.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg("likesCount").alias("avg_likes"),
+        F.avg("engagement_rate").alias("avg_engagement_rate"),
+        F.avg(F.col("viral").cast("double")).alias("viral_share"),
+    ).filter(F.col("posts") >= settings.min_posts_for_ranking).select(
+        "tag", F.col("posts").cast("long"), "avg_likes", "avg_engagement_rate", "viral_share"
+    )
+
+
 def top_users_by_nationality(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per label, the accounts with the highest mean likes among those with
     enough posts of that label."""
