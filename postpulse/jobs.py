@@ -305,6 +305,11 @@ def posting_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return db.posting_heatmap(processed_posts(spark, root))
 
 
+def rising_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Per hashtag, posts of the latest four weeks against the four weeks before."""
+    return db.rising_tags(processed_posts(spark, root), S)
+
+
 def tag_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per hashtag used by enough posts: posts, mean likes, engagement, viral share."""
     return db.tag_performance(processed_posts(spark, root), S)

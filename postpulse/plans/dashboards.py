@@ -9,6 +9,7 @@ from postpulse.functions.numbers import coerce_number
 from postpulse.functions.timefmt import WEEKDAYS_FROM_MONDAY
 from postpulse.operators.ranking import top_k_per_group
 from postpulse.plans.profiles import top_tags
+from postpulse.session import materialize
 from postpulse.settings import DEFAULT_SETTINGS, Settings
 
 USER = "ownerUsername"
@@ -139,6 +140,43 @@ def tag_performance(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     )
 
 
+def rising_tags(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Hashtags gaining use: posts of the latest window against the window before.
+
+    Days count back from the newest posting date D of any timed processed
+    post: the recent window is the ``rising_window_days`` days up to D, the
+    previous one the same number of days before it. Per tag seen in either
+    window (a post counts once per tag): posts in each, ``growth`` = recent
+    over previous (null without previous posts) and ``rising`` when recent
+    posts reach ``min_posts_for_ranking`` and ``rising_factor`` times the
+    previous ones.
+
+    Posts are first counted per (tag, day) with partial aggregation and that
+    small table is materialised; D is read from it as one value, and the two
+    windows are a conditional count over it.
+    """
+    timed = posts.filter(F.col("timestamp").isNotNull()).select(
+        F.explode_outer(F.array_distinct("hashtags")).alias("tag"),
+        F.to_date("timestamp").alias("day"),
+    )
+    daily = materialize(timed.groupBy("tag", "day").agg(F.count(F.lit(1)).alias("posts")))
+    newest = daily.agg(F.max("day").alias("d")).first()["d"]
+    schema = "tag string, recent_posts bigint, previous_posts bigint, growth double, rising boolean"
+    if newest is None:
+        return posts.sparkSession.createDataFrame([], schema)
+    span = settings.rising_window_days
+    age = F.datediff(F.lit(newest), F.col("day"))
+    counts = daily.filter(F.col("tag").isNotNull() & (age < 2 * span)).groupBy("tag").agg(
+        F.sum(F.when(age < span, F.col("posts")).otherwise(0)).cast("long").alias("recent_posts"),
+        F.sum(F.when(age >= span, F.col("posts")).otherwise(0)).cast("long").alias("previous_posts"),
+    )
+    growth = F.when(F.col("previous_posts") > 0, F.col("recent_posts") / F.col("previous_posts"))
+    rising = (F.col("recent_posts") >= settings.min_posts_for_ranking) & (
+        F.col("recent_posts") >= F.lit(settings.rising_factor) * F.col("previous_posts"))
+    return counts.select("tag", "recent_posts", "previous_posts", growth.alias("growth"),
+                         rising.alias("rising"))
+
+
 def top_users_by_nationality(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per label, the accounts with the highest mean likes among those with
     enough posts of that label."""

@@ -76,6 +76,9 @@ class Settings:
     fraud_epsilon: float = 1e-6
     # weekly growth: likes at least this many times the previous week's
     growth_factor: float = 10.0
+    # rising tags: window length in days and growth needed over the window before
+    rising_window_days: int = 28
+    rising_factor: float = 2.0
     # dashboards
     histogram_bins: int = 50
     top_n: int = 10
