@@ -120,11 +120,22 @@ def attach_nationality(posts: DataFrame) -> DataFrame:
     return account_aggregates(posts).select(USER, "nationality")
 
 
+# Positions within one tag list stay below this, the largest array size.
+_POSITIONS = 2 ** 31
+
+
 def _tag_uses(posts: DataFrame) -> DataFrame:
+    """Uses per tag and where it was first seen, as row_id * 2^31 + position.
+
+    The packed position is a fixed-width decimal (it cannot overflow
+    38 digits), so the count stays a hash aggregation; a minimum over a
+    struct would force every task to sort all its tag occurrences.
+    """
     exploded = posts.select("row_id", F.posexplode("hashtags").alias("pos", "tag"))
+    seen = F.col("row_id").cast("decimal(38,0)") * F.lit(_POSITIONS) + F.col("pos")
     return exploded.groupBy("tag").agg(
         F.count(F.lit(1)).alias("uses"),
-        F.min(F.struct("row_id", "pos")).alias("first_seen"),
+        F.min(seen).alias("first_seen"),
     )
 
 
