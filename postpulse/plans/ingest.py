@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import coerce_number, is_number_text
@@ -14,8 +16,34 @@ POST_ID_PATTERN = r"^\d+$"
 CURRENT_COLUMNS = ("id", "row_id", "export_id", "loaded_at", "versions", "likesCount")
 
 
-def _winner_order():
-    return F.struct("loaded_at", "row_id")
+_SHIFT = Decimal(2 ** 64)
+_ROW_OFFSET = Decimal(2 ** 63)
+# Below every wall-clock time of years 1 to 9999 in microseconds.
+_NO_TIME = -(2 ** 62)
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` as written,
+    from calendar parts so no time zone (and no daylight-saving gap) enters."""
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
+        + (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * F.lit(1_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
+def winner_key(loaded_at: Column, row_id: Column) -> Column:
+    """(loaded_at, row_id) packed into one decimal(38,0) with the same order,
+    a null time lowest. Fixed width, so the winner of each id is taken by a
+    hash aggregation rather than a sort of every task's rows."""
+    micros = F.coalesce(wall_clock_micros(loaded_at), F.lit(_NO_TIME))
+    return (micros.cast("decimal(38,0)") * F.lit(_SHIFT)
+            + (row_id.cast("decimal(38,0)") + F.lit(_ROW_OFFSET)))
+
+
+def _winner_columns(key: Column) -> list[Column]:
+    return [F.max_by(c, key).alias(c) for c in ("row_id", "export_id", "loaded_at", "likesCount")]
 
 
 def current_versions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -23,26 +51,23 @@ def current_versions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The key is the id with surrounding spaces removed; only all-digit ids
     are keys. The winner is the latest ``loaded_at``, ties to the larger
-    ``row_id``; ``max_by`` is partially aggregated, so an id exported many
-    times costs one partial row per task.
+    ``row_id``; ``max_by`` over the packed key is partially aggregated in a
+    hash map, so an id exported many times costs one partial row per task.
     """
     key = F.trim(F.col("id"))
     valid = F.coalesce(key.rlike(POST_ID_PATTERN), F.lit(False))
     keyed = raw.withColumn("key", key)
     quarantine = keyed.filter(~valid).drop("key")
+    candidates = keyed.filter(valid).select(
+        "key", "row_id", "export_id", "loaded_at",
+        coerce_number(F.col("likesCount")).alias("likesCount"),
+        winner_key(F.col("loaded_at"), F.col("row_id")).alias("order"),
+    )
     winners = (
-        keyed.filter(valid)
-        .groupBy("key")
-        .agg(
-            F.max_by(
-                F.struct("row_id", "export_id", "loaded_at", "likesCount"), _winner_order()
-            ).alias("w"),
-            F.count(F.lit(1)).alias("versions"),
-        )
-        .select(
-            F.col("key").alias("id"), "w.row_id", "w.export_id", "w.loaded_at",
-            F.col("versions").cast("long"), coerce_number(F.col("w.likesCount")).alias("likesCount"),
-        )
+        candidates.groupBy("key")
+        .agg(*_winner_columns(F.col("order")), F.count(F.lit(1)).alias("versions"))
+        .select(F.col("key").alias("id"), "row_id", "export_id", "loaded_at",
+                F.col("versions").cast("long"), "likesCount")
     )
     return winners, quarantine
 
@@ -70,12 +95,11 @@ def upsert_current_posts(
         applied = batch_exports
     else:
         both = current.select(*CURRENT_COLUMNS).unionByName(fresh.select(*CURRENT_COLUMNS))
-        merged = both.groupBy("id").agg(
-            F.max_by(F.struct("row_id", "export_id", "loaded_at", "likesCount"),
-                     _winner_order()).alias("w"),
-            F.sum("versions").alias("versions"),
-        ).select("id", "w.row_id", "w.export_id", "w.loaded_at",
-                 F.col("versions").cast("long"), "w.likesCount")
+        order = winner_key(F.col("loaded_at"), F.col("row_id"))
+        merged = both.withColumn("order", order).groupBy("id").agg(
+            *_winner_columns(F.col("order")), F.sum("versions").alias("versions"),
+        ).select("id", "row_id", "export_id", "loaded_at",
+                 F.col("versions").cast("long"), "likesCount")
         applied = applied_exports.select("export_id").unionByName(batch_exports).distinct()
     return merged, applied, quarantine
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from postpulse.plans.ingest import export_load_audit, upsert_current_posts
+from postpulse.plans.ingest import export_load_audit, upsert_current_posts, winner_key
 from postpulse.sources.exports import files_missing_sheet, load_export_posts
 
 T0 = dt.datetime(2025, 1, 1)
@@ -86,3 +86,22 @@ def test_export_loading_and_audit(spark):
     assert (audit[1]["rows_read"], audit[1]["rows_kept"], audit[1]["bad_likes"], audit[1]["bad_timestamp"]) == (2, 1, 1, 1)
     assert (audit[2]["has_videos"], audit[2]["rows_read"]) == (False, 0)
     assert (audit[3]["has_videos"], audit[3]["rows_read"], audit[3]["bad_likes"]) == (True, 0, 0)
+
+
+def test_winner_key_orders_like_load_time_then_row(spark):
+    times = [None, dt.datetime(1, 1, 1), dt.datetime(1969, 12, 31, 23, 59, 59, 999999),
+             dt.datetime(1970, 1, 1), dt.datetime(2024, 3, 10, 2, 30),
+             dt.datetime(2024, 3, 10, 3, 15), dt.datetime(2024, 3, 10, 3, 15, 0, 1),
+             dt.datetime(2024, 11, 3, 1, 30), dt.datetime(9999, 12, 31, 23, 59, 59, 999999)]
+    rows = [(t, r) for t in times for r in (-(2 ** 63), -5, 0, 7, 2 ** 63 - 1)]
+    df = spark.createDataFrame(rows, "loaded_at timestamp_ntz, row_id bigint")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone with a daylight-saving gap must not change the order.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [(r["loaded_at"], r["row_id"]) for r in
+               df.orderBy(winner_key(F.col("loaded_at"), F.col("row_id"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or dt.datetime(1, 1, 1), r[1]))
+    assert got == want
