@@ -5,10 +5,11 @@ the N baskets contain all of its items (the floor is taken in doubles, so
 support can fall below ``min_support``). Two exact strategies share one
 front end that drops rare items:
 
-* narrow baskets (few frequent items each): every basket emits its subsets
-  up to the size cap, and one ``groupBy`` with map-side partial aggregation
-  counts them. The shuffle carries at most one row per distinct subset per
-  task.
+* narrow baskets (few frequent items each, judged by a histogram of basket
+  widths: both the widest basket's and the mean number of subsets are
+  bounded): every basket emits its subsets up to the size cap, and one
+  ``groupBy`` with map-side partial aggregation counts them. The shuffle
+  carries at most one row per distinct subset per task.
 * wide baskets: level-wise extension of frequent prefixes with joins on the
   basket id, stopping at the size cap (MLlib's parallel FP-growth is also
   available; it has no size cap, so results above it are dropped after).
@@ -40,8 +41,14 @@ PATTERN_SCHEMA = T.StructType(
 # this many are inlined into the plan as a literal list; beyond it rare items
 # are dropped with a semi-join instead.
 MAX_INLINE_ITEMS = 1_000
-# Largest number of subsets a basket may emit on the explode path.
-MAX_SUBSETS_PER_BASKET = 256
+# Largest number of subsets one basket may emit on the explode path (a basket
+# of 12 frequent items with the default size cap emits 3,796), and the
+# average number per basket the whole explode may emit; beyond either the
+# level-wise path runs instead.
+MAX_SUBSETS_PER_BASKET = 4_096
+MAX_MEAN_SUBSETS = 64
+# Distinct basket widths are at most the number of frequent items plus one.
+MAX_WIDTHS = MAX_INLINE_ITEMS + 1
 
 
 def minimum_count(min_support: float, n_baskets: int) -> int:
@@ -177,16 +184,22 @@ def frequent_itemsets(
             .select("items")
         )
     pruned = materialize(kept.filter(F.size("items") > 0))
-    stats = pruned.agg(F.count("*").alias("n"), F.max(F.size("items")).alias("w")).first()
-    width = int(stats["w"] or 0)
+    widths = {int(r["w"]): int(r["n"]) for r in collect_bounded(
+        pruned.groupBy(F.size("items").alias("w")).agg(F.count(F.lit(1)).alias("n")),
+        MAX_WIDTHS, "basket width histogram")}
+    width = max(widths, default=0)
+    n_pruned = sum(widths.values())
     if method == "auto":
-        method = "explode" if subsets_per_basket(width, max_size) <= MAX_SUBSETS_PER_BASKET else "levels"
+        emitted = sum(n * subsets_per_basket(w, max_size) for w, n in widths.items())
+        narrow = (subsets_per_basket(width, max_size) <= MAX_SUBSETS_PER_BASKET
+                  and emitted <= MAX_MEAN_SUBSETS * n_pruned)
+        method = "explode" if narrow else "levels"
     if method == "explode":
         counted = _explode_subsets(pruned, max_size).filter(F.col("count") >= min_count)
     elif method == "levels":
         counted = _extend_levels(pruned, min_count, max_size, width)
     elif method == "fpgrowth":
-        counted = _fp_growth(pruned, int(stats["n"]), min_count, max_size)
+        counted = _fp_growth(pruned, n_pruned, min_count, max_size)
     else:
         raise ValueError(f"unknown method {method!r}")
     return _finish(counted, n)
