@@ -62,11 +62,24 @@ def run_analysis(
     run_id: str,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Run every stage and return one ``(stage, status, rows)`` row per stage."""
-    spark = post_rows.sparkSession
+    """Run every stage on the decoded exports and return one
+    ``(stage, status, rows)`` row per stage."""
+    return run_analysis_on_raw(load_export_posts(export_files, post_rows), tiers, out_root, run_id, settings)
+
+
+def run_analysis_on_raw(
+    raw: DataFrame,
+    tiers: DataFrame,
+    out_root: str,
+    run_id: str,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Run every stage on raw posts from any source (decoded exports, a
+    folder of workbooks) and return one ``(stage, status, rows)`` row per
+    stage."""
+    spark = raw.sparkSession
     report: list[tuple[str, str, int]] = []
     schema = "stage string, status string, rows bigint"
-    raw = load_export_posts(export_files, post_rows)
     try:
         prepared = prepare_posts(raw, tiers, settings, check_nonempty=True)
         n = _save(prepared, out_root, "posts", run_id)
