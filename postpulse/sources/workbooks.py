@@ -60,9 +60,14 @@ WORKBOOK_SHEETS_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
         T.StructField("sheet_names", T.ArrayType(T.StringType())),
+        T.StructField("error", T.StringType()),
     ]
 )
 
+# A file that cannot be opened as a workbook: not a zip archive, or without
+# the workbook part or its sheet list.
+UNREADABLE = (zipfile.BadZipFile, KeyError, ElementTree.ParseError)
+
 WORKBOOK_ROWS_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -196,11 +201,24 @@ def decode_sheet_names(content: bytes) -> list[str]:
         return list(_sheet_paths(archive))
 
 
+def decode_listing(content: bytes) -> tuple[list[str] | None, str | None]:
+    """(sheet names, None), or (None, why the file cannot be opened)."""
+    try:
+        return decode_sheet_names(content), None
+    except UNREADABLE as e:
+        return None, f"{type(e).__name__}: {e}"
+
+
 def decode_sheet(content: bytes, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
     """(sheet row, post cells) for each data row of ``sheet``; nothing if the
-    workbook has no such sheet. Columns are bound by the header row."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    workbook has no such sheet or cannot be opened (``read_workbook_files``
+    reports those). Columns are bound by the header row."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
         member = _sheet_paths(archive).get(sheet)
+    except UNREADABLE:
+        return
+    with archive:
         if member is None:
             return
         rows = _sheet_rows(archive, member)
@@ -226,8 +244,9 @@ def _list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _sheet_names_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        names = [decode_sheet_names(bytes(c)) for c in batch["content"]]
-        yield pd.DataFrame({"file_name": batch["path"], "sheet_names": names})
+        listed = [decode_listing(bytes(c)) for c in batch["content"]]
+        yield pd.DataFrame({"file_name": batch["path"], "sheet_names": [n for n, _ in listed],
+                            "error": [e for _, e in listed]})
 
 
 def _rows_batches(sheet: str):
@@ -237,11 +256,15 @@ def _rows_batches(sheet: str):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 out = []
-                for number, cells in decode_sheet(bytes(content), sheet):
-                    out.append((path, sheet, number, *cells))
-                    if len(out) >= BATCH_ROWS:
-                        yield pd.DataFrame(out, columns=columns)
-                        out = []
+                try:
+                    for number, cells in decode_sheet(bytes(content), sheet):
+                        out.append((path, sheet, number, *cells))
+                        if len(out) >= BATCH_ROWS:
+                            yield pd.DataFrame(out, columns=columns)
+                            out = []
+                except Exception as e:
+                    # Part of the sheet may already be out: fail, naming the file.
+                    raise ValueError(f"workbook {path}: sheet {sheet!r} is damaged") from e
                 if out:
                     yield pd.DataFrame(out, columns=columns)
 
@@ -261,11 +284,13 @@ def _file_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per workbook under ``folder``: ``export_id`` (rank of the
-    path), ``file_name`` (the path) and its ``sheet_names`` in order."""
+    path), ``file_name`` (the path), its ``sheet_names`` in order, and
+    ``error``, why the file cannot be opened (then it has no sheets and
+    gives no rows), else null."""
     files = _list_files(spark, folder).select("path", "content")
     sheets = files.mapInPandas(_sheet_names_batches, WORKBOOK_SHEETS_SCHEMA)
     return _file_ids(spark, folder).join(sheets, "file_name").select(
-        "export_id", "file_name", "sheet_names"
+        "export_id", "file_name", "sheet_names", "error"
     )
 
 
@@ -289,5 +314,8 @@ def load_workbook_posts(spark: SparkSession, folder: str, sheet: str = POST_SHEE
 
 def workbooks_missing_sheet(spark: SparkSession, folder: str, sheet: str = POST_SHEET) -> DataFrame:
     """Workbooks under ``folder`` without sheet ``sheet``, with the sheets
-    they have: they contribute no posts, and this report says which."""
-    return files_missing_sheet(read_workbook_files(spark, folder), sheet)
+    they have (null for a file that cannot be opened) and the reason it
+    cannot be: they contribute no posts, and this report says which."""
+    files = read_workbook_files(spark, folder)
+    missing = files_missing_sheet(files, sheet)
+    return missing.join(files.select("export_id", "error"), "export_id")

@@ -104,6 +104,17 @@ def test_1904_dates_sparse_cells_and_missing_sheet():
     assert list(wb.decode_sheet(content, "Videos")) == []
 
 
+def test_damaged_sheet_fails_naming_the_file(spark):
+    d = tempfile.mkdtemp(prefix="run-damaged-")
+    make_workbook(f"{d}/bad.xlsx", [("videos", '<row r="1">' + inline("A1", "id") + "</row><row r=")])
+    try:
+        wb.load_workbook_posts(spark, d).collect()
+    except Exception as e:
+        assert "bad.xlsx" in str(e) and "damaged" in str(e)
+    else:
+        raise AssertionError("a damaged sheet was read without an error")
+
+
 def test_empty_sheet_gives_no_rows():
     with tempfile.TemporaryDirectory() as d:
         make_workbook(f"{d}/c.xlsx", [("videos", "")])
@@ -124,13 +135,20 @@ def test_folder_of_workbooks(spark):
     make_workbook(f"{d}/2025/three.xlsx", [("Sheet1", ""), ("videos", rows(2000))])
     with open(f"{d}/2025/notes.txt", "w") as fh:
         fh.write("not a workbook\n")
+    # Made up for the test: a file named .xlsx that is not a zip archive.
+    with open(f"{d}/2025/truncated.xlsx", "wb") as fh:
+        fh.write(b"PK\x03\x04 cut short")
 
     files = {r["file_name"].rsplit("/", 1)[1]: r for r in wb.read_workbook_files(spark, d).collect()}
     assert {k: (r["export_id"], r["sheet_names"]) for k, r in files.items()} == {
         "one.xlsx": (1, ["videos"]), "two.xlsx": (2, ["stories"]), "three.xlsx": (3, ["Sheet1", "videos"]),
+        "truncated.xlsx": (4, None),
     }
-    missing = wb.workbooks_missing_sheet(spark, d).collect()
-    assert [(r["export_id"], r["sheet_names"]) for r in missing] == [(2, ["stories"])]
+    assert files["truncated.xlsx"]["error"].startswith("BadZipFile")
+    assert all(r["error"] is None for k, r in files.items() if k != "truncated.xlsx")
+    missing = sorted(wb.workbooks_missing_sheet(spark, d).collect(), key=lambda r: r["export_id"])
+    assert [(r["export_id"], r["sheet_names"], r["error"] is None) for r in missing] == [
+        (2, ["stories"], True), (4, None, False)]
 
     posts = wb.load_workbook_posts(spark, d)
     got = sorted((r["export_id"], r["sheet_row"], r["row_id"], r["id"], r["likesCount"]) for r in posts.collect())
