@@ -31,3 +31,37 @@ def test_account_aggregates_are_partial(spark):
 def test_top_k_per_group_limits_before_shuffle(spark):
     plan = _plan(jobs.top_users_by_nationality(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+# Plans where one task takes the rows of a step over a bounded input other
+# than a global total: the handful of popular tags, one count per label.
+BOUNDED_SINGLE_TASK = {"popular_hashtags", "nationality_share"}
+PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+
+
+def _unbounded_single_task(plan: str) -> bool:
+    """A single-partition exchange fed by anything but an ungrouped partial
+    aggregate (which sends one row per task)."""
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1] if i + 1 < len(lines) else ""
+            if "HashAggregate(keys=[]" not in child:
+                return True
+    return False
+
+
+def test_relational_queries_stay_in_the_jvm_and_spread(spark):
+    """Every query outside the isolation forest and the workbook reader runs
+    without Python, and none gathers an unbounded input in one task."""
+    from postpulse.plans.sql import names
+
+    root = data_dir("sf0.001")
+    python, single = [], []
+    for name in sorted(names()):
+        plan = _plan(getattr(jobs, name)(spark, root))
+        if [p for p in PYTHON_NODES if p in plan]:
+            python.append(name)
+        if name not in BOUNDED_SINGLE_TASK and _unbounded_single_task(plan):
+            single.append(name)
+    assert python == [] and single == []
