@@ -10,9 +10,13 @@ is decoded from a known archive.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import zipfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from postpulse.sources import workbooks as wb
 from postpulse.sources.exports import POST_TEXT_COLUMNS
 
@@ -156,3 +160,30 @@ def test_folder_of_workbooks(spark):
     want += [(3, r, (3 << 21) + r, str(r), str(10 * r)) for r in range(2, 2002)]
     assert got == want
     assert posts.columns[:3] == ["row_id", "export_id", "sheet_row"]
+
+
+def _excel_escape(text: str) -> str:
+    """Text as Excel stores it in a cell: characters XML cannot hold as
+    _xHHHH_, a literal "_" before such a pattern as _x005F_, then XML
+    escapes (a carriage return by reference, or parsing would drop it)."""
+    out = re.sub(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)",
+                 lambda m: "_x005F_" if m.group() == "_" else f"_x{ord(m.group()):04X}_", text)
+    return out.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace("\r", "&#13;")
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text(st.characters(exclude_categories=("Cs",)), max_size=12), min_size=1, max_size=4))
+def test_any_text_round_trips(texts):
+    head = '<row r="1">' + inline("A1", "caption") + "</row>"
+    shared = [f'<si><t xml:space="preserve">{_excel_escape(t)}</t></si>' for t in texts]
+    body = "".join(
+        f'<row r="{i + 2}"><c r="A{i + 2}" t="s"><v>{i}</v></c></row>'
+        f'<row r="{i + 100}"><c r="A{i + 100}" t="inlineStr"><is><t xml:space="preserve">'
+        f"{_excel_escape(t)}</t></is></c></row>"
+        for i, t in enumerate(texts)
+    )
+    with tempfile.TemporaryDirectory() as d:
+        make_workbook(f"{d}/p.xlsx", [("videos", head + body)], shared)
+        content = open(f"{d}/p.xlsx", "rb").read()
+    got = {n: dict(zip(POST_TEXT_COLUMNS, cells))["caption"] for n, cells in wb.decode_sheet(content, "videos")}
+    assert got == {**{i + 2: t for i, t in enumerate(texts)}, **{i + 100: t for i, t in enumerate(texts)}}
