@@ -439,7 +439,8 @@ def feed_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Side output of the hashtag trend stream: feed rows left out as late."""
     base = scratch_path(spark, "feed_late")
     for q in fd.start_hashtag_trends(_feed_stream(spark, root), f"{base}/trends", f"{base}/late",
-                                     f"{base}/checkpoint", compact_every=S.feed_compact_every):
+                                     f"{base}/checkpoint", compact_every=S.feed_compact_every,
+                                     arrival_disorder_hours=S.feed_arrival_disorder_hours):
         q.awaitTermination()
     return spark.read.parquet(f"{base}/late")
 
@@ -447,6 +448,7 @@ def feed_late_rows(spark: SparkSession, root: str) -> DataFrame:
 def feed_hashtag_trends_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "feed_trends")
     for q in fd.start_hashtag_trends(_feed_stream(spark, root), f"{base}/trends", f"{base}/late",
-                                     f"{base}/checkpoint", compact_every=S.feed_compact_every):
+                                     f"{base}/checkpoint", compact_every=S.feed_compact_every,
+                                     arrival_disorder_hours=S.feed_arrival_disorder_hours):
         q.awaitTermination()
     return fd.read_hashtag_trends(spark, f"{base}/trends")

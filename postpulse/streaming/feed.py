@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.hashtags import normalize_tags
 from postpulse.functions.numbers import coerce_typed_number
+from postpulse.plans.ingest import wall_clock_micros
 
 FEED_SCHEMA = T.StructType(
     [
@@ -52,6 +53,7 @@ COUNT_COLUMNS = ("likesCount", "commentsCount", "videoPlayCount", "videoViewCoun
 LATEST_COLUMNS = ("id", "feed_seq", "received_at", "ownerUsername", *COUNT_COLUMNS, "hashtags",
                   "timestamp", "type", "captures")
 LATE_AFTER = "INTERVAL 24 HOURS"
+LATE_AFTER_HOURS = 24
 SNAPSHOTS = "_snapshots"
 COMPACTIONS = "_compactions"
 
@@ -124,14 +126,16 @@ def is_late(received_at: Column, posted_at: Column) -> Column:
     return received_at > posted_at + F.expr(LATE_AFTER)
 
 
-def hourly_tag_posts(feed: DataFrame) -> DataFrame:
-    """Distinct (hour of posting, tag, post) triples of timely rows."""
+def hourly_tag_posts(feed: DataFrame, keep_received: bool = False) -> DataFrame:
+    """Distinct (hour of posting, tag, post) triples of timely rows (with
+    each row's ``received_at`` if asked)."""
     timely = feed.filter(F.col("timestamp").isNotNull() &
                          ~is_late(F.col("received_at"), F.col("timestamp")))
     return timely.select(
         F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz").alias("window_start"),
         F.explode(F.array_distinct(normalize_tags(F.col("hashtags")))).alias("tag"),
         "id",
+        *(["received_at"] if keep_received else []),
     )
 
 
@@ -232,9 +236,36 @@ def compact_latest_captures(spark: SparkSession, table_path: str, through: int)
     return _compact(spark, table_path, through, _newest_per_id)
 
 
+def first_sightings(feed_stream: DataFrame, arrival_disorder_hours: float | None = None) -> DataFrame:
+    """The first row of each (hour, tag, post) triple of timely rows.
+
+    By default every triple stays in the state store for good, which is
+    exact for files in any order. With ``arrival_disorder_hours`` = D the
+    caller promises that rows come in ``received_at`` order give or take D
+    hours, and that no post is received before it was posted. Then a
+    repeat of a triple is received at most 24 hours after its first
+    sighting (both within 24 hours of the posting time), so each triple is
+    kept until arrivals pass it by twice max(D, 24) hours and then dropped:
+    state holds the triples of the last few days instead of all history,
+    and the counts are unchanged.
+    """
+    triples = hourly_tag_posts(feed_stream, keep_received=arrival_disorder_hours is not None)
+    keys = ["window_start", "tag", "id"]
+    if arrival_disorder_hours is None:
+        return triples.dropDuplicates(keys)
+    delay = max(float(arrival_disorder_hours), float(LATE_AFTER_HOURS))
+    # Watermarks need a zoned timestamp: the wall clock read as UTC keeps
+    # the order of received_at exactly, with no daylight-saving folds.
+    arrival = F.timestamp_micros(wall_clock_micros(F.col("received_at")))
+    return (triples.withColumn("arrival", arrival).drop("received_at")
+            .withWatermark("arrival", f"{int(delay * 3600)} seconds")
+            .dropDuplicatesWithinWatermark(keys).drop("arrival"))
+
+
 def start_hashtag_trends(feed_stream: DataFrame, table_path: str, late_path: str,
                          checkpoint: str, available_now: bool = True,
-                         compact_every: int | None = None) -> list[StreamingQuery]:
+                         compact_every: int | None = None,
+                         arrival_disorder_hours: float | None = None) -> list[StreamingQuery]:
     """Hourly distinct-post counts per tag, plus a running count of late rows.
 
     Streaming de-duplication keeps each (hour, tag, post) triple once in the
@@ -246,9 +277,11 @@ def start_hashtag_trends(feed_stream: DataFrame, table_path: str, late_path: str
     to arrive in time order, so no watermark evicts state: a row may still
     count for an old hour as long as it is at most 24 hours late. With
     ``compact_every``, every that many batches the increments up to the
-    previous (committed) batch are summed into a snapshot.
+    previous (committed) batch are summed into a snapshot. Where arrivals
+    are known to be nearly in order, ``arrival_disorder_hours`` bounds the
+    state (see ``first_sightings``).
     """
-    firsts = hourly_tag_posts(feed_stream).dropDuplicates(["window_start", "tag", "id"])
+    firsts = first_sightings(feed_stream, arrival_disorder_hours)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         increments = batch.groupBy("window_start", "tag").agg(

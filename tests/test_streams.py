@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff_frames
 from conftest import data_dir
@@ -161,3 +162,29 @@ def test_state_store_defaults_to_rocksdb_but_keeps_a_chosen_provider(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def test_bounded_trend_state_gives_the_same_counts(spark):
+    """With arrivals in received_at order, the watermark-bounded state drops
+    old triples yet counts exactly what the unbounded state counts."""
+    feed = spark.read.parquet(os.path.join(data_dir("sf0.01"), "post_feed.parquet"))
+    folder = tempfile.mkdtemp(prefix="run-feed-arrival-")
+    # Files are read in the order they were written: one append per day
+    # range of received_at, so arrivals come in order.
+    day = F.to_date("received_at")
+    edges = feed.select(F.percentile(F.unix_date(day), [i / 12 for i in range(1, 12)])).first()[0]
+    bucket = sum((F.unix_date(day) > F.lit(e)).cast("int") for e in edges)
+    for b in range(12):
+        feed.filter(bucket == b).coalesce(1).write.mode("append").parquet(folder)
+    base = tempfile.mkdtemp(prefix="run-trends-bounded-")
+    stream = fd.read_feed_stream(spark, folder, files_per_trigger=1)
+    queries = fd.start_hashtag_trends(stream, f"{base}/trends", f"{base}/late", f"{base}/ckpt",
+                                      arrival_disorder_hours=1)
+    for q in queries:
+        q.awaitTermination()
+    want = (fd.hourly_tag_posts(feed).distinct().groupBy("window_start", "tag").count()
+            .withColumnRenamed("count", "posts").toPandas())
+    got = fd.read_hashtag_trends(spark, f"{base}/trends").toPandas()
+    assert not diff_frames(got, want)
+    kept = queries[0].lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert 0 < kept < fd.hourly_tag_posts(feed).distinct().count()
