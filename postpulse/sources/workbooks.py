@@ -99,7 +99,8 @@ def _sheet_paths(archive: zipfile.ZipFile) -> dict[str, str]:
     paths = {}
     for sheet in book.iter(f"{_MAIN}sheet"):
         target = targets.get(sheet.get(f"{_REL}id"), "")
-        paths[sheet.get("name")] = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+        # Sheet names are unique in a workbook; should one repeat, the first counts.
+        paths.setdefault(sheet.get("name"), target.lstrip("/") if target.startswith("/") else f"xl/{target}")
     return paths
 
 
