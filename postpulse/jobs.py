@@ -310,6 +310,11 @@ def rising_tags(spark: SparkSession, root: str) -> DataFrame:
     return db.rising_tags(processed_posts(spark, root), S)
 
 
+def media_type_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per media type (Video, Image, Sidecar, ...): posts, share and mean engagement."""
+    return db.media_type_performance(processed_posts(spark, root), S)
+
+
 def tag_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per hashtag used by enough posts: posts, mean likes, engagement, viral share."""
     return db.tag_performance(processed_posts(spark, root), S)

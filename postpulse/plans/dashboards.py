@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import coerce_number
@@ -140,6 +140,47 @@ def tag_performance(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     )
 
 
+def media_type(type_col: Column) -> Column:
+    """The media type as one spelling: trimmed, first letter upper case and
+    the rest lower case (``video`` and ``Video`` are one type); ``Unknown``
+    when null or blank."""
+    t = F.trim(type_col)
+    spelled = F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
+    return F.when(F.length(t) > 0, spelled).otherwise(F.lit("Unknown"))
+
+
+def media_type_performance(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How each media type performs: posts, share of all processed posts,
+    mean likes, comments and plays, mean engagement rate (comments per
+    like) and the share of posts in the ``Viral`` tier.
+
+    One partially aggregated ``groupBy`` per type; the share divides by a
+    one-row total joined on a constant key (a broadcast of one row), so the
+    result never passes through a single task whatever the number of types.
+    """
+    engagement = F.when(F.col("likesCount") > 0, F.col("commentsCount") / F.col("likesCount")) \
+        .otherwise(F.lit(0.0))
+    typed = posts.select(
+        media_type(F.col("type")).alias("media_type"), "likesCount", "commentsCount",
+        "videoPlayCount", engagement.alias("engagement_rate"),
+        F.coalesce(F.col("like_category") == "Viral", F.lit(False)).cast("double").alias("viral"),
+    )
+    per_type = typed.groupBy("media_type").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg("likesCount").alias("avg_likes"),
+        F.avg("commentsCount").alias("avg_comments"),
+        F.avg("videoPlayCount").alias("avg_plays"),
+        F.avg("engagement_rate").alias("avg_engagement_rate"),
+        F.avg("viral").alias("viral_share"),
+    ).withColumn("_one", F.lit(1))
+    total = typed.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
+    return per_type.join(F.broadcast(total), "_one").select(
+        "media_type", F.col("posts").cast("long"),
+        (100.0 * F.col("posts") / F.col("_all")).alias("pct_posts"),
+        "avg_likes", "avg_comments", "avg_plays", "avg_engagement_rate", "viral_share",
+    )
+
+
 def rising_tags(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Hashtags gaining use: posts of the latest window against the window before.
 
