@@ -22,6 +22,7 @@ from postpulse.plans import profiles as pf
 from postpulse.plans.pipeline import run_analysis as run_whole_analysis
 from postpulse.session import materialize, scratch_path
 from postpulse.settings import DEFAULT_SETTINGS
+from postpulse.sources import current_posts as cp
 from postpulse.sources import exports as ex
 from postpulse.sources import sinks
 from postpulse.streaming import feed as fd
@@ -101,14 +102,11 @@ def export_load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_posts_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every export into a current-posts table written to the shared folder."""
-    raw = ex.read_raw_posts(spark, root, keep_loaded_at=True)
-    current, applied, quarantine = ing.upsert_current_posts(None, None, raw)
-    path = scratch_path(spark, "current_posts")
-    current.write.mode("overwrite").parquet(f"{path}/current")
-    applied.write.mode("overwrite").parquet(f"{path}/applied_exports")
-    quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
-    return spark.read.parquet(f"{path}/current")
+    """Merge every export into a current-posts table in the shared folder
+    (kept batch by batch, see ``sources.current_posts``) and read it back."""
+    table = scratch_path(spark, "current_posts")
+    cp.apply_export_batch(spark, table, ex.read_raw_posts(spark, root, keep_loaded_at=True))
+    return cp.read_current_posts(spark, table)
 
 
 def feed_vs_export_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -94,16 +94,21 @@ def upsert_current_posts(
         merged = fresh
         applied = batch_exports
     else:
-        both = current.select(*CURRENT_COLUMNS).unionByName(fresh.select(*CURRENT_COLUMNS))
-        order = winner_key(F.col("loaded_at"), F.col("row_id"))
-        merged = both.withColumn("order", order).groupBy("id").agg(
-            *_winner_columns(F.col("order")), F.sum("versions").alias("versions"),
-        ).select("id", "row_id", "export_id", "loaded_at",
-                 F.col("versions").cast("long"), "likesCount")
+        merged = fold_current(current.select(*CURRENT_COLUMNS).unionByName(fresh.select(*CURRENT_COLUMNS)))
         applied = applied_exports.select("export_id").unionByName(batch_exports).distinct()
     return merged, applied, quarantine
 
 
+def fold_current(versions: DataFrame) -> DataFrame:
+    """One row per id from several current-post rows per id (from different
+    exports): the winner's columns under the latest-load order and the sum
+    of ``versions``, by one partially aggregated hash aggregation."""
+    order = winner_key(F.col("loaded_at"), F.col("row_id"))
+    return versions.withColumn("order", order).groupBy("id").agg(
+        *_winner_columns(F.col("order")), F.sum("versions").alias("versions"),
+    ).select("id", "row_id", "export_id", "loaded_at", F.col("versions").cast("long"), "likesCount")
+
+
 def export_load_audit(export_files: DataFrame, raw: DataFrame, sheet: str = POST_SHEET) -> DataFrame:
     """Per export file: rows read, rows kept, unusable likes and timestamps.
 
