@@ -187,3 +187,12 @@ def test_any_text_round_trips(texts):
         content = open(f"{d}/p.xlsx", "rb").read()
     got = {n: dict(zip(POST_TEXT_COLUMNS, cells))["caption"] for n, cells in wb.decode_sheet(content, "videos")}
     assert got == {**{i + 2: t for i, t in enumerate(texts)}, **{i + 100: t for i, t in enumerate(texts)}}
+
+
+def test_file_numbering_reads_no_content(spark):
+    d = tempfile.mkdtemp(prefix="run-workbook-plan-")
+    make_workbook(f"{d}/one.xlsx", [("videos", '<row r="1">' + inline("A1", "id") + "</row>")])
+    plan = wb.load_workbook_posts(spark, d)._jdf.queryExecution().executedPlan().toString()
+    schemas = sorted(line.split("ReadSchema: ")[1].strip() for line in plan.splitlines() if "ReadSchema" in line)
+    # One scan decodes the files; the other only lists paths to number them.
+    assert schemas == ["struct<path:string,content:binary>", "struct<path:string>"]
