@@ -90,11 +90,17 @@ def read_current_posts(spark: SparkSession, table: str) -> DataFrame:
         return spark.createDataFrame([], "id string, row_id bigint, export_id bigint, "
                                          "loaded_at timestamp_ntz, versions bigint, likesCount double")
     snapshot = last_compaction(spark, table)
-    rows = _deltas(spark, table, snapshot, None)
-    if snapshot is not None:
-        folded = spark.read.parquet(f"{table}/{SNAPSHOTS}/through={snapshot}").select(*CURRENT_COLUMNS)
-        rows = folded.unionByName(rows)
-    return fold_current(rows)
+    deltas = _deltas(spark, table, snapshot, None)
+    if snapshot is None:
+        return fold_current(deltas)
+    # The snapshot has one row per id already: only ids that later deltas
+    # touch are folded again. The touched ids are few after a compaction, so
+    # AQE broadcasts them and the snapshot is read without a shuffle.
+    folded = spark.read.parquet(f"{table}/{SNAPSHOTS}/through={snapshot}").select(*CURRENT_COLUMNS)
+    touched = deltas.select("id").distinct()
+    untouched = folded.join(touched, "id", "left_anti")
+    changed = fold_current(folded.join(touched, "id", "left_semi").unionByName(deltas))
+    return untouched.unionByName(changed)
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
