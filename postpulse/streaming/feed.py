@@ -225,9 +225,26 @@ def _newest_per_id(log: DataFrame) -> DataFrame:
     return newest.select("id", *[f"c.{c}" for c in LATEST_COLUMNS if c != "id"])
 
 
+def _resolve(spark: SparkSession, table_path: str, keys: list[str], resolve) -> DataFrame:
+    """``resolve`` of the change log, re-resolving only the keys that batches
+    after the newest snapshot touch: the snapshot has one resolved row per
+    key already, and its untouched rows pass through an anti-join on the
+    touched keys (few after a compaction, so broadcast) without a shuffle."""
+    log = change_log(spark, table_path)
+    snapshot = last_compaction(spark, table_path)
+    if snapshot is None:
+        return resolve(log)
+    folded = log.filter(F.col("batch") == snapshot)
+    later = log.filter(F.col("batch") > snapshot)
+    touched = later.select(*keys).distinct()
+    changed = resolve(folded.join(touched, keys, "left_semi").unionByName(later))
+    untouched = folded.join(touched, keys, "left_anti").select(*changed.columns)
+    return untouched.unionByName(changed)
+
+
 def read_latest_captures(spark: SparkSession, table_path: str) -> DataFrame:
     """One row per id from the change log: the row of its newest batch."""
-    return _newest_per_id(change_log(spark, table_path))
+    return _resolve(spark, table_path, ["id"], _newest_per_id)
 
 
 def compact_latest_captures(spark: SparkSession, table_path: str, through: int) -> int:
@@ -314,7 +331,7 @@ def _sum_increments(log: DataFrame) -> DataFrame:
 
 def read_hashtag_trends(spark: SparkSession, table_path: str) -> DataFrame:
     """The trend table: per (hour, tag), the sum of the batch increments."""
-    return _sum_increments(change_log(spark, table_path))
+    return _resolve(spark, table_path, ["window_start", "tag"], _sum_increments)
 
 
 def compact_hashtag_trends(spark: SparkSession, table_path: str, through: int) -> int:
