@@ -18,6 +18,7 @@ newer deltas (partition pruning on ``batch``). One writer at a time.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,16 +61,21 @@ def apply_export_batch(spark: SparkSession, table: str, raw_batch: DataFrame) ->
     batch = raw_batch
     if commits is not None:
         batch = batch.join(commits.select("export_id"), "export_id", "left_anti")
-    exports = batch.select("export_id").distinct()
-    if exports.isEmpty():
-        return 0
-    number = _last_batch(commits) + 1
-    fresh, quarantine = current_versions(batch)
-    fresh.select(*CURRENT_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch={number}")
-    quarantine.write.mode("overwrite").parquet(f"{table}/{QUARANTINE}/batch={number}")
-    exports.select(F.lit(number).cast("long").alias("batch"), "export_id").write.mode("append").parquet(
-        f"{table}/{COMMITS}")
-    return number
+    # Read once for the three writes below; lost blocks are recomputed.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        exports = batch.select("export_id").distinct()
+        if exports.isEmpty():
+            return 0
+        number = _last_batch(commits) + 1
+        fresh, quarantine = current_versions(batch)
+        fresh.select(*CURRENT_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch={number}")
+        quarantine.write.mode("overwrite").parquet(f"{table}/{QUARANTINE}/batch={number}")
+        exports.select(F.lit(number).cast("long").alias("batch"), "export_id").write.mode("append").parquet(
+            f"{table}/{COMMITS}")
+        return number
+    finally:
+        batch.unpersist()
 
 
 def _deltas(spark: SparkSession, table: str, after: int | None, through: int | None) -> DataFrame:
@@ -86,17 +92,22 @@ def _deltas(spark: SparkSession, table: str, after: int | None, through: int | N
 
 def read_current_posts(spark: SparkSession, table: str) -> DataFrame:
     """The current table: one row per post id."""
-    if committed_exports(spark, table) is None:
+    commits = committed_exports(spark, table)
+    if commits is None:
         return spark.createDataFrame([], "id string, row_id bigint, export_id bigint, "
                                          "loaded_at timestamp_ntz, versions bigint, likesCount double")
     snapshot = last_compaction(spark, table)
     deltas = _deltas(spark, table, snapshot, None)
+    later = commits.filter(F.col("batch") > (snapshot or 0)).select("batch").distinct().count()
     if snapshot is None:
-        return fold_current(deltas)
+        # A single delta already holds one row per id.
+        return deltas if later == 1 else fold_current(deltas)
     # The snapshot has one row per id already: only ids that later deltas
     # touch are folded again. The touched ids are few after a compaction, so
     # AQE broadcasts them and the snapshot is read without a shuffle.
     folded = spark.read.parquet(f"{table}/{SNAPSHOTS}/through={snapshot}").select(*CURRENT_COLUMNS)
+    if later == 0:
+        return folded
     touched = deltas.select("id").distinct()
     untouched = folded.join(touched, "id", "left_anti")
     changed = fold_current(folded.join(touched, "id", "left_semi").unionByName(deltas))

@@ -82,3 +82,15 @@ def test_compaction_keeps_the_table_and_later_batches_add_to_it(spark):
     # Reads after the snapshot touch only the later delta.
     assert cp._deltas(spark, table, 2, None).select("id").distinct().count() == \
         cp.current_versions(third)[0].count()
+
+
+def test_reads_right_after_a_batch_or_a_compaction(spark):
+    raw = _raw(spark, "odd")
+    want, _ = _want(raw)
+    table = tempfile.mkdtemp(prefix="run-current-one-")
+    cp.apply_export_batch(spark, table, raw)
+    got = cp.read_current_posts(spark, table).toPandas()
+    assert not diff_frames(got[want.columns.tolist()], want)
+    cp.compact_current_posts(spark, table)
+    got = cp.read_current_posts(spark, table).toPandas()
+    assert not diff_frames(got[want.columns.tolist()], want)
