@@ -78,3 +78,13 @@ def test_small_forest_with_prefiltered_pool(spark):
     # Ten trees of 32 rows are a coarse forest: the planted points rank among
     # the lowest few, not necessarily the lowest three.
     assert {401, 402, 403} <= set(pdf.nsmallest(6, "anomaly_score")["k"])
+
+
+def test_two_rows_and_a_constant_column(spark):
+    two = isolation_forest(_frame(spark, [(1, 0.0, 5.0), (2, 10.0, 5.0)]), ["k"], ["a", "b"], 0.1).toPandas()
+    assert len(two) == 2 and two["anomaly_score"].notna().all()
+    # Column b never varies; the planted row differs in a only.
+    rng = random.Random(3)
+    rows = [(i, rng.gauss(0, 1), 7.0) for i in range(300)] + [(999, 50.0, 7.0)]
+    scored = isolation_forest(_frame(spark, rows), ["k"], ["a", "b"], 0.05)
+    assert scored.orderBy("anomaly_score").first()["k"] == 999
