@@ -54,9 +54,12 @@ def _last_batch(commits: DataFrame | None) -> int:
     return commits.agg(F.max("batch")).first()[0] or 0
 
 
-def apply_export_batch(spark: SparkSession, table: str, raw_batch: DataFrame) -> int:
+def apply_export_batch(spark: SparkSession, table: str, raw_batch: DataFrame,
+                       compact_every: int | None = None) -> int:
     """Merge raw export rows (with ``loaded_at``) into the table; returns the
-    number of the batch written, or 0 when every export was already applied."""
+    number of the batch written, or 0 when every export was already applied.
+    With ``compact_every``, every that many batches the table is compacted
+    after the batch commits, so reads never fold more than that many deltas."""
     commits = committed_exports(spark, table)
     batch = raw_batch
     if commits is not None:
@@ -73,9 +76,11 @@ def apply_export_batch(spark: SparkSession, table: str, raw_batch: DataFrame) ->
         quarantine.write.mode("overwrite").parquet(f"{table}/{QUARANTINE}/batch={number}")
         exports.select(F.lit(number).cast("long").alias("batch"), "export_id").write.mode("append").parquet(
             f"{table}/{COMMITS}")
-        return number
     finally:
         batch.unpersist()
+    if compact_every and number % compact_every == 0:
+        compact_current_posts(spark, table)
+    return number
 
 
 def _deltas(spark: SparkSession, table: str, after: int | None, through: int | None) -> DataFrame:

@@ -94,3 +94,14 @@ def test_reads_right_after_a_batch_or_a_compaction(spark):
     cp.compact_current_posts(spark, table)
     got = cp.read_current_posts(spark, table).toPandas()
     assert not diff_frames(got[want.columns.tolist()], want)
+
+
+def test_automatic_compaction_every_few_batches(spark):
+    raw = _raw(spark, "sf0.001")
+    want, _ = _want(raw)
+    table = tempfile.mkdtemp(prefix="run-current-auto-")
+    for b in _exports_in_thirds(raw):
+        cp.apply_export_batch(spark, table, b, compact_every=2)
+    assert cp.last_compaction(spark, table) == 2
+    got = cp.read_current_posts(spark, table).toPandas()
+    assert not diff_frames(got[want.columns.tolist()], want)
