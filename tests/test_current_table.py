@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import tempfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from compare import diff_frames
@@ -105,3 +107,20 @@ def test_automatic_compaction_every_few_batches(spark):
     assert cp.last_compaction(spark, table) == 2
     got = cp.read_current_posts(spark, table).toPandas()
     assert not diff_frames(got[want.columns.tolist()], want)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.randoms(use_true_random=False), st.integers(min_value=1, max_value=3))
+def test_any_order_and_grouping_of_exports_gives_one_table(spark, rng, n_batches):
+    raw = _raw(spark, "odd")
+    ids = sorted(r[0] for r in raw.select("export_id").distinct().collect())
+    rng.shuffle(ids)
+    groups = [ids[i::n_batches] for i in range(n_batches)]
+    table = tempfile.mkdtemp(prefix="run-current-prop-")
+    for group in groups:
+        cp.apply_export_batch(spark, table, raw.filter(F.col("export_id").isin(group)))
+    # Re-applying an arbitrary group must change nothing.
+    cp.apply_export_batch(spark, table, raw.filter(F.col("export_id").isin(groups[0])))
+    want, _ = _want(raw)
+    got = cp.read_current_posts(spark, table).toPandas()
+    assert not diff_frames(got[want.columns.tolist()], want)
