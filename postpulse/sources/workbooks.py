@@ -237,7 +237,7 @@ def decode_sheet(content: bytes, sheet: str) -> Iterator[tuple[int, list[str | N
 def _list_files(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
+        .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
         .option("recursiveFileLookup", "true")
         .load(folder)
     )

@@ -196,3 +196,11 @@ def test_file_numbering_reads_no_content(spark):
     schemas = sorted(line.split("ReadSchema: ")[1].strip() for line in plan.splitlines() if "ReadSchema" in line)
     # One scan decodes the files; the other only lists paths to number them.
     assert schemas == ["struct<path:string,content:binary>", "struct<path:string>"]
+
+
+def test_extension_in_any_case(spark):
+    d = tempfile.mkdtemp(prefix="run-workbook-case-")
+    data = '<row r="1">' + inline("A1", "id") + '</row><row r="2"><c r="A2"><v>5</v></c></row>'
+    make_workbook(f"{d}/upper.XLSX", [("videos", data)])
+    make_workbook(f"{d}/mixed.Xlsx", [("videos", data)])
+    assert wb.load_workbook_posts(spark, d).count() == 2
