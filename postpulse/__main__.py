@@ -29,6 +29,7 @@ from postpulse.session import require_shared_dir
 from postpulse.settings import DEFAULT_SETTINGS
 from postpulse.sources import exports as ex
 from postpulse.sources import workbooks as wb
+from postpulse.sources.sinks import write_report
 
 # Command-line flags that override a setting of the run.
 SETTING_FLAGS = {
@@ -77,6 +78,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     report = run_analysis_on_raw(raw, tiers, out, run_id, settings).collect()
     for row in report:
         print(f"{row['stage']}\t{row['status']}\t{row['rows']}")
+    if args.workbooks:
+        # Workbooks without the sheet, or that cannot be opened, give no posts.
+        path = write_report(wb.workbooks_missing_sheet(spark, args.workbooks, args.sheet), out,
+                            "workbooks_missing_sheet", run_id)
+        skipped = spark.read.parquet(path).count()
+        if skipped:
+            print(f"skipped {skipped} workbooks without sheet {args.sheet!r} or unreadable: {path}")
     print(f"outputs: {out} (run_id={run_id})")
     return 0 if all(row["status"] == "ok" for row in report) else 1
 

@@ -75,5 +75,10 @@ def read_findings(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     return df.select(F.lit(run_id).alias("run_id"), "detector", "category", "item_key", "score")
 
 
+def write_report(df: DataFrame, root: str, table: str, run_id: str) -> str:
+    """A report table of the run, written as its partitions come."""
+    return _write_run(df, root, table, run_id)
+
+
 def write_summary(df: DataFrame, root: str, table: str, run_id: str) -> str:
     return _write_run(df.coalesce(1), root, table, run_id)

@@ -37,3 +37,30 @@ def test_whole_run_from_the_command_line(spark, capsys):
     want = pt.hashtag_patterns(jobs.processed_posts(spark, data_dir("sf0.001")), settings)
     assert hashtags == {r["itemset"] for r in want.collect()}
     assert patterns.agg({"size": "max"}).first()[0] <= 3
+
+
+def test_run_from_workbooks_reports_skipped_files(spark, capsys):
+    # Made-up posts for the test: 40 rows over four accounts, one file without the sheet.
+    from test_workbooks import inline, make_workbook
+
+    head = '<row r="1">' + "".join(inline(f"{c}1", name) for c, name in
+                                   zip("ABCDEF", ["id", "ownerUsername", "likesCount", "commentsCount",
+                                                  "hashtags", "timestamp"])) + "</row>"
+    rows = "".join(
+        f'<row r="{r}"><c r="A{r}"><v>{r}</v></c>' + inline(f"B{r}", f"user{r % 4}")
+        + f'<c r="C{r}"><v>{100 * r}</v></c><c r="D{r}"><v>{r % 7}</v></c>'
+        + inline(f"E{r}", "[&quot;#coffee&quot;, &quot;#latte&quot;]")
+        + inline(f"F{r}", f"2024-03-{1 + r % 28:02d} {r % 24:02d}:15:00") + "</row>"
+        for r in range(2, 42))
+    d = tempfile.mkdtemp(prefix="run-cli-books-")
+    make_workbook(f"{d}/march.xlsx", [("videos", head + rows)])
+    make_workbook(f"{d}/other.xlsx", [("stories", head)])
+    out = tempfile.mkdtemp(prefix="run-cli-out-")
+    status = main(["--workbooks", d, "--tiers", os.path.join(data_dir("sf0.001"), "like_tiers.parquet"),
+                   "--out", out, "--run-id", "books"], spark)
+    printed = capsys.readouterr().out
+    assert status == 0
+    assert "prepare_posts\tok\t40" in printed
+    assert "skipped 1 workbooks" in printed
+    skipped = spark.read.parquet(os.path.join(out, "workbooks_missing_sheet", "run_id=books")).collect()
+    assert [r["file_name"].rsplit("/", 1)[1] for r in skipped] == ["other.xlsx"]
