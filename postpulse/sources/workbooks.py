@@ -278,9 +278,12 @@ def _file_ids(spark: SparkSession, folder: str) -> DataFrame:
     Only paths are selected, so no file content is read. There is one row
     per file: ranking this listing in one task is cheap metadata work.
     """
-    paths = _list_files(spark, folder).select(F.col("path").alias("file_name"))
+    paths = _list_files(spark, folder).select(
+        F.col("path").alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"),
+    )
     rank = F.row_number().over(Window.orderBy("file_name")).cast("long")
-    return paths.select(rank.alias("export_id"), "file_name")
+    return paths.select(rank.alias("export_id"), "file_name", "loaded_at")
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,15 +305,20 @@ def read_workbook_rows(spark: SparkSession, folder: str, sheet: str = POST_SHEET
     return files.mapInPandas(_rows_batches(sheet), WORKBOOK_ROWS_SCHEMA)
 
 
-def load_workbook_posts(spark: SparkSession, folder: str, sheet: str = POST_SHEET) -> DataFrame:
+def load_workbook_posts(spark: SparkSession, folder: str, sheet: str = POST_SHEET,
+                        keep_loaded_at: bool = False) -> DataFrame:
     """Raw posts from a folder of workbooks, in the schema of exported posts.
 
     The file listing (one row per workbook) gives each file its id and is
     joined to the decoded rows by path; AQE broadcasts it while it is small.
+    With ``keep_loaded_at``, ``loaded_at`` is the time the file was last
+    written (wall clock of the session time zone), so later exports win in
+    the current-posts table.
     """
     rows = read_workbook_rows(spark, folder, sheet).join(_file_ids(spark, folder), "file_name")
     row_id = F.shiftleft(F.col("export_id"), ROW_ID_SHIFT) + F.col("sheet_row")
-    return rows.withColumn("row_id", row_id).select(*RAW_POST_COLUMNS)
+    cols = list(RAW_POST_COLUMNS) + (["loaded_at"] if keep_loaded_at else [])
+    return rows.withColumn("row_id", row_id).select(*cols)
 
 
 def workbooks_missing_sheet(spark: SparkSession, folder: str, sheet: str = POST_SHEET) -> DataFrame:

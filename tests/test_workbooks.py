@@ -204,3 +204,21 @@ def test_extension_in_any_case(spark):
     make_workbook(f"{d}/upper.XLSX", [("videos", data)])
     make_workbook(f"{d}/mixed.Xlsx", [("videos", data)])
     assert wb.load_workbook_posts(spark, d).count() == 2
+
+
+def test_workbook_load_time_feeds_the_current_table(spark):
+    from postpulse.sources import current_posts as cp
+
+    d = tempfile.mkdtemp(prefix="run-workbook-loaded-")
+    head = '<row r="1">' + inline("A1", "id") + inline("B1", "likesCount") + "</row>"
+    make_workbook(f"{d}/a_old.xlsx", [("videos", head + '<row r="2"><c r="A2"><v>7</v></c><c r="B2"><v>10</v></c></row>')])
+    make_workbook(f"{d}/b_new.xlsx", [("videos", head + '<row r="2"><c r="A2"><v>7</v></c><c r="B2"><v>25</v></c></row>')])
+    # The first file by name is the newer export.
+    os.utime(f"{d}/a_old.xlsx", (2_000_000_000, 2_000_000_000))
+    os.utime(f"{d}/b_new.xlsx", (1_900_000_000, 1_900_000_000))
+    raw = wb.load_workbook_posts(spark, d, keep_loaded_at=True)
+    assert raw.columns[-1] == "loaded_at" and raw.filter("loaded_at IS NULL").count() == 0
+    table = tempfile.mkdtemp(prefix="run-workbook-current-")
+    cp.apply_export_batch(spark, table, raw)
+    row = cp.read_current_posts(spark, table).collect()
+    assert [(r["id"], r["likesCount"], r["versions"]) for r in row] == [("7", 10.0, 2)]
