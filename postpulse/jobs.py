@@ -10,7 +10,6 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.plans import anomalies as an
 from postpulse.plans import dashboards as db
