@@ -27,6 +27,7 @@ from pyspark.sql import SparkSession
 from postpulse.plans.pipeline import run_analysis_on_raw
 from postpulse.session import require_shared_dir
 from postpulse.settings import DEFAULT_SETTINGS
+from postpulse.sources import current_posts as cp
 from postpulse.sources import exports as ex
 from postpulse.sources import workbooks as wb
 from postpulse.sources.sinks import write_report
@@ -52,6 +53,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--sheet", default=ex.POST_SHEET, help="worksheet holding the posts")
     parser.add_argument("--out", help="output folder (default: <spark.checkpoint.dir>/runs)")
     parser.add_argument("--run-id", help="name of this run (default: the UTC start time)")
+    parser.add_argument("--current-table", help="also merge the exports into this current-posts table")
     for name, kind in SETTING_FLAGS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", type=kind, dest=name,
                             help=f"default {getattr(DEFAULT_SETTINGS, name)}")
@@ -85,6 +87,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         skipped = spark.read.parquet(path).count()
         if skipped:
             print(f"skipped {skipped} workbooks without sheet {args.sheet!r} or unreadable: {path}")
+    if args.current_table:
+        if args.workbooks:
+            loaded = wb.load_workbook_posts(spark, args.workbooks, args.sheet, keep_loaded_at=True)
+        else:
+            loaded = ex.load_export_posts(ex.read_export_files(spark, args.tables),
+                                          ex.read_post_rows(spark, args.tables), args.sheet,
+                                          keep_loaded_at=True)
+        number = cp.apply_export_batch(spark, args.current_table, loaded, compact_every=16)
+        print(f"current posts: {'batch ' + str(number) if number else 'no new exports'} in {args.current_table}")
     print(f"outputs: {out} (run_id={run_id})")
     return 0 if all(row["status"] == "ok" for row in report) else 1
 

@@ -12,6 +12,7 @@ from conftest import data_dir
 from postpulse import jobs
 from postpulse.__main__ import main, parse_args
 from postpulse.plans import patterns as pt
+from postpulse.sources import current_posts as cp
 from postpulse.settings import DEFAULT_SETTINGS
 
 
@@ -26,11 +27,14 @@ def test_flags_override_settings_and_need_a_source():
 
 def test_whole_run_from_the_command_line(spark, capsys):
     out = tempfile.mkdtemp(prefix="run-cli-")
+    table = tempfile.mkdtemp(prefix="run-cli-current-")
     status = main(["--tables", data_dir("sf0.001"), "--out", out, "--run-id", "cli",
-                   "--min-support", "0.1", "--max-itemset-size", "3"], spark)
+                   "--min-support", "0.1", "--max-itemset-size", "3", "--current-table", table], spark)
     printed = capsys.readouterr().out
     assert status == 0
     assert "prepare_posts\tok\t" in printed and "run_id=cli" in printed
+    assert "current posts: batch 1" in printed
+    assert cp.read_current_posts(spark, table).count() == jobs.current_posts_upsert(spark, data_dir("sf0.001")).count()
     patterns = spark.read.parquet(os.path.join(out, "patterns", "run_id=cli"))
     hashtags = {r["itemset"] for r in patterns.filter("family = 'hashtags'").collect()}
     settings = dataclasses.replace(DEFAULT_SETTINGS, min_support=0.1, max_itemset_size=3)
