@@ -118,9 +118,9 @@ def feed_vs_export_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows the current-posts merge sets aside: null or non-digit ids."""
-    raw = ex.read_raw_posts(spark, root, keep_loaded_at=True)
-    _current, _applied, quarantine = ing.upsert_current_posts(None, None, raw)
-    return quarantine.select("row_id", "export_id", "id", "loaded_at")
+    table = scratch_path(spark, "current_posts")
+    cp.apply_export_batch(spark, table, ex.read_raw_posts(spark, root, keep_loaded_at=True))
+    return cp.read_quarantine(spark, table).select("row_id", "export_id", "id", "loaded_at")
 
 
 # ------------------------------------------------------------ baskets and patterns
