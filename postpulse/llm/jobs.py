@@ -2,13 +2,48 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.llm.jaccard_join import near_duplicate_groups
+from postpulse.llm.quality_rules import apply_quality_rules
 from postpulse.llm.tables import read_table
+from postpulse.llm.token_blocks import read_token_table, write_token_table
+from postpulse.session import scratch_path
+
+
+def id_remainder(column: str, modulus: int):
+    """crc32 of the id as text, modulo ``modulus``: a fold that never moves."""
+    return F.crc32(F.col(column).cast("string")) % modulus
+
+
+def id_checksums(ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    """crc32 of each document's ids as little-endian unsigned 32-bit integers."""
+    raw = memoryview(ids.astype("<u4")).cast("B")
+    return [pa.array([zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.int64())]
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by 90% Jaccard similarity of three-word shingles."""
     docs = read_table(spark, tables_dir, "documents")
     return near_duplicate_groups(docs, width=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def token_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids, read them back and give each
+    document's place and checksum. The tokenizer comes from TOKENIZER_DIR."""
+    path = scratch_path(spark, "corpus", "token_ids")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_table(read_table(spark, tables_dir, "documents"), path, vocabulary)
+    return read_token_table(spark, path, "ids_crc32 bigint", id_checksums)
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts and verdict of every document; labelled good documents are the trusted text."""
+    good = read_table(spark, tables_dir, "labels").where("quality = 1")
+    return apply_quality_rules(read_table(spark, tables_dir, "documents"), good)
