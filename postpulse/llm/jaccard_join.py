@@ -9,13 +9,13 @@ of groups. Only surviving pairs are expanded to their members and verified on
 the whole sets.
 
 Large families of copies never become all pairs: each class is first verified
-against one representative of its group and each group against one hub per
-shingle. Only pairs that those links leave in different components are then
+against one representative of its group and one hub per shingle. Only pairs that those links leave in different components are then
 compared, all of them, so no link between components is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,15 +132,6 @@ def _similar(pairs: DataFrame, names: DataFrame, texts: DataFrame, width: int, p
             .select("a", "b"))
 
 
-def _near_parts(links: DataFrame) -> DataFrame:
-    """(node, component): the smallest node within two links. Nodes of one part are
-    connected for sure, and a hub with all its neighbours is one part."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return (both.join(near.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("least").alias("component"))
-            .withColumnRenamed("a", "node"))
-
-
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: its id, ``text_hash``, ``n_shingles`` and ``component_id``.
@@ -167,10 +158,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     tokens = (some.join(names, (some["set_id"] == names["set_id"]) & some["id"].eqNullSafe(names["id"]), "left_semi")
               .select("set_id", "n", F.explode("prefix").alias("token")).distinct())
     tokens = stored(tokens, "tokens")
-    common = tokens.groupBy("token").count().where("count > 1").select("token")
+    common = tokens.groupBy("token").count().where("count > 1")
     length = F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1
     sets = (tokens.join(common, "token").groupBy("set_id", "n")
-            .agg(F.sort_array(F.collect_list("token")).alias("prefix"))
+            .agg(F.sort_array(F.collect_list("token")).alias("prefix"), F.sum("count").alias("typical"))
             .withColumn("most_shared", F.col("n") - (length - F.size("prefix"))))
     groups = sets.groupBy("n", "most_shared", "prefix").agg(F.min("set_id").alias("group_id"))
     member = stored(sets.join(groups, ["n", "most_shared", "prefix"]), "members")
@@ -182,30 +173,36 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def pair(x, y):
         return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
-    # Representatives first: members against their group's, groups against one hub per shingle.
-    heads = member.where("set_id = group_id").select("group_id", "n", "most_shared", F.explode("prefix").alias("token"))
-    hubs = heads.groupBy("token").agg(F.min(F.struct(F.col("n") - F.col("most_shared"), "n", "most_shared", "group_id")).alias("hub"))
-    hubs = hubs.select("token", F.col("hub.n").alias("n"), F.col("hub.most_shared").alias("most_shared"), F.col("hub.group_id").alias("group_id"))
-    first = (member.where("set_id <> group_id").select(*pair("set_id", "group_id"))
-             .unionByName(heads.alias("x").join(hubs.alias("y"), "token")
-                          .where((F.col("x.group_id") != F.col("y.group_id")) & fits("x", "y"))
-                          .select(*pair("x.group_id", "y.group_id"))).distinct())
+    # Representatives first: every member against its group's and against one hub per shingle.
+    # The hub of a shingle, for sets of about one size, is the group whose prefix is shared
+    # most: a copy near the middle of its family.
+    heads = member.where("set_id = group_id").select("group_id", "n", "most_shared", "typical", F.explode("prefix").alias("token"),
+                                                          F.floor(F.log("n") / math.log((1 + 100 / percent) / 2)).alias("band"))
+    hubs = heads.groupBy("token", "band").agg(F.max(F.struct("typical", "n", "most_shared", "group_id")).alias("hub"))
+    hubs = hubs.select("token", "band", F.col("hub.n").alias("n"), F.col("hub.most_shared").alias("most_shared"), F.col("hub.group_id").alias("group_id"))
+    near = (heads.alias("x").join(hubs.alias("y"), ["token", "band"]).where(fits("x", "y"))
+            .select(F.col("x.group_id").alias("group_id"), F.col("y.group_id").alias("hub_id")).distinct())
+    near = near.unionByName(groups.select("group_id", F.col("group_id").alias("hub_id"))).distinct()
+    first = (member.select("set_id", "group_id").join(near, "group_id").where("set_id <> hub_id")
+             .select(*pair("set_id", "hub_id")).distinct())
     links = stored(_similar(first, names, texts, width, percent), "links")
-    parts = _near_parts(links)
+    parts = connected_components(links)
 
     # Then every pair of groups that is still in different components, member by member.
     placed = stored(member.join(parts, member["set_id"] == parts["node"], "left")
                     .select("set_id", "group_id", "n", "most_shared", "prefix",
                             F.coalesce("component", "set_id").alias("part")), "placed")
-    cells = placed.groupBy("group_id", "part", "n", "most_shared", "prefix").agg(F.count("*").alias("members"))
-    keyed = cells.select("group_id", "part", "n", "most_shared", F.explode("prefix").alias("token"))
-    rest = (keyed.alias("x").join(keyed.alias("y"), "token")
-            .where((F.col("x.part") < F.col("y.part")) & fits("x", "y"))
-            .select(F.col("x.group_id").alias("ga"), F.col("x.part").alias("pa"),
-                    F.col("y.group_id").alias("gb"), F.col("y.part").alias("pb")).distinct())
+    spread = placed.groupBy("group_id", "n", "most_shared", "prefix").agg(F.min("part").alias("lo"), F.max("part").alias("hi"))
+    keyed = spread.select("group_id", "n", "most_shared", "lo", "hi", F.explode("prefix").alias("token"))
+    between = (keyed.alias("x").join(keyed.alias("y"), "token")
+               .where((F.col("x.group_id") < F.col("y.group_id")) & fits("x", "y")
+                      & (F.least("x.lo", "y.lo") < F.greatest("x.hi", "y.hi")))
+               .select(F.col("x.group_id").alias("ga"), F.col("y.group_id").alias("gb")).distinct())
+    within = spread.where("lo < hi").select(F.col("group_id").alias("ga"), F.col("group_id").alias("gb"))
     inside = placed.select("set_id", "group_id", "part")
-    rest = (rest.join(inside.toDF("sa", "ga", "pa"), ["ga", "pa"]).join(inside.toDF("sb", "gb", "pb"), ["gb", "pb"])
-            .select(*pair("sa", "sb")).distinct())
+    rest = (between.unionByName(within).join(inside.toDF("sa", "ga", "pa"), "ga").join(inside.toDF("sb", "gb", "pb"), "gb")
+            .where((F.col("pa") != F.col("pb")) & ((F.col("ga") != F.col("gb")) | (F.col("sa") < F.col("sb"))))
+            .select(*pair("sa", "sb")))
     more = _similar(rest, names, texts, width, percent)
     whole = stored(connected_components(links.unionByName(more)), "components")
 
