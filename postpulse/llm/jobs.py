@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.jaccard_join import near_duplicate_groups
+from postpulse.llm.log_bilinear import score_texts
+from postpulse.llm.neighbour_votes import vote_on_quality
 from postpulse.llm.quality_rules import apply_quality_rules
 from postpulse.llm.tables import read_table
 from postpulse.llm.token_blocks import read_token_table, write_token_table
@@ -47,3 +49,18 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts and verdict of every document; labelled good documents are the trusted text."""
     good = read_table(spark, tables_dir, "labels").where("quality = 1")
     return apply_quality_rules(read_table(spark, tables_dir, "documents"), good)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by votes of labelled ones; a quarter of the ids is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~F.coalesce(id_remainder("doc_id", 4) == 2, F.lit(False)))
+    known = docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    return vote_on_quality(docs, known).select(
+        "doc_id", F.coalesce(id_remainder("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a tenth of the ids is held out of training."""
+    return score_texts(read_table(spark, tables_dir, "documents"), id_remainder("doc_id", 10) == 0)
