@@ -14,6 +14,7 @@ from postpulse.llm.jaccard_join import near_duplicate_groups
 from postpulse.llm.log_bilinear import score_texts
 from postpulse.llm.neighbour_votes import vote_on_quality
 from postpulse.llm.quality_rules import apply_quality_rules
+from postpulse.llm.repeated_bytes import remove_repeated_bytes
 from postpulse.llm.tables import read_table
 from postpulse.llm.token_blocks import read_token_table, write_token_table
 from postpulse.session import scratch_path
@@ -64,3 +65,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document; a tenth of the ids is held out of training."""
     return score_texts(read_table(spark, tables_dir, "documents"), id_remainder("doc_id", 10) == 0)
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 400-byte strings that occur elsewhere."""
+    return remove_repeated_bytes(read_table(spark, tables_dir, "documents")).drop("kept")
