@@ -20,11 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import connected_components
-from postpulse.llm.tables import stored
+from postpulse.llm.tables import free_name, stored
 from postpulse.llm.words import distinct_shingles, mix, shingle_hashes, text_words
 
 #: Shingles are counted in this many hash buckets, whatever the corpus holds;
@@ -213,3 +213,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return rows.join(named, "set_id", "left").select(
         F.col("id").alias(id_col), "text_hash", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group that
+    ``near_duplicate_groups`` finds, the row with the smallest id stays, and of equal
+    rows one. Texts without words are no duplicates of each other; all of them stay."""
+    groups = near_duplicate_groups(docs, id_col, text_col, width, percent)
+    first = (groups.where("n_shingles > 0").groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("text_hash")).alias("alone"))
+             .agg(F.min(F.struct(F.col(id_col).isNull(), id_col, "text_hash")).alias("first")).select(F.col(f"first.{id_col}").alias("first_id"), "first.text_hash"))
+    empty = groups.where("n_shingles = 0").select(F.col(id_col).alias("first_id"), "text_hash").distinct()
+    stay = first.withColumn("single", F.lit(True)).unionByName(empty.withColumn("single", F.lit(False)))
+    joined = docs.join(stay, docs[id_col].eqNullSafe(stay["first_id"]) & (F.xxhash64(docs[text_col]) == stay["text_hash"]))
+    place, single = free_name(docs, "place"), free_name(docs, "is_single")
+    rows = joined.select(*(docs[c] for c in docs.columns), stay["single"].alias(single),
+                         F.row_number().over(Window.partitionBy(stay["first_id"], stay["text_hash"]).orderBy(stay["text_hash"])).alias(place))
+    return rows.where(~F.col(single) | (F.col(place) == 1)).select(*docs.columns)

@@ -10,12 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.jaccard_join import near_duplicate_groups
+from postpulse.llm.benchmark_leaks import find_leaks
+from postpulse.llm.jaccard_join import near_duplicate_groups, one_of_each_group
 from postpulse.llm.log_bilinear import score_texts
 from postpulse.llm.neighbour_votes import vote_on_quality
+from postpulse.llm.page_language import identify_languages
 from postpulse.llm.quality_rules import apply_quality_rules
 from postpulse.llm.repeated_bytes import remove_repeated_bytes
-from postpulse.llm.tables import read_table
+from postpulse.llm.section_tokens import count_section_tokens
+from postpulse.llm.source_mix import mix_sources
+from postpulse.llm.tables import free_name, read_table
 from postpulse.llm.token_blocks import read_token_table, write_token_table
 from postpulse.session import scratch_path
 
@@ -40,10 +44,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as compressed token ids, read them back and give each
     document's place and checksum. The tokenizer comes from TOKENIZER_DIR."""
-    path = scratch_path(spark, "corpus", "token_ids")
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_token_table(read_table(spark, tables_dir, "documents"), path, vocabulary)
-    return read_token_table(spark, path, "ids_crc32 bigint", id_checksums)
+    return write_training_tokens(spark, read_table(spark, tables_dir, "documents"), tables_dir)
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,3 +71,57 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without 400-byte strings that occur elsewhere."""
     return remove_repeated_bytes(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or paraphrased."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, repeated so that every source gives the same amount of text."""
+    return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document, each document encoded once."""
+    docs = read_table(spark, tables_dir, "documents")
+    lines = F.transform(F.split("text", "\n"), lambda line: F.length(line) + 1)
+    return count_section_tokens(docs.select("doc_id", "text", lines.alias("line_lengths")),
+                                os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "line_lengths")
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every web page, learnt from the documents' languages."""
+    return identify_languages(read_table(spark, tables_dir, "pages"), read_table(spark, tables_dir, "documents").select("text", "lang"))
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that labelled neighbours vote good (score of at least 0.7)."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    known = docs.select("doc_id", "text").join(labels, "doc_id")
+    score = free_name(docs, "score")
+    return vote_on_quality(docs, known, keep=docs.columns, score_col=score).where(F.col(score) >= 0.7).drop(score)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group with 80% equal five-word shingles."""
+    return one_of_each_group(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    leaks = find_leaks(docs, read_table(spark, tables_dir, "benchmark")).select("text_hash").distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["text_hash"], "left_anti")
+
+
+def balance_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents repeated so that every source gives the same amount of text."""
+    return mix_sources(docs)
+
+
+def write_training_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Write the documents as token blocks; their places and checksums, read back."""
+    path = scratch_path(spark, "corpus", "token_ids")
+    write_token_table(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return read_token_table(spark, path, "ids_crc32 bigint", id_checksums)

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from postpulse.llm.words import Words, shingle_hashes, text_words
 
@@ -80,8 +81,10 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def vote_on_quality(docs: DataFrame, labelled: DataFrame, label_col: str = "label", id_col: str = "doc_id",
-                    text_col: str = "text", most_labelled: int = 2000, rank: int = 48, neighbours: int = 25) -> DataFrame:
-    """(id, score) for every row of ``docs``; score is 0 to 1, higher: label 1 likelier.
+                    text_col: str = "text", most_labelled: int = 2000, rank: int = 48, neighbours: int = 25,
+                    keep: list[str] | None = None, score_col: str = "score") -> DataFrame:
+    """The ``keep`` columns (default: the id) and a score for every row of ``docs``;
+    the score is 0 to 1, higher: label 1 likelier.
 
     ``labelled`` holds texts with a 0 or 1 label; up to ``most_labelled`` distinct
     texts of each label are learnt from, those with the smallest text hash. All
@@ -91,6 +94,7 @@ def vote_on_quality(docs: DataFrame, labelled: DataFrame, label_col: str = "labe
     text every score is 0.5. Null labels are left out; other columns are ignored.
     """
     spark = docs.sparkSession
+    kept = [id_col] if keep is None else keep
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +129,7 @@ def vote_on_quality(docs: DataFrame, labelled: DataFrame, label_col: str = "labe
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, words in text_words(batch.column(1)):
+            for lo, hi, words in text_words(batch.column(len(kept))):
                 score = np.full(hi - lo, 0.5)
                 for at, part in _parts(words) if shared.value else ():
                     rarity, basis, latent = shared.value
@@ -136,6 +140,8 @@ def vote_on_quality(docs: DataFrame, labelled: DataFrame, label_col: str = "labe
                     weight = np.where(near >= last[:, None], np.maximum(near, 0) ** 4 + 1e-9, 0)
                     score[at:to] = weight @ labels / weight.sum(axis=1)
                     score[at:to][part.counts == 0] = 0
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(np.clip(score, 0, 1))], names=[id_col, "score"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(lo, hi - lo) for i in range(len(kept))), pa.array(np.clip(score, 0, 1))], names=[*kept, score_col])
 
-    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, f"{id_col} {docs.schema[id_col].dataType.simpleString()}, score double")
+    columns = [docs[c] for c in kept]
+    schema = StructType([*(docs.schema[c] for c in kept), StructField(score_col, DoubleType())])
+    return docs.select(*columns, F.col(text_col).alias("scored text")).mapInArrow(run, schema)

@@ -130,8 +130,11 @@ class WordEncoder:
         self.ends = np.zeros(1 << 18, np.int64)
         self.words = 0
 
+    def _token_values(self, encoding) -> list[int]:
+        return encoding.ids
+
     def _learn(self, texts: list[str], keys: list[int]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [self._token_values(e) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
         flat = np.fromiter((i for ids in found for i in ids), np.uint32)
         at = self.ends[self.words]
         ends = at + np.cumsum([len(x) for x in found], dtype=np.int64)
@@ -158,6 +161,7 @@ class WordEncoder:
             self._learn([raw[a:b].decode() for a, b in spans], [keys[i] for i in new])
         slot = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[which]
         begin, size = self.ends[slot], self.ends[slot + 1] - self.ends[slot]
+        self.last_word_sizes = size
         done = np.concatenate([[0], np.cumsum(size)])
         rows = len(offsets) - 1
         # Word i of text r goes behind the ids of all words before it and r end ids.
