@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from postpulse.llm.words import LOWER, Words, shingle_hashes, slices, split_words, text_buffer
 
 BUCKET_BITS = 18
+#: Weight of the whole corpus in the trusted shares, so runs new to them are not ruled out.
+PRIOR = 0.1
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
@@ -43,8 +45,7 @@ def _row_sums(values: np.ndarray, offsets: np.ndarray, tail: int = 0) -> np.ndar
 
 def run_log_ratios(texts: DataFrame) -> np.ndarray:
     """Log ratio of each bucket's share in trusted text to its share in all text,
-    from (text, trusted) rows. Both shares are smoothed by one run a bucket, those of
-    trusted text in proportion to all text."""
+    from (text, trusted) rows. Trusted shares are smoothed towards those of all text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << BUCKET_BITS), np.int64)
@@ -78,8 +79,8 @@ def run_log_ratios(texts: DataFrame) -> np.ndarray:
                       np.zeros((2, 1 << BUCKET_BITS), np.int64))
     if not good.sum():
         return np.zeros(1 << BUCKET_BITS)
-    share = (every + 1) / (every.sum() + len(every))
-    return np.log((good + len(good) * share) / (good.sum() + len(good)) / share)
+    share = (every + 0.01) / (every + 0.01).sum()
+    return np.log((good / good.sum() + PRIOR * share) / (1 + PRIOR) / share)
 
 
 def repeated_lines(data: np.ndarray, offsets: np.ndarray, words: Words) -> np.ndarray:
