@@ -420,7 +420,7 @@ def run_analysis(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ feed streams
 
 def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
-    return fd.read_feed_stream(spark, root, glob="post_feed.parquet")
+    return fd.read_feed_stream(spark, f"{root}/post_feed.parquet*")
 
 
 def feed_posts_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -129,6 +129,10 @@ def pack_model(nodes: pd.DataFrame, n_trees: int) -> dict[str, np.ndarray]:
     return arrays
 
 
+#: Path lengths are summed in units of 2^-32.
+PATH_STEPS = 2.0**32
+
+
 def mean_path_length(model: dict[str, np.ndarray], x: np.ndarray, max_depth: int) -> np.ndarray:
     """Mean over trees of each row's path length, all trees at once."""
     n_trees = model["feature"].shape[0]
@@ -145,7 +149,9 @@ def mean_path_length(model: dict[str, np.ndarray], x: np.ndarray, max_depth: int
         go_left = vals <= model["threshold"][tree_idx, node]
         nxt = np.where(go_left, model["left"][tree_idx, node], model["right"][tree_idx, node])
         node = np.where(leaf, node, nxt)
-    return model["value"][tree_idx, node].sum(axis=0) / n_trees
+    # Whole numbers add up to the same sum in any order, whatever the batch size.
+    steps = np.rint(model["value"] * PATH_STEPS).astype("int64")
+    return steps[tree_idx, node].sum(axis=0) / (PATH_STEPS * n_trees)
 
 
 def raw_scores(mean_h: np.ndarray, psi: int) -> np.ndarray:

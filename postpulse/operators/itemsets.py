@@ -41,14 +41,12 @@ PATTERN_SCHEMA = T.StructType(
 # this many are inlined into the plan as a literal list; beyond it rare items
 # are dropped with a semi-join instead.
 MAX_INLINE_ITEMS = 1_000
-# Largest number of subsets one basket may emit on the explode path (a basket
-# of 12 frequent items with the default size cap emits 3,796), and the
+# Largest number of subsets that the explode path may enumerate for one basket,
+# before the size cap drops any (so baskets of up to 12 frequent items), and the
 # average number per basket the whole explode may emit; beyond either the
 # level-wise path runs instead.
 MAX_SUBSETS_PER_BASKET = 4_096
 MAX_MEAN_SUBSETS = 64
-# Distinct basket widths are at most the number of frequent items plus one.
-MAX_WIDTHS = MAX_INLINE_ITEMS + 1
 
 
 def minimum_count(min_support: float, n_baskets: int) -> int:
@@ -82,7 +80,7 @@ def _explode_subsets(pruned: DataFrame, max_size: int) -> DataFrame:
     """
     subsets = F.expr(
         "transform("
-        f"filter(sequence(1, shiftleft(1, size(items)) - 1), m -> bit_count(m) <= {int(max_size)}), "
+        f"filter(sequence(1L, shiftleft(1L, size(items)) - 1), m -> bit_count(m) <= {int(max_size)}), "
         "m -> filter(items, (x, i) -> (shiftright(m, i) & 1) = 1))"
     )
     return pruned.select(F.explode(subsets).alias("items")).groupBy("items").count()
@@ -184,15 +182,12 @@ def frequent_itemsets(
             .select("items")
         )
     pruned = materialize(kept.filter(F.size("items") > 0))
-    widths = {int(r["w"]): int(r["n"]) for r in collect_bounded(
-        pruned.groupBy(F.size("items").alias("w")).agg(F.count(F.lit(1)).alias("n")),
-        MAX_WIDTHS, "basket width histogram")}
-    width = max(widths, default=0)
-    n_pruned = sum(widths.values())
+    width, n_pruned = pruned.agg(F.coalesce(F.max(F.size("items")), F.lit(0)), F.count(F.lit(1))).first()
     if method == "auto":
-        emitted = sum(n * subsets_per_basket(w, max_size) for w, n in widths.items())
-        narrow = (subsets_per_basket(width, max_size) <= MAX_SUBSETS_PER_BASKET
-                  and emitted <= MAX_MEAN_SUBSETS * n_pruned)
+        narrow = 1 << width <= MAX_SUBSETS_PER_BASKET
+        if narrow:
+            widths = pruned.groupBy(F.size("items").alias("w")).count().collect()
+            narrow = sum(r["count"] * subsets_per_basket(r["w"], max_size) for r in widths) <= MAX_MEAN_SUBSETS * n_pruned
         method = "explode" if narrow else "levels"
     if method == "explode":
         counted = _explode_subsets(pruned, max_size).filter(F.col("count") >= min_count)

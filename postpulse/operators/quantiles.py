@@ -26,6 +26,18 @@ def _kth_smallest(values: DataFrame, k: int, lo: float, hi: float, below: int, c
         if lo == hi:
             return lo
         window = values.filter((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi)))
+        if not math.isfinite(lo) or not math.isfinite(hi):
+            # Set infinite values and NaN (the largest) apart, so that the rest has a finite range.
+            kind = (F.when(F.isnan("x"), 3).when(F.col("x") == math.inf, 2).when(F.col("x") == -math.inf, 0).otherwise(1))
+            for r in sorted(window.groupBy(kind.alias("b")).agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
+                                                                F.max("x").alias("hi")).collect(), key=lambda r: r["b"]):
+                if below + r["n"] > k:
+                    break
+                below += r["n"]
+            lo, hi, count = float(r["lo"]), float(r["hi"]), int(r["n"])
+            if r["b"] != 1:
+                return lo
+            continue
         if count <= LOCAL_SORT_LIMIT:
             # A bounded top-k per task; only the wanted value reaches the driver.
             return float(window.orderBy("x").offset(k - below).limit(1).first()["x"])
@@ -67,7 +79,7 @@ def exact_quantile(df: DataFrame, column: str, q: float) -> float | None:
     lo, hi = float(stats["lo"]), float(stats["hi"])
     v_lo = _kth_smallest(values, k_lo, lo, hi, 0, n)
     v_hi = v_lo if k_hi == k_lo else _kth_smallest(values, k_hi, lo, hi, 0, n)
-    return v_lo + (pos - k_lo) * (v_hi - v_lo)
+    return v_lo if v_lo == v_hi else v_lo + (pos - k_lo) * (v_hi - v_lo)
 
 
 def approx_quantile(df: DataFrame, column: str, q: float,

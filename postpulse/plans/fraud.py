@@ -18,33 +18,38 @@ from pyspark.sql import functions as F
 from postpulse.settings import DEFAULT_SETTINGS, Settings
 
 
+def _over(column: str, limit) -> Column:
+    """Greater than, with NaN (which sorts above every number) never over a limit."""
+    return (F.col(column) > limit) & ~F.isnan(F.col(column).cast("double"))
+
+
 def _consistent(s: Settings) -> Column:
     return (
         (F.col("consistency_score") < s.consistency_max)
-        & (F.col("post_count") > s.consistency_min_posts)
-        & (F.col("avg_likes") > s.consistency_min_avg_likes)
+        & _over("post_count", s.consistency_min_posts)
+        & _over("avg_likes", s.consistency_min_avg_likes)
     )
 
 
 def _like_fraud(s: Settings) -> Column:
-    return (F.col("like_to_play_ratio") > s.like_to_play_max) & (
-        F.col("avg_likes") > s.like_fraud_min_avg_likes
+    return _over("like_to_play_ratio", s.like_to_play_max) & (
+        _over("avg_likes", s.like_fraud_min_avg_likes)
     )
 
 
 def _view_fraud(s: Settings) -> Column:
-    return (F.col("play_to_like_ratio") > s.play_to_like_max) & (
-        F.col("avg_plays") > s.view_fraud_min_avg_plays
+    return _over("play_to_like_ratio", s.play_to_like_max) & (
+        _over("avg_plays", s.view_fraud_min_avg_plays)
     )
 
 
 def _like_spikes(s: Settings) -> Column:
-    return (F.col("avg_likes") > 0) & (F.col("like_spread") > s.spike_factor * F.col("avg_likes"))
+    return (F.col("avg_likes") > 0) & _over("like_spread", s.spike_factor * F.col("avg_likes"))
 
 
 def _comment_fraud(s: Settings) -> Column:
-    return (F.col("comment_to_play_ratio") > s.comment_to_play_max) & (
-        F.col("avg_comments") > s.comment_fraud_min_avg_comments
+    return _over("comment_to_play_ratio", s.comment_to_play_max) & (
+        _over("avg_comments", s.comment_fraud_min_avg_comments)
     )
 
 

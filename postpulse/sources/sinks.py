@@ -71,7 +71,8 @@ def write_findings(findings: DataFrame, root: str, run_id: str) -> str:
 
 
 def read_findings(spark: SparkSession, root: str, run_id: str) -> DataFrame:
-    df = spark.read.parquet(run_location(root, "findings", run_id))
+    schema = "detector string, category string, item_key string, score double"
+    df = spark.read.schema(schema).parquet(run_location(root, "findings", run_id))
     return df.select(F.lit(run_id).alias("run_id"), "detector", "category", "item_key", "score")
 
 

@@ -32,7 +32,7 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -273,22 +273,24 @@ def _rows_batches(sheet: str):
 
 
 def _file_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """``export_id`` (rank of the path) and ``file_name`` of every workbook.
+    """``export_id`` and ``file_name`` of every workbook.
 
-    Only paths are selected, so no file content is read. There is one row
-    per file: ranking this listing in one task is cheap metadata work.
+    The id is a hash of path and write time (42 bits, so that a row number fits
+    beside it): it stays the same whatever else lies in the folder, differs
+    between folders, and changes when the file is written anew. Only paths
+    are selected, so no file content is read.
     """
     paths = _list_files(spark, folder).select(
         F.col("path").alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"),
     )
-    rank = F.row_number().over(Window.orderBy("file_name")).cast("long")
-    return paths.select(rank.alias("export_id"), "file_name", "loaded_at")
+    lasting = F.pmod(F.xxhash64("file_name", "loaded_at"), F.lit(1 << 42))
+    return paths.select(lasting.alias("export_id"), "file_name", "loaded_at")
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per workbook under ``folder``: ``export_id`` (rank of the
-    path), ``file_name`` (the path), its ``sheet_names`` in order, and
+    """One row per workbook under ``folder``: ``export_id`` (a lasting
+    hash), ``file_name`` (the path), its ``sheet_names`` in order, and
     ``error``, why the file cannot be opened (then it has no sheets and
     gives no rows), else null."""
     files = _list_files(spark, folder).select("path", "content")

@@ -132,7 +132,7 @@ def hourly_tag_posts(feed: DataFrame, keep_received: bool = False) -> DataFrame:
     timely = feed.filter(F.col("timestamp").isNotNull() &
                          ~is_late(F.col("received_at"), F.col("timestamp")))
     return timely.select(
-        F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz").alias("window_start"),
+        F.concat(F.substring(F.col("timestamp").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz").alias("window_start"),
         F.explode(F.array_distinct(normalize_tags(F.col("hashtags")))).alias("tag"),
         "id",
         *(["received_at"] if keep_received else []),

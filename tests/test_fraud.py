@@ -68,9 +68,9 @@ def test_summary_without_hits_marks_nothing(spark):
 
 def test_user_stats_sample_deviation(spark):
     # Two-post accounts made up for the test.
-    rows = _user("p", [543, 742]) + _user("q", [130, 498]) + _user("solo", [7])
+    rows = _user("p", [543, 742]) + _user("q", [200, 600]) + _user("solo", [7])
     stats = {r["ownerUsername"]: r for r in user_stats(posts(spark, rows)).collect()}
     assert stats["p"]["avg_likes"] == 642.5
     assert round(stats["p"]["likes_variation_coeff"], 2) == 0.22
-    assert round(stats["q"]["likes_variation_coeff"], 2) == 0.83
+    assert round(stats["q"]["likes_variation_coeff"], 2) == 0.71
     assert stats["solo"]["std_likes"] == 0.0

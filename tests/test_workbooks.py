@@ -144,21 +144,23 @@ def test_folder_of_workbooks(spark):
         fh.write(b"PK\x03\x04 cut short")
 
     files = {r["file_name"].rsplit("/", 1)[1]: r for r in wb.read_workbook_files(spark, d).collect()}
-    assert {k: (r["export_id"], r["sheet_names"]) for k, r in files.items()} == {
-        "one.xlsx": (1, ["videos"]), "two.xlsx": (2, ["stories"]), "three.xlsx": (3, ["Sheet1", "videos"]),
-        "truncated.xlsx": (4, None),
+    assert {k: r["sheet_names"] for k, r in files.items()} == {
+        "one.xlsx": ["videos"], "two.xlsx": ["stories"], "three.xlsx": ["Sheet1", "videos"], "truncated.xlsx": None,
     }
+    one, two, three, cut = (files[f"{n}.xlsx"]["export_id"] for n in ("one", "two", "three", "truncated"))
+    assert len({one, two, three, cut}) == 4
+    # A part of the folder gives its files the same ids.
+    assert {r["export_id"] for r in wb.read_workbook_files(spark, f"{d}/2025").collect()} == {three, cut}
     assert files["truncated.xlsx"]["error"].startswith("BadZipFile")
     assert all(r["error"] is None for k, r in files.items() if k != "truncated.xlsx")
-    missing = sorted(wb.workbooks_missing_sheet(spark, d).collect(), key=lambda r: r["export_id"])
-    assert [(r["export_id"], r["sheet_names"], r["error"] is None) for r in missing] == [
-        (2, ["stories"], True), (4, None, False)]
+    missing = {r["export_id"]: (r["sheet_names"], r["error"] is None) for r in wb.workbooks_missing_sheet(spark, d).collect()}
+    assert missing == {two: (["stories"], True), cut: (None, False)}
 
     posts = wb.load_workbook_posts(spark, d)
     got = sorted((r["export_id"], r["sheet_row"], r["row_id"], r["id"], r["likesCount"]) for r in posts.collect())
-    want = [(1, r, (1 << 21) + r, str(r), str(10 * r)) for r in range(2, 5)]
-    want += [(3, r, (3 << 21) + r, str(r), str(10 * r)) for r in range(2, 2002)]
-    assert got == want
+    want = [(one, r, (one << 21) + r, str(r), str(10 * r)) for r in range(2, 5)]
+    want += [(three, r, (three << 21) + r, str(r), str(10 * r)) for r in range(2, 2002)]
+    assert got == sorted(want)
     assert posts.columns[:3] == ["row_id", "export_id", "sheet_row"]
 
 
@@ -195,7 +197,7 @@ def test_file_numbering_reads_no_content(spark):
     plan = wb.load_workbook_posts(spark, d)._jdf.queryExecution().executedPlan().toString()
     schemas = sorted(line.split("ReadSchema: ")[1].strip() for line in plan.splitlines() if "ReadSchema" in line)
     # One scan decodes the files; the other only lists paths to number them.
-    assert schemas == ["struct<path:string,content:binary>", "struct<path:string>"]
+    assert schemas == ["struct<path:string,content:binary>", "struct<path:string,modificationTime:timestamp>"]
 
 
 def test_extension_in_any_case(spark):
