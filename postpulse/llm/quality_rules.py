@@ -118,7 +118,7 @@ def repeated_words(words: Words, width: int = 3) -> np.ndarray:
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_words: int = 50, max_repeat_percent: int = 50, min_log_ratio: float = -0.1) -> DataFrame:
+                        min_words: int = 50, max_repeat_percent: int = 50, min_log_ratio: float = -0.35) -> DataFrame:
     """Counts, score and verdict for each row of ``docs``; ``trusted`` lists the ids of
     documents whose text is known to be good.
 
