@@ -24,8 +24,8 @@ from postpulse.llm.words import slices, split_words, text_buffer
 class SpanEncoder(WordEncoder):
     """Remembers the character span of each token within its word instead of its id."""
 
-    def _token_values(self, encoding) -> list[int]:
-        return [a << 16 | b for a, b in encoding.offsets]
+    def _token_values(self, texts: list[str]) -> list[list[int]]:
+        return [[a << 16 | b for a, b in e.offsets] for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def spans(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First character, end and text of every token; characters count from the

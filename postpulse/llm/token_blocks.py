@@ -130,11 +130,11 @@ class WordEncoder:
         self.ends = np.zeros(1 << 18, np.int64)
         self.words = 0
 
-    def _token_values(self, encoding) -> list[int]:
-        return encoding.ids
+    def _token_values(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, texts: list[str], keys: list[int]) -> None:
-        found = [self._token_values(e) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        found = self._token_values(texts)
         flat = np.fromiter((i for ids in found for i in ids), np.uint32)
         at = self.ends[self.words]
         ends = at + np.cumsum([len(x) for x in found], dtype=np.int64)
