@@ -2,8 +2,8 @@
 
 Plan, for N rows and T trees of psi = min(256, N) samples each:
 
-1. Features are cleaned (null, NaN and infinities become 0) and the table is
-   materialised once.
+1. Features are cleaned (null, NaN and infinities become 0) and read from a
+   stored table.
 2. A pool of at most T x psi rows is drawn with the lowest hash of
    ``(seed, key)``: one bounded top-k pass, no copy of the table per tree.
 3. Each tree takes psi pool rows without replacement, drawn by a generator
@@ -141,10 +141,16 @@ def isolation_forest(
     ``contamination`` quantile; lower is more anomalous) and ``flag_col``
     (score below 0), plus the ``carry`` columns passed through unchanged
     (features included, uncleaned), which saves joining the scores back.
+
+    ``df`` is read several times. Without ``carry`` its keys and features are
+    stored first; with ``carry`` it should be a stored table itself, so that
+    wide rows are not written once more before they are scored.
     """
     spark = df.sparkSession
     carry = tuple(c for c in dict.fromkeys(carry) if c not in keys)
-    features = materialize(clean_features(df, [*keys, *carry], feature_cols))
+    features = clean_features(df, [*keys, *carry], feature_cols)
+    if not carry:
+        features = materialize(features)
     feature_cols = feature_names(feature_cols)
     n = features.count()
     if n == 0:

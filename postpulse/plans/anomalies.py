@@ -9,8 +9,10 @@ same flags.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +40,6 @@ POST_CATEGORIES = ("high_like_outliers", "viral_without_popular_tags",
                    "low_like_outliers", "popular_tags_low_performance")
 USER_CATEGORIES = ("low_activity_high_engagement", "all_viral_users", "other_user_outliers")
 CONTENT_CATEGORIES = ("short_viral_videos", "untagged_high_likes", "other_content_outliers")
-DETECTOR_CATEGORIES = (("posts", POST_CATEGORIES), ("users", USER_CATEGORIES),
-                       ("content", CONTENT_CATEGORIES))
 # Categories made of what the named ones leave over; not reported as top findings.
 REMAINDER_CATEGORIES = ("other_user_outliers", "other_content_outliers")
 
@@ -59,7 +59,7 @@ def _forest(df: DataFrame, keys: list[str], features: list[str], contamination:
 
 
 def scored_posts(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Processed posts with engagement ratios, the post detector's
+    """Stored processed posts with engagement ratios, the post detector's
     ``anomaly_score`` / ``is_anomaly`` and the popular-tag flag.
 
     The popular tags are counted on the scored table, which is already
@@ -74,12 +74,14 @@ def scored_posts(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
 
 
 def post_anomalies(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    return scored_posts(posts, settings).select("row_id", "anomaly_score", "is_anomaly")
+    """The post detector's score and flag alone, from the features alone."""
+    return _forest(with_engagement_ratios(posts), ["row_id"], POST_FEATURES, settings.post_contamination,
+                   settings, (), "anomaly_score", "is_anomaly")
 
 
 def scored_users(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per-account statistics with the account detector's score and flag."""
-    stats = user_stats_from(account_aggregates(posts), keep=("all_viral", "nationality"))
+    stats = materialize(user_stats_from(account_aggregates(posts), keep=("all_viral", "nationality")))
     carry = (*USER_FEATURES, "all_viral", "nationality", "max_likes")
     return _forest(stats, ["ownerUsername"], USER_FEATURES, settings.user_contamination,
                    settings, carry, "anomaly_score", "is_anomaly")
@@ -90,7 +92,7 @@ def user_anomalies(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
 
 
 def scored_content(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Processed posts with content features and the content detector's
+    """Stored processed posts with content features and the content detector's
     ``content_anomaly_score`` / ``is_content_anomaly``."""
     base = with_content_features(with_engagement_ratios(posts))
     carry = ("ownerUsername", *CONTENT_FEATURES, "like_category", "hashtags", "nationality",
@@ -100,9 +102,9 @@ def scored_content(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
 
 
 def content_anomalies(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    return scored_content(posts, settings).select(
-        "row_id", "content_anomaly_score", "is_content_anomaly"
-    )
+    """The content detector's score and flag alone, from the features alone."""
+    return _forest(with_content_features(with_engagement_ratios(posts)), ["row_id"], CONTENT_FEATURES,
+                   settings.content_contamination, settings, (), "content_anomaly_score", "is_content_anomaly")
 
 
 def standardize_features(posts: DataFrame) -> DataFrame:
@@ -211,44 +213,43 @@ class AnomalyRun:
             return self.content.filter(cond).select(*CONTENT_CATEGORY_COLUMNS)
         raise KeyError(name)
 
+    def detectors(self) -> Iterator[tuple[str, DataFrame, str, dict[str, Column]]]:
+        """Name, scored table, flag column and category conditions of each
+        detector that was run."""
+        s = self.settings
+        if self.posts is not None:
+            yield "posts", self.posts, "is_anomaly", {n: post_category_condition(n, s) for n in POST_CATEGORIES}
+        if self.users is not None:
+            yield "users", self.users, "is_anomaly", {
+                n: user_category_condition(n, self.threshold, s) for n in USER_CATEGORIES}
+        if self.content is not None:
+            yield "content", self.content, "is_content_anomaly", {
+                n: content_category_condition(n, s) for n in CONTENT_CATEGORIES}
+
     def findings(self) -> DataFrame:
         """Long table of every category row: detector, category, item key,
-        account, main metric, score and the columns behind the details."""
-        s = self.settings
+        account, main metric, score and the columns behind the details.
+
+        Each scored table is read once; a row appears once for every category
+        it falls in.
+        """
         parts = []
-        for name in POST_CATEGORIES:
-            parts.append(
-                self.posts.filter(post_category_condition(name, s)).select(
-                    F.lit("posts").alias("detector"), F.lit(name).alias("category"),
-                    F.col("row_id").cast("string").alias("item_key"),
-                    "row_id", "ownerUsername", F.col("likesCount").alias("likes"),
-                    F.col("anomaly_score").alias("score"), _post_details().alias("details"),
-                )
-            )
-        for name in USER_CATEGORIES:
-            parts.append(
-                self.users.filter(user_category_condition(name, self.threshold, s)).select(
-                    F.lit("users").alias("detector"), F.lit(name).alias("category"),
-                    F.col("ownerUsername").alias("item_key"),
-                    F.lit(None).cast("long").alias("row_id"), "ownerUsername",
-                    F.col("avg_likes").alias("likes"),
-                    F.col("anomaly_score").alias("score"), _user_details().alias("details"),
-                )
-            )
-        for name in CONTENT_CATEGORIES:
-            parts.append(
-                self.content.filter(content_category_condition(name, s)).select(
-                    F.lit("content").alias("detector"), F.lit(name).alias("category"),
-                    F.col("row_id").cast("string").alias("item_key"),
-                    "row_id", "ownerUsername", F.col("likesCount").alias("likes"),
-                    F.col("content_anomaly_score").alias("score"),
-                    _content_details().alias("details"),
-                )
-            )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        for detector, scored, flag, conditions in self.detectors():
+            names = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in conditions.items()]))
+            rows = scored.filter(F.col(flag)).withColumn("category", F.explode(names))
+            parts.append(rows.select(F.lit(detector).alias("detector"), "category", *_finding_columns(detector)))
+        return reduce(DataFrame.unionByName, parts)
+
+
+def _finding_columns(detector: str) -> list[Column]:
+    if detector == "users":
+        item, row, likes = F.col("ownerUsername"), F.lit(None).cast("long"), F.col("avg_likes")
+    else:
+        item, row, likes = F.col("row_id").cast("string"), F.col("row_id"), F.col("likesCount")
+    score = F.col("content_anomaly_score" if detector == "content" else "anomaly_score")
+    details = {"posts": _post_details, "users": _user_details, "content": _content_details}[detector]()
+    return [item.alias("item_key"), row.alias("row_id"), F.col("ownerUsername"), likes.alias("likes"),
+            score.alias("score"), details.alias("details")]
 
 
 # ---------------------------------------------------------------- details
@@ -311,27 +312,19 @@ def anomaly_summary(run: AnomalyRun) -> DataFrame:
     One aggregation per detector with a conditional count per category.
     """
     parts = []
-    specs = (
-        ("posts", run.posts, "is_anomaly", POST_CATEGORIES,
-         lambda n: post_category_condition(n, run.settings)),
-        ("users", run.users, "is_anomaly", USER_CATEGORIES,
-         lambda n: user_category_condition(n, run.threshold, run.settings)),
-        ("content", run.content, "is_content_anomaly", CONTENT_CATEGORIES,
-         lambda n: content_category_condition(n, run.settings)),
-    )
-    for detector, scored, flag, cats, cond in specs:
+    for detector, scored, flag, conditions in run.detectors():
         agg = scored.agg(
             F.count(F.lit(1)).alias("analysed"),
             F.count_if(F.col(flag)).alias("outliers"),
-            *[F.count_if(cond(c)).alias(c) for c in cats],
+            *[F.count_if(cond).alias(name) for name, cond in conditions.items()],
         )
-        stack = ", ".join(f"'{c}', `{c}`" for c in cats)
+        stack = ", ".join(f"'{c}', `{c}`" for c in conditions)
         parts.append(agg.selectExpr(
             f"'{detector}' as detector",
-            f"stack({len(cats)}, {stack}) as (category, category_rows)",
+            f"stack({len(conditions)}, {stack}) as (category, category_rows)",
             "analysed", "outliers",
         ))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    out = reduce(DataFrame.unionByName, parts)
     return out.select(
         "detector", "category",
         F.col("analysed").cast("long"), F.col("outliers").cast("long"),
@@ -343,7 +336,8 @@ def anomaly_summary(run: AnomalyRun) -> DataFrame:
 
 def top_findings(run: AnomalyRun, n: int = 5) -> DataFrame:
     """The n lowest-scored rows of each non-empty named category."""
-    findings = run.findings().filter(~F.col("category").isin(*REMAINDER_CATEGORIES))
+    named = run.findings().filter(~F.col("category").isin(*REMAINDER_CATEGORIES))
+    findings = materialize(named.drop("details"))
     totals = findings.groupBy("detector", "category").agg(
         F.count(F.lit(1)).alias("category_total")
     )
@@ -360,9 +354,9 @@ def top_findings(run: AnomalyRun, n: int = 5) -> DataFrame:
 def finding_details(run: AnomalyRun) -> DataFrame:
     """Every finding ranked by rising score within its category, with a
     readable identifier, main metric and detail text."""
-    findings = materialize(run.findings().withColumn(
+    findings = run.findings().withColumn(
         "_tiebreak", F.coalesce(F.lpad(F.col("row_id").cast("string"), 20, "0"), F.col("ownerUsername"))
-    ))
+    )
     ranked = full_rank_per_group(findings, ["detector", "category"], ["score", "_tiebreak"])
     identifier = F.when(F.col("ownerUsername").isNotNull(),
                         F.concat(F.lit("@"), F.col("ownerUsername"))).otherwise(

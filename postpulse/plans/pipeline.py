@@ -2,18 +2,19 @@
 
 Preparation is a single narrow stage whose result is written once and read
 by every later stage. Each miner and detector runs in its own guard, so a
-failing stage is reported and the others still run. Every output of the run
-is written under ``<out_root>/<table>/run_id=<run>/`` and a rerun of the same
-run id replaces those folders.
+failing stage is reported and the others still run and write all their
+outputs. Every output of the run is written under
+``<out_root>/<table>/run_id=<run>/``. A rerun of the same run id replaces those
+folders; where a stage fails in the rerun, its tables are left without rows.
 """
 
 from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postpulse.plans.anomalies import AnomalyRun, anomaly_summary, scored_content, scored_posts, scored_users
 from postpulse.plans.dashboards import general_stats, top_patterns
@@ -25,6 +26,8 @@ from postpulse.session import materialize
 from postpulse.settings import DEFAULT_SETTINGS, Settings
 from postpulse.sources.exports import load_export_posts
 from postpulse.sources.sinks import (
+    empty_run,
+    read_patterns,
     run_location,
     write_findings,
     write_patterns,
@@ -47,6 +50,8 @@ DETECTOR_STAGES = {"posts": "post_anomalies", "users": "user_anomalies", "conten
 FAMILIES = (("hashtags", "hashtag_patterns", hashtag_patterns),
             ("users", "user_patterns", user_patterns),
             ("temporal", "temporal_patterns", temporal_patterns))
+OUTPUT_TABLES = ("posts", "patterns", "top_patterns", *DETECTOR_STAGES.values(), "findings", "anomaly_summary",
+                 "fraud_metrics", "fraud_summary", "general_stats")
 
 
 def _save(df: DataFrame, out_root: str, table: str, run_id: str) -> int:
@@ -78,18 +83,28 @@ def run_analysis_on_raw(
     folder of workbooks) and return one ``(stage, status, rows)`` row per
     stage."""
     spark = raw.sparkSession
-    report: list[tuple[str, str, int]] = []
     schema = "stage string, status string, rows bigint"
-    try:
-        prepared = prepare_posts(raw, tiers, settings, check_nonempty=True)
-        n = _save(prepared, out_root, "posts", run_id)
-        posts = spark.read.parquet(run_location(out_root, "posts", run_id))
-        report.append(("prepare_posts", "ok", n))
-    except Exception:
-        log.exception("preparing posts failed; stopping the run")
+
+    def attempt(name: str, step, *tables: str):
+        """What ``step`` returns; if it fails, None, with no rows of an earlier
+        run of this id left in the ``tables`` it writes."""
+        try:
+            return step()
+        except Exception:
+            log.exception("%s failed", name)
+            for table in tables:
+                empty_run(spark, out_root, table, run_id)
+            return None
+
+    def prepare() -> int:
+        return _save(prepare_posts(raw, tiers, settings, check_nonempty=True), out_root, "posts", run_id)
+
+    n_posts = attempt("prepare_posts", prepare, *OUTPUT_TABLES)
+    if n_posts is None:
         return spark.createDataFrame([("prepare_posts", "failed", 0)], schema)
+    posts = spark.read.parquet(run_location(out_root, "posts", run_id))
 
-    def mine(family: str, miner) -> DataFrame:
+    def mine(miner) -> DataFrame:
         return materialize(miner(posts, settings))
 
     def score(detector: str, scorer) -> tuple[DataFrame, int]:
@@ -100,53 +115,42 @@ def run_analysis_on_raw(
         return df, _save(df.select(*keys, value, flag), out_root, DETECTOR_STAGES[detector], run_id)
 
     def fraud() -> int:
-        metrics = materialize(fraud_metrics(posts, settings))
-        rows = _save(metrics, out_root, "fraud_metrics", run_id)
+        rows = _save(fraud_metrics(posts, settings), out_root, "fraud_metrics", run_id)
+        metrics = spark.read.parquet(run_location(out_root, "fraud_metrics", run_id))
         write_summary(fraud_summary(metrics, settings), out_root, "fraud_summary", run_id)
         return rows
 
     # Miners, detectors and fraud rules are independent: their jobs are
     # submitted from parallel threads so small stages overlap on the cluster.
     with ThreadPoolExecutor(max_workers=7) as pool:
-        mined = {family: (stage, pool.submit(mine, family, miner)) for family, stage, miner in FAMILIES}
-        scoring = {d: pool.submit(score, d, s) for d, s in (("posts", scored_posts),
-                                                           ("users", scored_users),
-                                                           ("content", scored_content))}
-        fraud_job = pool.submit(fraud)
-        outcome: dict[str, tuple[str, int]] = {}
-        families: dict[str, DataFrame] = {}
-        for family, (stage, fut) in mined.items():
-            try:
-                families[family] = fut.result()
-                outcome[stage] = ("ok", families[family].count())
-            except Exception:
-                log.exception("stage %s failed", stage)
-                outcome[stage] = ("failed", 0)
-        scored: dict[str, DataFrame] = {}
-        for detector, fut in scoring.items():
-            try:
-                scored[detector], rows = fut.result()
-                outcome[DETECTOR_STAGES[detector]] = ("ok", rows)
-            except Exception:
-                log.exception("stage %s failed", DETECTOR_STAGES[detector])
-                outcome[DETECTOR_STAGES[detector]] = ("failed", 0)
-        try:
-            outcome["fraud_metrics"] = ("ok", fraud_job.result())
-        except Exception:
-            log.exception("stage fraud_metrics failed")
-            outcome["fraud_metrics"] = ("failed", 0)
-    for stage in STAGES[1:]:
-        report.append((stage, *outcome[stage]))
-    if families:
+        mining = {family: pool.submit(attempt, stage, partial(mine, miner)) for family, stage, miner in FAMILIES}
+        scoring = {d: pool.submit(attempt, DETECTOR_STAGES[d], partial(score, d, scorer), DETECTOR_STAGES[d])
+                   for d, scorer in (("posts", scored_posts), ("users", scored_users), ("content", scored_content))}
+        fraud_job = pool.submit(attempt, "fraud_metrics", fraud, "fraud_metrics", "fraud_summary")
+    families = {family: job.result() for family, job in mining.items() if job.result() is not None}
+    scored = {detector: job.result() for detector, job in scoring.items() if job.result() is not None}
+
+    def save_patterns() -> dict[str, int]:
         write_patterns(families, out_root, run_id)
-        write_summary(top_patterns(families), out_root, "top_patterns", run_id)
-    if len(scored) == 3:
-        threshold = engagement_threshold_value(scored["users"], settings)
-        run = AnomalyRun(scored["posts"], scored["users"], scored["content"], threshold, settings)
-        write_findings(run.findings(), out_root, run_id)
-        write_summary(anomaly_summary(run), out_root, "anomaly_summary", run_id)
-
-    write_summary(general_stats(raw), out_root, "general_stats", run_id)
-    return spark.createDataFrame(report, schema).select(
-        "stage", "status", F.col("rows").cast("long")
-    )
+        counts = read_patterns(spark, out_root, run_id).groupBy("family").count().collect()
+        return dict.fromkeys(families, 0) | {r["family"]: r["count"] for r in counts}
+
+    def save_findings() -> bool:
+        tables = {detector: df for detector, (df, _) in scored.items()}
+        users = tables.get("users")
+        threshold = engagement_threshold_value(users, settings) if users is not None else None
+        found = AnomalyRun(tables.get("posts"), users, tables.get("content"), threshold, settings)
+        write_findings(found.findings(), out_root, run_id)
+        write_summary(anomaly_summary(found), out_root, "anomaly_summary", run_id)
+        return True
+
+    patterns = attempt("writing patterns", save_patterns, "patterns") or {}
+    attempt("top_patterns", lambda: write_summary(top_patterns(families), out_root, "top_patterns", run_id), "top_patterns")
+    found = attempt("writing findings", save_findings, "findings", "anomaly_summary")
+    attempt("general_stats", lambda: write_summary(general_stats(raw), out_root, "general_stats", run_id), "general_stats")
+
+    rows = {"prepare_posts": n_posts, "fraud_metrics": fraud_job.result()}
+    rows |= {stage: patterns.get(family) for family, stage, _ in FAMILIES}
+    rows |= {DETECTOR_STAGES[detector]: n for detector, (_, n) in scored.items() if found}
+    report = [(stage, "failed" if rows.get(stage) is None else "ok", rows.get(stage) or 0) for stage in STAGES]
+    return spark.createDataFrame(report, schema)

@@ -12,8 +12,9 @@ import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from postpulse.functions.hashtags import extract_hashtags
+from postpulse.functions.hashtags import extract_hashtags, normalize_tags
 from postpulse.functions.numbers import coerce_number, safe_ratio
 from postpulse.functions.text import has_persian_script, nationality_label
 from postpulse.functions.timefmt import parse_posting_time, weekday_name
@@ -48,13 +49,31 @@ class EmptyInputError(ValueError):
 
 
 def conform_columns(raw: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add absent post columns as nulls, warning about each one; returns the
-    conformed frame and the names that were absent."""
+    """Bring raw posts of any source to the text columns of an export.
+
+    Absent columns become nulls, with a warning; without an ``id`` column every
+    row is a post of its own. Typed values become text, and lists of media links
+    one text of all links; a list of hashtags stays a list. Returns the conformed
+    frame and the names that were absent.
+    """
     missing = [c for c in POST_TEXT_COLUMNS if c not in raw.columns]
     if missing:
         warnings.warn(f"raw posts lack columns {missing}; using nulls", stacklevel=2)
-        raw = raw.withColumns({c: F.lit(None).cast("string") for c in missing})
-    return raw, missing
+        raw = raw.withColumns({c: F.col("row_id").cast("string") if c == "id" else F.lit(None).cast("string")
+                               for c in missing})
+    typed = {c: F.col(c).cast("string") for c in POST_TEXT_COLUMNS
+             if not isinstance(raw.schema[c].dataType, T.StringType | T.ArrayType)}
+    if isinstance(raw.schema["videoUrl"].dataType, T.ArrayType):
+        typed["videoUrl"] = F.nullif(F.array_join("videoUrl.url", "; "), F.lit(""))
+    return raw.withColumns(typed) if typed else raw, missing
+
+
+def tag_columns(raw: DataFrame) -> tuple[Column, Column]:
+    """The normalised tags of conformed posts, and the tags as text."""
+    tags = F.col("hashtags")
+    if isinstance(raw.schema["hashtags"].dataType, T.ArrayType):
+        return normalize_tags(tags), F.array_join(tags, " ")
+    return extract_hashtags(tags), tags
 
 
 def coerce_metrics(raw: DataFrame) -> DataFrame:
@@ -76,7 +95,7 @@ def time_features(raw: DataFrame) -> DataFrame:
 def hashtag_lists(raw: DataFrame) -> DataFrame:
     """Each raw post's hashtag text parsed into normalised tags."""
     raw, _ = conform_columns(raw)
-    return raw.select("row_id", extract_hashtags(F.col("hashtags")).alias("hashtags"))
+    return raw.select("row_id", tag_columns(raw)[0].alias("hashtags"))
 
 
 def persian_script_flags(raw: DataFrame) -> DataFrame:
@@ -85,7 +104,7 @@ def persian_script_flags(raw: DataFrame) -> DataFrame:
     return raw.select(
         "row_id",
         has_persian_script(F.col("caption")).alias("caption_persian"),
-        has_persian_script(F.col("hashtags")).alias("hashtags_persian"),
+        has_persian_script(tag_columns(raw)[1]).alias("hashtags_persian"),
         has_persian_script(F.col("ownerUsername")).alias("username_persian"),
     )
 
@@ -96,7 +115,7 @@ def nationality_labels(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     return raw.select(
         "row_id",
         nationality_label(
-            F.col("caption"), F.col("hashtags"), F.col("ownerUsername"),
+            F.col("caption"), tag_columns(raw)[1], F.col("ownerUsername"),
             settings.nationality_keywords, settings.nationality_labels,
         ).alias("nationality"),
     )
@@ -129,7 +148,8 @@ def prepare_posts(
     """Processed posts: coerced metrics, likes above 0, tags, time, labels.
 
     Repeated exports of one post stay separate rows; text columns are kept
-    as written. With ``check_nonempty`` the job fails on an empty input or
+    as written. Without a ``likesCount`` column every post is kept, in the tier
+    "Unknown". With ``check_nonempty`` the job fails on an empty input or
     an empty result instead of producing an empty table.
     """
     raw, missing = conform_columns(raw)
@@ -141,7 +161,7 @@ def prepare_posts(
         nationality = F.lit("Unknown")
     else:
         nationality = nationality_label(
-            F.col("caption"), F.col("hashtags"), F.col("ownerUsername"),
+            F.col("caption"), tag_columns(raw)[1], F.col("ownerUsername"),
             settings.nationality_keywords, settings.nationality_labels,
         )
     staged = raw.select(
@@ -152,12 +172,18 @@ def prepare_posts(
         likes.alias("likesCount"),
         *[coerce_number(F.col(c)).alias(c) for c in METRIC_COLUMNS[1:]],
         "caption",
-        extract_hashtags(F.col("hashtags")).alias("hashtags"),
+        tag_columns(raw)[0].alias("hashtags"),
         ts.alias("timestamp"),
         nationality.alias("nationality"),
         "type",
         "videoUrl",
-    ).filter(F.col("likesCount") > 0)
+    )
+    if "likesCount" in missing:
+        # Without like counts no post can be ruled out or put in a tier.
+        tier = F.lit("Unknown")
+    else:
+        staged = staged.filter(F.col("likesCount") > 0)
+        tier = tier_expression(tiers, F.col("likesCount"))
     if "timestamp" in missing:
         # Without a time column every post gets the "no time" markers.
         hour, day = F.lit(-1), F.lit("Unknown")
@@ -168,7 +194,7 @@ def prepare_posts(
         hour.cast("int").alias("hour"),
         day.alias("day_of_week"),
         "nationality",
-        tier_expression(tiers, F.col("likesCount")).alias("like_category"),
+        tier.alias("like_category"),
         "type",
         "videoUrl",
     )

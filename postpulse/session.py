@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -42,23 +41,12 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
-
-    With a shared checkpoint folder the rows are written there (reliable
-    checkpoint, so a lost executor does not force recomputation); without
-    one the rows are persisted in memory and on disk and recomputed from
-    lineage on loss.
-    """
-    spark = df.sparkSession
-    path = shared_dir(spark)
-    if path:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(path)
-        return df.checkpoint(eager=True)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.count()
-    return persisted
+    """Compute ``df`` once: write it as Parquet to the job's shared folder and
+    read it back. A lost executor forces no recomputation, and later steps read
+    only the columns they need."""
+    path = scratch_path(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

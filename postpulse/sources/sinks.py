@@ -7,6 +7,7 @@ nothing is appended twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,16 @@ def _write_run(df: DataFrame, root: str, table: str, run_id: str,
     return path
 
 
+def empty_run(spark: SparkSession, root: str, table: str, run_id: str) -> None:
+    """Replace one run's rows of a table by none, if the table has that run."""
+    path = run_location(root, table, run_id)
+    try:
+        schema = spark.read.parquet(path).schema
+    except AnalysisException:
+        return
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+
 def read_run(spark: SparkSession, root: str, table: str, run_id: str) -> DataFrame:
     """One run's rows of a table, with ``run_id`` as a column."""
     df = spark.read.parquet(run_location(root, table, run_id))
@@ -60,8 +71,9 @@ def write_patterns(families: dict[str, DataFrame], root: str, run_id: str) -> st
 
 
 def read_patterns(spark: SparkSession, root: str, run_id: str) -> DataFrame:
-    df = spark.read.parquet(run_location(root, "patterns", run_id))
-    return df.select("family", F.col("size").cast("int"), "rank", "itemset", "support", "count")
+    schema = "family string, size int, rank int, itemset string, support double, count bigint"
+    return spark.read.schema(schema).parquet(run_location(root, "patterns", run_id)).select(
+        "family", "size", "rank", "itemset", "support", "count")
 
 
 def write_findings(findings: DataFrame, root: str, run_id: str) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from postpulse.plans.anomalies import AnomalyRun, anomaly_summary, top_findings
+from postpulse.plans.anomalies import AnomalyRun, anomaly_summary, finding_details, top_findings
+from postpulse.plans.dashboards import likes_vs_engagement, top_outlier_authors
 from postpulse.settings import DEFAULT_SETTINGS
 
 POSTS = ("row_id bigint, ownerUsername string, likesCount double, commentsCount double, "
@@ -87,3 +88,31 @@ def test_summary_and_top_findings(spark):
         "short_viral_videos", "untagged_high_likes"}
     ranks = sorted((r["rank"], r["item_key"]) for r in top if r["category"] == "viral_without_popular_tags")
     assert ranks == [(1, "5"), (2, "1")]
+
+
+def test_finding_details_rank_and_describe_every_finding(spark):
+    rows = {(r["category"], r["rank"]): r for r in finding_details(_run(spark)).collect()}
+    assert len(rows) == 12
+    best = rows["viral_without_popular_tags", 1]
+    assert (best["item_key"], best["identifier"], best["main_metric"], best["score_text"]) == (
+        "5", "@u5", "Likes: 20,000.00", "-0.500")
+    assert best["details"] == ("Comments: 1.00; Plays: 10.00; Engagement rate: 0.10; Play rate: 0.20; "
+                               "Nationality: International; Duration: 3.00")
+    assert rows["viral_without_popular_tags", 2]["details"].endswith("Hashtags: #a")
+    user = rows["low_activity_high_engagement", 1]
+    assert user["main_metric"] == "Avg likes: 10.00" and user["details"].startswith("Posts: 2; Max likes: 12.00")
+
+
+def test_findings_of_the_detectors_that_ran(spark):
+    whole = _run(spark)
+    some = AnomalyRun(None, whole.users, None, whole.threshold, whole.settings)
+    assert {r["detector"] for r in some.findings().collect()} == {"users"}
+    assert anomaly_summary(some).count() == 3
+
+
+def test_outlier_charts(spark):
+    posts = _run(spark).posts
+    assert {tuple(r) for r in likes_vs_engagement(posts).collect()} == {
+        (1, 200_000.0, 0.1, True), (2, 1.0, 0.1, True), (3, 50.0, 0.1, True), (4, 200_000.0, 0.1, False), (5, 20_000.0, 0.1, True)}
+    twice = posts.unionByName(posts.where("row_id = 3"))
+    assert [tuple(r) for r in top_outlier_authors(twice).collect()] == [(1, "u3", 2), (2, "u1", 1), (3, "u2", 1), (4, "u5", 1)]

@@ -25,6 +25,32 @@ def test_whole_run_reports_every_stage_and_reruns_replace(spark):
     assert sinks.read_patterns(spark, out, "r1").count() == patterns
 
 
+def test_failed_detector_keeps_the_others_and_leaves_no_old_rows(spark, monkeypatch):
+    from postpulse.plans import pipeline
+
+    root = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="run-failing-")
+    args = (ex.read_export_files(spark, root), ex.read_post_rows(spark, root), ex.read_like_tiers(spark, root), out, "r")
+    run_analysis(*args)
+    whole = sinks.read_findings(spark, out, "r").groupBy("detector").count().collect()
+    counts = {r["detector"]: r["count"] for r in whole}
+    assert set(counts) == {"posts", "users", "content"}
+
+    def fail(*_):
+        raise RuntimeError("made to fail by the test")
+
+    monkeypatch.setattr(pipeline, "scored_content", fail)
+    monkeypatch.setattr(pipeline, "write_patterns", fail)
+    report = {r["stage"]: (r["status"], r["rows"]) for r in run_analysis(*args).collect()}
+    assert {s for s, (status, _) in report.items() if status == "failed"} == {
+        "content_anomalies", "hashtag_patterns", "user_patterns", "temporal_patterns"}
+    left = {r["detector"]: r["count"] for r in sinks.read_findings(spark, out, "r").groupBy("detector").count().collect()}
+    assert left == {d: counts[d] for d in ("posts", "users")}
+    assert sinks.read_patterns(spark, out, "r").count() == 0
+    assert sinks.read_run(spark, out, "content_anomalies", "r").count() == 0
+    assert sinks.read_run(spark, out, "anomaly_summary", "r").select("detector").distinct().count() == 2
+
+
 def test_empty_input_stops_after_preparation(spark):
     root = data_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="run-empty-")
@@ -77,3 +103,39 @@ def test_absent_time_column_marks_posts(spark):
     assert (row["hour"], row["day_of_week"], row["timestamp"]) == (-1, "Unknown", None)
     assert posts_by_hour(posts).count() == 0
     assert temporal_baskets(posts).count() == 0
+
+
+def test_absent_likes_and_ids_keep_every_post(spark):
+    from helpers import raw_posts, tiers
+    from postpulse.plans.prepare import prepare_posts
+    from postpulse.plans.profiles import fraud_metrics
+
+    raw = raw_posts(spark, [{"ownerUsername": "a", "commentsCount": "5"}, {"ownerUsername": "a"}]).drop("likesCount", "id")
+    posts = prepare_posts(raw, tiers(spark))
+    assert [r["like_category"] for r in posts.collect()] == ["Unknown", "Unknown"]
+    assert fraud_metrics(posts).first()["post_count"] == 2
+
+
+def test_typed_posts_run_through_preparation_miner_and_detector(spark):
+    from datetime import datetime
+
+    from helpers import tiers
+    from postpulse.plans.anomalies import post_anomalies
+    from postpulse.plans.patterns import hashtag_patterns
+    from postpulse.plans.prepare import prepare_posts
+
+    schema = ("row_id bigint, export_id bigint, id string, ownerUsername string, likesCount bigint, commentsCount bigint, "
+              "videoPlayCount bigint, videoViewCount bigint, videoDuration double, caption string, hashtags array<string>, "
+              "timestamp timestamp_ntz, type string, videoUrl array<struct<url:string>>")
+    # Posts made up for the test; the last one is far from the others.
+    rows = [(i, 1, str(i), f"u{i}", 100 + i % 7, 3, 500, 500, 9.5, "text", ["#Latte", "it's", "", None], datetime(2024, 5, 6, 7, 8, 9),
+             "Video", [("x/1",), (None,), ("x/2",)]) for i in range(60)]
+    rows.append((60, 1, "60", "far", 900_000, 80_000, 5, 5, 9.5, None, None, None, "Image", []))
+    posts = prepare_posts(spark.createDataFrame(rows, schema), tiers(spark))
+    first, last = posts.where("row_id = 0").first(), posts.where("row_id = 60").first()
+    assert (first["hashtags"], first["videoUrl"], first["hour"]) == (["#latte", "#it's"], "x/1; x/2", 7)
+    assert (first["likesCount"], first["videoDuration"]) == (100.0, 9.5)
+    assert (last["hashtags"], last["videoUrl"], last["timestamp"]) == ([], None, None)
+    tags = {r["itemset"] for r in hashtag_patterns(posts).collect() if "performance" not in r["itemset"]}
+    assert tags == {"#latte", "#it's", "#it's + #latte"}
+    assert post_anomalies(posts).orderBy("anomaly_score").first()["row_id"] == 60
