@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.tables import free_name
+from postpulse.llm.tables import free_name, stored
+
+LARGEST_MEAN = 700
 
 
 def _uniform(*columns) -> Column:
@@ -19,20 +21,18 @@ def _uniform(*columns) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 11)).cast("double") / float(1 << 53)
 
 
-def poisson_count(rate: Column, uniform: Column) -> Column:
-    """The smallest k whose Poisson distribution function reaches ``uniform``. Rates
-    over 30 are split into equal parts of a whole number: exact parts of the mean,
-    with the rest drawn, so that no probability underflows."""
-    fixed = F.greatest(F.floor(rate - 30), F.lit(0))
-    mean = rate - fixed
-    terms = F.sequence(F.lit(1), F.lit(120))
-    start = F.struct(F.exp(-mean).alias("p"), F.exp(-mean).alias("sum"), F.lit(0).alias("k"))
+def poisson_steps(mean: Column) -> Column:
+    """The Poisson distribution function at 0, 1, 2, ... until what is left is below
+    any double, as an array. A number from 0 up to 1 is inverted by counting the
+    steps below it."""
+    last = F.ceil(mean + 12 * F.sqrt(mean) + 30)
+    none = F.exp(-mean)
 
-    def step(s: Column, i: Column) -> Column:
-        p = s["p"] * mean / i
-        return F.struct(p.alias("p"), (s["sum"] + p).alias("sum"), F.when(s["sum"] < uniform, i).otherwise(s["k"]).alias("k"))
+    def add(s: Column, k: Column) -> Column:
+        p = s["p"] * mean / k
+        return F.struct(p.alias("p"), F.concat(s["steps"], F.array(F.element_at(s["steps"], -1) + p)).alias("steps"))
 
-    return (fixed + F.aggregate(terms, start, step, lambda s: s["k"])).cast("int")
+    return F.aggregate(F.sequence(F.lit(1), last), F.struct(none.alias("p"), F.array(none).alias("steps")), add, lambda s: s["steps"])
 
 
 def source_rates(docs: DataFrame, targets: DataFrame | None, source_col: str = "source", text_col: str = "text") -> DataFrame:
@@ -59,10 +59,15 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, id_col: str =
     among sources by weight. A null source is a source of its own. Rows equal in id
     and text draw the same number. A source without any text is left out.
     """
-    rates = source_rates(docs, targets, source_col, text_col)
     rate, copy, key = (free_name(docs, n) for n in ("rate", "copy", "order_key"))
-    rates = rates.select(F.col("source").alias(key), F.col("rate").alias(rate))
+    # Beyond the largest mean that a double can start from, whole copies are given to all.
+    whole = F.greatest(F.floor("rate") - LARGEST_MEAN, F.lit(0))
+    rates = source_rates(docs, targets, source_col, text_col).select(
+        F.col("source").alias(key), F.struct(whole.alias("whole"), poisson_steps(F.col("rate") - whole).alias("steps")).alias(rate))
+    # Stored, so that Spark knows the table's size and needs no shuffle of the documents to join a small one.
+    rates = stored(rates, "source_rates")
     drawn = docs.join(rates, docs[source_col].eqNullSafe(rates[key])).drop(key)
-    count = poisson_count(F.col(rate), _uniform(F.lit(seed), id_col, text_col))
+    uniform = _uniform(F.lit(seed), id_col, text_col)
+    count = (F.col(rate)["whole"] + F.size(F.filter(F.col(rate)["steps"], lambda s: s < uniform))).cast("int")
     copies = drawn.withColumn(copy, F.explode(F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))))
     return copies.withColumn(key, F.xxhash64(F.lit(seed + 1), id_col, copy)).orderBy(key).select(*docs.columns)
