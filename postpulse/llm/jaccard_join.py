@@ -156,15 +156,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # One row per distinct set, with those shingles of its prefix that another set's prefix holds.
     tokens = (some.join(names, (some["set_id"] == names["set_id"]) & some["id"].eqNullSafe(names["id"]), "left_semi")
-              .select("set_id", "n", F.explode("prefix").alias("token")).distinct())
+              .select("set_id", "n", F.posexplode("prefix").alias("place", "token")).distinct())
     tokens = stored(tokens, "tokens")
     common = tokens.groupBy("token").count().where("count > 1")
-    length = F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1
     sets = (tokens.join(common, "token").groupBy("set_id", "n")
-            .agg(F.sort_array(F.collect_list("token")).alias("prefix"), F.sum("count").alias("typical"))
-            .withColumn("most_shared", F.col("n") - (length - F.size("prefix"))))
-    groups = sets.groupBy("n", "most_shared", "prefix").agg(F.min("set_id").alias("group_id"))
-    member = stored(sets.join(groups, ["n", "most_shared", "prefix"]), "members")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("found"), F.sum("count").alias("typical"))
+            .select("set_id", "n", "typical", F.col("found.token").alias("prefix"),
+                    F.transform("found", lambda x, i: F.col("n") - x["place"] + i).alias("most_shared")))
+    groups = sets.groupBy("n", "prefix").agg(F.min("set_id").alias("group_id"))
+    member = stored(sets.join(groups, ["n", "prefix"]), "members")
+    # All sets have one order, so what two sets share before a shingle of both prefixes lies in
+    # both prefixes too. Only the shingles before it that no other prefix holds are surely not
+    # shared; those behind it may lie behind the other set's prefix.
+    heads = stored(member.select("group_id", "n", "typical", F.inline(F.arrays_zip(F.col("prefix").alias("token"), F.col("most_shared").alias("most_shared"))))
+                   .groupBy("group_id", "n", "typical", "token").agg(F.max("most_shared").alias("most_shared")), "heads")
 
     def fits(x: str, y: str):
         most = F.least(f"{x}.most_shared", f"{y}.most_shared")
@@ -176,11 +181,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Representatives first: every member against its group's and against one hub per shingle.
     # The hub of a shingle, for sets of about one size, is the group whose prefix is shared
     # most: a copy near the middle of its family.
-    heads = member.where("set_id = group_id").select("group_id", "n", "most_shared", "typical", F.explode("prefix").alias("token"),
-                                                          F.floor(F.log("n") / math.log((1 + 100 / percent) / 2)).alias("band"))
-    hubs = heads.groupBy("token", "band").agg(F.max(F.struct("typical", "n", "most_shared", "group_id")).alias("hub"))
+    banded = heads.withColumn("band", F.floor(F.log("n") / math.log((1 + 100 / percent) / 2)))
+    hubs = banded.groupBy("token", "band").agg(F.max(F.struct("typical", "n", "most_shared", "group_id")).alias("hub"))
     hubs = hubs.select("token", "band", F.col("hub.n").alias("n"), F.col("hub.most_shared").alias("most_shared"), F.col("hub.group_id").alias("group_id"))
-    near = (heads.alias("x").join(hubs.alias("y"), ["token", "band"]).where(fits("x", "y"))
+    near = (banded.alias("x").join(hubs.alias("y"), ["token", "band"]).where(fits("x", "y"))
             .select(F.col("x.group_id").alias("group_id"), F.col("y.group_id").alias("hub_id")).distinct())
     near = near.unionByName(groups.select("group_id", F.col("group_id").alias("hub_id"))).distinct()
     first = (member.select("set_id", "group_id").join(near, "group_id").where("set_id <> hub_id")
@@ -190,17 +194,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # Then every pair of groups that is still in different components, member by member.
     placed = stored(member.join(parts, member["set_id"] == parts["node"], "left")
-                    .select("set_id", "group_id", "n", "most_shared", "prefix",
-                            F.coalesce("component", "set_id").alias("part")), "placed")
-    spread = placed.groupBy("group_id", "n", "most_shared", "prefix").agg(F.min("part").alias("lo"), F.max("part").alias("hi"))
-    keyed = spread.select("group_id", "n", "most_shared", "lo", "hi", F.explode("prefix").alias("token"))
+                    .select("set_id", "group_id", F.coalesce("component", "set_id").alias("part")), "placed")
+    spread = placed.groupBy("group_id").agg(F.min("part").alias("lo"), F.max("part").alias("hi"))
+    keyed = heads.join(spread, "group_id").select("group_id", "n", "most_shared", "lo", "hi", "token")
     between = (keyed.alias("x").join(keyed.alias("y"), "token")
                .where((F.col("x.group_id") < F.col("y.group_id")) & fits("x", "y")
                       & (F.least("x.lo", "y.lo") < F.greatest("x.hi", "y.hi")))
                .select(F.col("x.group_id").alias("ga"), F.col("y.group_id").alias("gb")).distinct())
     within = spread.where("lo < hi").select(F.col("group_id").alias("ga"), F.col("group_id").alias("gb"))
-    inside = placed.select("set_id", "group_id", "part")
-    rest = (between.unionByName(within).join(inside.toDF("sa", "ga", "pa"), "ga").join(inside.toDF("sb", "gb", "pb"), "gb")
+    rest = (between.unionByName(within).join(placed.toDF("sa", "ga", "pa"), "ga").join(placed.toDF("sb", "gb", "pb"), "gb")
             .where((F.col("pa") != F.col("pb")) & ((F.col("ga") != F.col("gb")) | (F.col("sa") < F.col("sb"))))
             .select(*pair("sa", "sb")))
     more = _similar(rest, names, texts, width, percent)
