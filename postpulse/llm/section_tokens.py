@@ -24,8 +24,10 @@ from postpulse.llm.words import slices, split_words, text_buffer
 class SpanEncoder(WordEncoder):
     """Remembers the character span of each token within its word instead of its id."""
 
+    kind = np.uint64
+
     def _token_values(self, texts: list[str]) -> list[list[int]]:
-        return [[a << 16 | b for a, b in e.offsets] for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [[a << 32 | b for a, b in e.offsets] for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def spans(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First character, end and text of every token; characters count from the
@@ -38,7 +40,7 @@ class SpanEncoder(WordEncoder):
         inner[np.cumsum(sizes) - 1] = False
         base = np.repeat(chars[words.starts], self.last_word_sizes)
         packed = packed[inner].astype(np.int64)
-        return base + (packed >> 16), base + (packed & 0xFFFF), rows[inner]
+        return base + (packed >> 32), base + (packed & 0xFFFFFFFF), rows[inner]
 
 
 @lru_cache(maxsize=1)

@@ -116,6 +116,9 @@ class WordEncoder:
     those of whole texts.
     """
 
+    #: What is remembered of each token.
+    kind = np.uint32
+
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -126,7 +129,7 @@ class WordEncoder:
 
     def _clear(self) -> None:
         self.known.clear()
-        self.ids = np.zeros(1 << 20, np.uint32)
+        self.ids = np.zeros(1 << 20, self.kind)
         self.ends = np.zeros(1 << 18, np.int64)
         self.words = 0
 
@@ -135,7 +138,7 @@ class WordEncoder:
 
     def _learn(self, texts: list[str], keys: list[int]) -> None:
         found = self._token_values(texts)
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32)
+        flat = np.fromiter((i for ids in found for i in ids), self.kind)
         at = self.ends[self.words]
         ends = at + np.cumsum([len(x) for x in found], dtype=np.int64)
         while ends[-1] > len(self.ids):
@@ -166,7 +169,7 @@ class WordEncoder:
         rows = len(offsets) - 1
         # Word i of text r goes behind the ids of all words before it and r end ids.
         source = np.repeat(begin - done[:-1], size) + np.arange(done[-1])
-        out = np.full(done[-1] + rows, end_id, np.uint32)
+        out = np.full(done[-1] + rows, end_id, self.kind)
         out[np.arange(done[-1]) + np.repeat(words.rows, size)] = self.ids[source]
         return out, np.diff(done[words.first]) + 1
 
