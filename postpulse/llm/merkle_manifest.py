@@ -23,16 +23,22 @@ ROW_LIMIT_CONF = "spark.sql.cteRecursionRowLimit"
 #: The tree above the groups; groups are numbered from 0.
 TOP = -1
 
+#: Levels that one step of the climb takes, so that fewer steps shuffle all leaves.
+STRIDE = 3
+
 CLIMB = """
 WITH RECURSIVE climb (number, step, id, leaf, group_root, siblings, digest, tree, level, place, at) AS (
   SELECT number, 0, id, leaf, IF(size = 1, leaf, NULL), CAST(NULL AS BINARY), found, up.tree, up.level, up.place, up.at
   FROM {leaves}
   UNION ALL
-  SELECT c.number, c.step + 1, {no_id}, CAST(NULL AS BINARY), IF(r.tree >= 0 AND r.size = 1, r.digest, NULL),
-         CONCAT(SUBSTRING(r.children, 1, 32 * c.at), SUBSTRING(r.children, 32 * c.at + 33)),
-         UNHEX(SHA2(LOWER(HEX(CONCAT(SUBSTRING(r.children, 1, 32 * c.at), c.digest, SUBSTRING(r.children, 32 * c.at + 33)))), 256)),
-         r.up.tree, r.up.level, r.up.place, r.up.at
-  FROM climb c JOIN {runs} r ON c.tree = r.tree AND c.level = r.level AND c.place = r.place
+  SELECT number, step + 1, {no_id}, CAST(NULL AS BINARY), group_root, passed.siblings, passed.digest, up.tree, up.level, up.place, up.at
+  FROM (
+    SELECT c.number, c.step, r.group_root, r.up,
+           AGGREGATE(r.runs, STRUCT(X'' AS siblings, c.digest AS digest, c.at AS at), (below, run) -> STRUCT(
+             CONCAT(below.siblings, SUBSTRING(run.children, 1, 32 * below.at), SUBSTRING(run.children, 32 * below.at + 33)) AS siblings,
+             UNHEX(SHA2(LOWER(HEX(CONCAT(SUBSTRING(run.children, 1, 32 * below.at), below.digest, SUBSTRING(run.children, 32 * below.at + 33)))), 256)) AS digest,
+             run.at AS at)) AS passed
+    FROM climb c JOIN {ladders} r ON c.tree = r.tree AND c.level = r.level AND c.place = r.place)
 )
 SELECT number, step, id, leaf, group_root, siblings, digest FROM climb
 """
@@ -86,6 +92,21 @@ def _levels(nodes: DataFrame, size: int, fan_out: int) -> list[DataFrame]:
     return levels
 
 
+def _ladders(runs: DataFrame) -> DataFrame:
+    """For every run of siblings at which a step of the climb can begin: itself and the runs
+    above it that the step passes, and where the next step begins."""
+    ladders = runs.where(f"tree = {TOP} OR level % {STRIDE} = 1").select(
+        "tree", "level", "place", "up", F.array(F.struct("children", F.coalesce("up.at", F.lit(0)).alias("at"))).alias("runs"), "group_root")
+    above = runs.select(F.struct("tree", "level", "place").alias("key"), F.col("up").alias("next"), "children", F.col("group_root").alias("root_above"))
+    for _ in range(STRIDE - 1):
+        joined = ladders.join(above, F.struct("up.tree", "up.level", "up.place") == F.col("key"), "left")
+        ladders = joined.select(
+            "tree", "level", "place", F.col("next").alias("up"), F.coalesce("group_root", "root_above").alias("group_root"),
+            F.when(F.col("key").isNull(), F.col("runs")).otherwise(
+                F.concat("runs", F.array(F.struct("children", F.coalesce("next.at", F.lit(0)).alias("at"))))).alias("runs"))
+    return ladders
+
+
 def prove_rows(rows: DataFrame, fields: list[str], found: dict[str, str] | None = None, id_col: str = "doc_id",
                group_col: str = "source", fan_out: int = 3) -> DataFrame:
     """For every row its ``leaf``, its group's ``subroot``, the ``root``, ``proof_sha256`` (the digest
@@ -123,13 +144,14 @@ def prove_rows(rows: DataFrame, fields: list[str], found: dict[str, str] | None
         top = _levels(ends.select(F.lit(TOP).cast("bigint").alias("tree"), F.col("tree").alias("place"), F.lit(n_groups).cast("bigint").alias("size"), "digest"),
                       n_groups, fan_out)
         runs = reduce(DataFrame.unionByName, (x.select(*columns) for x in top), inner).withColumn("up", _above(fan_out, n_groups))
-        runs = materialize(runs, "runs")
+        runs = materialize(runs.withColumn("group_root", F.when((F.col("tree") != TOP) & (F.col("size") == 1), F.col("digest"))), "runs")
+        ladders = materialize(_ladders(runs), "ladders")
         root = (top[-1] if top else ends).select("digest").first()
 
         kind = leaves.schema["id"].dataType.simpleString()
         spark.conf.set(ROW_LIMIT_CONF, "-1")
         try:
-            climb = spark.sql(CLIMB.replace("{no_id}", f"CAST(NULL AS {kind})"), leaves=leaves, runs=runs)
+            climb = spark.sql(CLIMB.replace("{no_id}", f"CAST(NULL AS {kind})"), leaves=leaves, ladders=ladders)
             siblings = F.transform(F.sort_array(F.collect_list(F.struct("step", "siblings"))), lambda s: F.hex(s["siblings"]))
             ends = climb.groupBy("number").agg(
                 F.max("id").alias("id"), F.max("leaf").alias("leaf"), F.max("group_root").alias("subroot"),
