@@ -2,9 +2,9 @@
 
 A run is a stretch of consecutive words in which every word equals the one ``period``
 words before, for at least four periods. Periods are handled by octave: for periods
-from P up to 2 P a document is cut into overlapping tiles with a boundary every 2 P words.
-A run of such a period holds one boundary and the P words behind it at least, so tiles
-whose boundaries never see their next P words again are left out. Every other tile is a row
+from P up to 2 P a document is cut into overlapping tiles with a boundary every P words.
+A run of such a period holds one boundary with the 2 P words behind it and sees them again one
+period later, so tiles without such a boundary are left out. Every other tile is a row
 of its own: Z-functions forwards and backwards from each boundary give all periods'
 matches at once, whatever the rest of the document says. These fragments are shuffled by
 document and period and stitched where they touch.
@@ -52,21 +52,21 @@ def boundary_matches(words: list, at: int, octave: int) -> Iterator[tuple[int, i
     ahead = z_function(words[at : at + 5 * octave])
     found, shorter = [], 1
     for period in range(octave, min(2 * octave, len(ahead))):
-        if ahead[period] >= octave:
+        if ahead[period] >= 2 * octave:
             while shorter + ahead[shorter] < period:
                 shorter += 1
             if shorter >= period or period % shorter:
                 found.append(period)
     if found:
-        before, end = words[max(0, at - 2 * octave) : at][::-1], min(at + 2 * octave, len(words))
-        back = z_function([*before, None, *words[max(0, at - octave) : end][::-1]])
+        before, end = words[max(0, at - octave) : at][::-1], min(at + 2 * octave, len(words))
+        back = z_function([*before, None, *words[at:end][::-1]])
         for period in found:
             yield period, at - back[len(before) + 1 + end - at - period], at + ahead[period]
 
 
 def repeating_boundaries(words: Words) -> Iterator[tuple[int, np.ndarray]]:
-    """(octave, word numbers) of all boundaries whose next words come again one period later,
-    judged by hashes; words are numbered over all texts."""
+    """(octave, word numbers) of all boundaries whose next two octaves of words come again one
+    period later, judged by hashes; words are numbered over all texts."""
     counts = words.counts
     # A word that occurs nowhere else ends each text, so nothing repeats across texts.
     place = np.arange(len(words.starts)) + words.rows
@@ -79,14 +79,11 @@ def repeating_boundaries(words: Words) -> Iterator[tuple[int, np.ndarray]]:
     number[place] = np.arange(len(place))
     octave, longest = 1, int(counts.max(initial=0))
     while LEAST_PERIODS * octave <= longest:
-        ahead = (total[octave:] - total[:-octave]) * down[: len(total) - octave]
-        rows = len(ahead) // (2 * octave)
-        grid = ahead[: rows * 2 * octave].reshape(rows, -1)
-        some = np.flatnonzero((grid[:, octave:] == grid[:, :1]).any(axis=1)) * 2 * octave
-        # The last boundary has no full row of places behind it.
-        rest = ahead[rows * 2 * octave :]
-        if len(rest) > octave and (rest[octave:] == rest[0]).any():
-            some = np.append(some, rows * 2 * octave)
+        ahead = (total[2 * octave :] - total[: -2 * octave]) * down[: len(total) - 2 * octave]
+        # One row for each boundary: the places from one octave behind it up to two.
+        here = np.arange(0, len(ahead) - octave, octave)
+        later = np.pad(ahead[octave:], (0, len(here) * octave - len(ahead) + octave)).reshape(-1, octave)
+        some = here[(later == ahead[here][:, None]).any(axis=1)]
         yield octave, number[some][number[some] >= 0]
         octave *= 2
 
@@ -110,7 +107,7 @@ def _tiles(words: Words, octave: int, boundaries: np.ndarray, names: np.ndarray)
     edges = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(tile) != 0)))
     for a, b in zip(edges, np.append(edges[1:], len(boundaries))):
         begin, end = words.first[text[a]], words.first[text[a] + 1]
-        lo, hi = max(begin, boundaries[a] - 2 * octave), min(end, boundaries[b - 1] + 5 * octave)
+        lo, hi = max(begin, boundaries[a] - octave), min(end, boundaries[b - 1] + 5 * octave)
         yield int(text[a]), int(lo - begin), names[lo:hi], boundaries[a:b] - lo
 
 
@@ -130,7 +127,7 @@ def _with_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tiles = []
                 for tile in _tiles(words, octave, at, names) if len(at) else ():
                     tiles.append(tile)
-                    if len(tiles) * max(TILE, 7 * octave) > 1 << 20:
+                    if len(tiles) * max(TILE, 6 * octave) > 1 << 20:
                         yield _tile_rows(batch.column(0), lo, kind, octave, tiles)
                         tiles = []
                 if tiles:
