@@ -94,8 +94,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             loaded = ex.load_export_posts(ex.read_export_files(spark, args.tables),
                                           ex.read_post_rows(spark, args.tables), args.sheet,
                                           keep_loaded_at=True)
-        number = cp.apply_export_batch(spark, args.current_table, loaded, compact_every=16)
-        print(f"current posts: {'batch ' + str(number) if number else 'no new exports'} in {args.current_table}")
+        number = cp.apply_export_batch(spark, args.current_table, loaded)
+        print(f"current posts: {number or 'no'} new exports in {args.current_table}")
     print(f"outputs: {out} (run_id={run_id})")
     return 0 if all(row["status"] == "ok" for row in report) else 1
 

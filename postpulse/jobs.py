@@ -10,7 +10,9 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postpulse.operators.forest import FittedForest
 from postpulse.plans import anomalies as an
 from postpulse.plans import dashboards as db
 from postpulse.plans import fraud as fr
@@ -18,13 +20,16 @@ from postpulse.plans import ingest as ing
 from postpulse.plans import patterns as pt
 from postpulse.plans import prepare as pr
 from postpulse.plans import profiles as pf
+from postpulse.plans.feed_posts import prepare_feed_posts as prepared_feed
 from postpulse.plans.pipeline import run_analysis as run_whole_analysis
+from postpulse.plans.pipeline import run_feed_analysis as run_whole_feed_analysis
 from postpulse.session import materialize, scratch_path
 from postpulse.settings import DEFAULT_SETTINGS
 from postpulse.sources import current_posts as cp
 from postpulse.sources import exports as ex
 from postpulse.sources import sinks
 from postpulse.streaming import feed as fd
+from postpulse.streaming import scores as sc
 
 DEFAULT_RUN_ID = "latest"
 S = DEFAULT_SETTINGS
@@ -101,8 +106,8 @@ def export_load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_posts_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every export into a current-posts table in the shared folder
-    (kept batch by batch, see ``sources.current_posts``) and read it back."""
+    """Add every export to a current-posts table in the shared folder and read
+    each post's latest row back."""
     table = scratch_path(spark, "current_posts")
     cp.apply_export_batch(spark, table, ex.read_raw_posts(spark, root, keep_loaded_at=True))
     return cp.read_current_posts(spark, table)
@@ -123,6 +128,11 @@ def upsert_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return cp.read_quarantine(spark, table).select("row_id", "export_id", "id", "loaded_at")
 
 
+def post_like_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Likes that each post gained from one export to the next, and how fast."""
+    return ing.post_like_gains(ex.read_raw_posts(spark, root, keep_loaded_at=True))
+
+
 # ------------------------------------------------------------ baskets and patterns
 
 def hashtag_baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -255,6 +265,11 @@ def suspicious_users(spark: SparkSession, root: str) -> DataFrame:
     return fr.suspicious_users(fraud_metrics(spark, root), S)
 
 
+def monthly_fraud_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that became suspicious, stayed so or were cleared, month by month."""
+    return fr.monthly_fraud_changes(processed_posts(spark, root), ex.read_export_files(spark, root), S)
+
+
 def fraud_summary(spark: SparkSession, root: str) -> DataFrame:
     return fr.fraud_summary(fraud_metrics(spark, root), S)
 
@@ -423,34 +438,47 @@ def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
     return fd.read_feed_stream(spark, f"{root}/post_feed.parquet*")
 
 
+def _captures(spark: SparkSession, root: str) -> DataFrame:
+    """The whole feed, read as a stream into a table of captures."""
+    base = scratch_path(spark, "feed")
+    fd.start_append(_feed_stream(spark, root), f"{base}/captures", f"{base}/checkpoint").awaitTermination()
+    return fd.read_captures(spark, f"{base}/captures")
+
+
 def feed_posts_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = scratch_path(spark, "feed_latest")
-    fd.start_latest_captures(_feed_stream(spark, root), f"{base}/table", f"{base}/checkpoint",
-                             compact_every=S.feed_compact_every).awaitTermination()
-    return fd.read_latest_captures(spark, f"{base}/table")
+    return fd.latest_captures(_captures(spark, root))
 
 
 def feed_user_totals_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = scratch_path(spark, "feed_totals")
-    fd.start_latest_captures(_feed_stream(spark, root), f"{base}/table", f"{base}/checkpoint",
-                             compact_every=S.feed_compact_every).awaitTermination()
-    return fd.user_totals(fd.read_latest_captures(spark, f"{base}/table"))
+    return fd.user_totals(fd.latest_captures(_captures(spark, root)))
 
 
 def feed_late_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Side output of the hashtag trend stream: feed rows left out as late."""
-    base = scratch_path(spark, "feed_late")
-    for q in fd.start_hashtag_trends(_feed_stream(spark, root), f"{base}/trends", f"{base}/late",
-                                     f"{base}/checkpoint", compact_every=S.feed_compact_every,
-                                     arrival_disorder_hours=S.feed_arrival_disorder_hours):
-        q.awaitTermination()
-    return spark.read.parquet(f"{base}/late")
+    """Feed rows that the hourly hashtag trends leave out as late."""
+    return fd.late_rows(_captures(spark, root)).agg(F.count(F.lit(1)).alias("late_rows"))
 
 
 def feed_hashtag_trends_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "feed_trends")
-    for q in fd.start_hashtag_trends(_feed_stream(spark, root), f"{base}/trends", f"{base}/late",
-                                     f"{base}/checkpoint", compact_every=S.feed_compact_every,
-                                     arrival_disorder_hours=S.feed_arrival_disorder_hours):
-        q.awaitTermination()
-    return fd.read_hashtag_trends(spark, f"{base}/trends")
+    fd.start_append(fd.hourly_tag_posts(_feed_stream(spark, root)), f"{base}/uses", f"{base}/checkpoint").awaitTermination()
+    return fd.read_hashtag_trends(spark, f"{base}/uses")
+
+
+def prepare_feed_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Processed posts of the feed, each at its latest capture."""
+    return prepared_feed(_captures(spark, root), ex.read_like_tiers(spark, root), S)
+
+
+def run_feed_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """The whole analysis on the feed's posts."""
+    return run_whole_feed_analysis(_captures(spark, root), ex.read_like_tiers(spark, root), scratch_path(spark, "runs"), DEFAULT_RUN_ID, S)
+
+
+def score_feed_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the post detector on exported posts, save it, and score the feed's posts with the saved
+    model as they arrive."""
+    base = scratch_path(spark, "feed_scores")
+    an.fit_post_detector(processed_posts(spark, root), S).save(spark, f"{base}/detector")
+    scored = sc.score_captures(_feed_stream(spark, root), FittedForest.load(spark, f"{base}/detector"))
+    fd.start_append(scored, f"{base}/scores", f"{base}/checkpoint").awaitTermination()
+    return sc.read_scores(spark, f"{base}/scores")

@@ -23,9 +23,11 @@ node's range), so features are used as they are.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,11 +58,48 @@ NODE_SCHEMA = T.StructType(
 )
 
 
+@dataclass(frozen=True)
+class FittedForest:
+    """Grown trees and the cut-off of a detector, ready for rows that it has never seen."""
+
+    nodes: pd.DataFrame
+    n_trees: int
+    psi: int
+    depth: int
+    features: tuple[str, ...] = ()
+    cutoff: float | None = None
+
+    def raw_score(self, spark: SparkSession, features: list[Column]) -> Column:
+        """The score before the cut-off is taken off; ``features`` must be cleaned."""
+        model = spark.sparkContext.broadcast(pack_model(self.nodes, self.n_trees))
+        return F.pandas_udf(make_scorer(model, self.psi, self.depth), T.DoubleType())(*features)
+
+    def score(self, spark: SparkSession) -> Column:
+        """Score of any row that has the ``features`` columns; below 0 it is an outlier."""
+        return self.raw_score(spark, [finite_or_zero(F.col(c)) for c in self.features]) - F.lit(self.cutoff)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as two small tables to a new folder."""
+        spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1).write.parquet(f"{path}/nodes")
+        row = (self.n_trees, self.psi, self.depth, list(self.features), self.cutoff)
+        spark.createDataFrame([row], PARAMETERS).coalesce(1).write.parquet(f"{path}/parameters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedForest:
+        p = spark.read.schema(PARAMETERS).parquet(f"{path}/parameters").first()
+        rows = collect_bounded(spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes"), p["n_trees"] * (2 ** (p["depth"] + 1) - 1), "forest node table")
+        nodes = pd.DataFrame([r.asDict() for r in rows], columns=NODE_SCHEMA.fieldNames())
+        return cls(nodes, p["n_trees"], p["psi"], p["depth"], tuple(p["features"]), p["cutoff"])
+
+
 def feature_names(features: list[str]) -> list[str]:
     """Internal names of the cleaned copies of the features."""
     return [f"_feature{i}" for i in range(len(features))]
 
 
+PARAMETERS = "n_trees int, psi int, depth int, features array<string>, cutoff double"
+
+
 def clean_features(df: DataFrame, keep: list[str], features: list[str]) -> DataFrame:
     """``keep`` columns as they are plus cleaned copies of the features."""
     cleaned = [finite_or_zero(F.col(c)).alias(n) for c, n in zip(features, feature_names(features))]
@@ -100,8 +139,8 @@ def fit_forest(
     seed: int = 42,
     n_trees: int = 100,
     max_samples: int = 256,
-):
-    """Grow the trees; returns (packed model arrays, psi, depth limit).
+) -> FittedForest:
+    """Grow the trees; the result has no cut-off yet.
 
     The pool (at most ``n_trees * psi`` rows, whatever the table size) is a
     bounded top-k by hash; a few groups each receive the pool and grow every
@@ -120,7 +159,7 @@ def fit_forest(
     max_nodes = n_trees * (2 ** (depth + 1) - 1)
     rows = collect_bounded(nodes, max_nodes, "isolation forest node table")
     table = pd.DataFrame([r.asDict() for r in rows], columns=NODE_SCHEMA.fieldNames())
-    return pack_model(table, n_trees), psi, depth
+    return FittedForest(table, n_trees, psi, depth)
 
 
 def isolation_forest(
@@ -157,12 +196,20 @@ def isolation_forest(
         return features.select(
             *keys, *carry, F.lit(None).cast("double").alias(score_col), F.lit(None).cast("boolean").alias(flag_col)
         ).limit(0)
-    model, psi, depth = fit_forest(features, keys, feature_cols, n, seed, n_trees, max_samples)
-    model_bc = spark.sparkContext.broadcast(model)
-    scorer = F.pandas_udf(make_scorer(model_bc, psi, depth), T.DoubleType())
-    raw = materialize(
-        features.select(*keys, *carry, scorer(*[F.col(c) for c in feature_cols]).alias("raw"))
-    )
+    forest = fit_forest(features, keys, feature_cols, n, seed, n_trees, max_samples)
+    raw = materialize(features.select(*keys, *carry, forest.raw_score(spark, [F.col(c) for c in feature_cols]).alias("raw")))
     offset = exact_quantile(raw, "raw", contamination)
     score = F.col("raw") - F.lit(offset)
     return raw.select(*keys, *carry, score.alias(score_col), (score < 0).alias(flag_col))
+
+
+def fit_detector(df: DataFrame, keys: list[str], feature_cols: list[str], contamination: float, seed: int = 42,
+                 n_trees: int = 100, max_samples: int = 256) -> FittedForest:
+    """The forest that ``isolation_forest`` scores ``df`` with, and its cut-off, to be kept."""
+    features = materialize(clean_features(df, keys, feature_cols))
+    names, n = feature_names(feature_cols), features.count()
+    if n == 0:
+        raise ValueError("a detector cannot be fitted without rows")
+    forest = fit_forest(features, keys, names, n, seed, n_trees, max_samples)
+    raw = materialize(features.select(forest.raw_score(df.sparkSession, [F.col(c) for c in names]).alias("raw")))
+    return replace(forest, features=tuple(feature_cols), cutoff=exact_quantile(raw, "raw", contamination))

@@ -1,4 +1,4 @@
-"""Ranks within groups that never gather a whole group into one task."""
+"""Ranks and neighbours within groups that never gather a whole group into one task."""
 
 from __future__ import annotations
 
@@ -51,3 +51,23 @@ def full_rank_per_group(df: DataFrame, groups: list[str], order: list[str],
                          ["_part", *groups])
     rank = F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1
     return joined.withColumn(rank_col, rank.cast("long")).drop("_part", "_pos", "_offset", "_first")
+
+
+def with_previous_row(df: DataFrame, group: str, order: list[str], columns: list[str], name: str = "previous") -> DataFrame:
+    """``df`` with a struct of the ``columns`` of the row before in the same group, under
+    ``order`` (a total order within each group); null for a group's first row.
+
+    Rows are range-partitioned by group and order, so a group with very many rows spreads over
+    several tasks. Each range looks back within itself; only its first row needs the last
+    row of the range before, and those are one row per task.
+    """
+    keys = [group, *order]
+    ranged = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                         .withColumn("_pos", F.monotonically_increasing_id())).withColumn("_range", F.shiftright("_pos", 33))
+    row = F.struct(F.col(group).alias("group"), F.struct(*columns).alias("values"))
+    last = ranged.groupBy("_range").agg(F.max_by(row, "_pos").alias("last"))
+    borders = last.select("_range", F.lag("last").over(Window.orderBy("_range")).alias("_border"))
+    here = F.lag(row).over(Window.partitionBy("_range").orderBy("_pos"))
+    joined = ranged.withColumn("_before", here).join(F.broadcast(borders), "_range")
+    before = F.coalesce("_before", "_border")
+    return joined.withColumn(name, F.when(before["group"] == F.col(group), before["values"])).drop("_pos", "_range", "_before", "_border")

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.forest import isolation_forest
+from postpulse.operators.forest import FittedForest, fit_detector, isolation_forest
 from postpulse.operators.ranking import full_rank_per_group, top_k_per_group
 from postpulse.plans.prepare import with_content_features, with_engagement_ratios
 from postpulse.plans.profiles import (
@@ -58,17 +58,39 @@ def _forest(df: DataFrame, keys: list[str], features: list[str], contamination:
     )
 
 
-def scored_posts(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+class TooFewFeatures(ValueError):
+    """Raised when fewer than two features of a detector can be told from the posts."""
+
+
+#: What each feature is computed from, where that is not the column itself.
+FEATURE_SOURCES = {
+    "engagement_rate": ("likesCount", "commentsCount"), "play_rate": ("likesCount", "videoPlayCount"),
+    "likes_per_play": ("likesCount", "videoPlayCount"), "caption_length": ("caption",), "hashtag_count": ("hashtags",),
+    "post_count": (), "avg_likes": ("likesCount",), "avg_comments": ("commentsCount",), "avg_plays": ("videoPlayCount",),
+    "likes_variation_coeff": ("likesCount",), "avg_engagement_rate": ("likesCount", "commentsCount"),
+}
+
+
+def known_features(features: list[str], absent: tuple[str, ...]) -> list[str]:
+    """The features that do not need any of the ``absent`` columns; at least two."""
+    known = [f for f in features if not set(FEATURE_SOURCES.get(f, (f,))) & set(absent)]
+    if len(known) < 2:
+        raise TooFewFeatures(f"a detector needs two features or more, but posts lack {', '.join(absent)}; left: {', '.join(known) or 'none'}")
+    return known
+
+
+def scored_posts(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS, absent: tuple[str, ...] = ()) -> DataFrame:
     """Stored processed posts with engagement ratios, the post detector's
     ``anomaly_score`` / ``is_anomaly`` and the popular-tag flag.
 
     The popular tags are counted on the scored table, which is already
-    materialised, so preparation is not repeated for them.
+    materialised, so preparation is not repeated for them. ``absent`` names
+    columns that the raw posts lacked; features made from them are left out.
     """
     base = with_engagement_ratios(posts)
     carry = ("ownerUsername", *POST_FEATURES, "like_category", "nationality",
              "videoDuration", "videoUrl", "hashtags")
-    scored = _forest(base, ["row_id"], POST_FEATURES, settings.post_contamination, settings,
+    scored = _forest(base, ["row_id"], known_features(POST_FEATURES, absent), settings.post_contamination, settings,
                      carry, "anomaly_score", "is_anomaly")
     return with_popular_flag(scored, popular_tag_list(scored, settings))
 
@@ -79,11 +101,17 @@ def post_anomalies(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
                    settings, (), "anomaly_score", "is_anomaly")
 
 
-def scored_users(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def fit_post_detector(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> FittedForest:
+    """The post detector as fitted on ``posts``, to be saved and applied to later posts."""
+    return fit_detector(with_engagement_ratios(posts), ["row_id"], POST_FEATURES, settings.post_contamination,
+                        settings.seed, settings.n_trees, settings.max_samples)
+
+
+def scored_users(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS, absent: tuple[str, ...] = ()) -> DataFrame:
     """Per-account statistics with the account detector's score and flag."""
     stats = materialize(user_stats_from(account_aggregates(posts), keep=("all_viral", "nationality")))
     carry = (*USER_FEATURES, "all_viral", "nationality", "max_likes")
-    return _forest(stats, ["ownerUsername"], USER_FEATURES, settings.user_contamination,
+    return _forest(stats, ["ownerUsername"], known_features(USER_FEATURES, absent), settings.user_contamination,
                    settings, carry, "anomaly_score", "is_anomaly")
 
 
@@ -91,13 +119,13 @@ def user_anomalies(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
     return scored_users(posts, settings).select("ownerUsername", "anomaly_score", "is_anomaly")
 
 
-def scored_content(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def scored_content(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS, absent: tuple[str, ...] = ()) -> DataFrame:
     """Stored processed posts with content features and the content detector's
     ``content_anomaly_score`` / ``is_content_anomaly``."""
     base = with_content_features(with_engagement_ratios(posts))
     carry = ("ownerUsername", *CONTENT_FEATURES, "like_category", "hashtags", "nationality",
              "videoUrl")
-    return _forest(base, ["row_id"], CONTENT_FEATURES, settings.content_contamination, settings,
+    return _forest(base, ["row_id"], known_features(CONTENT_FEATURES, absent), settings.content_contamination, settings,
                    carry, "content_anomaly_score", "is_content_anomaly")
 
 
@@ -354,10 +382,12 @@ def top_findings(run: AnomalyRun, n: int = 5) -> DataFrame:
 def finding_details(run: AnomalyRun) -> DataFrame:
     """Every finding ranked by rising score within its category, with a
     readable identifier, main metric and detail text."""
-    findings = run.findings().withColumn(
-        "_tiebreak", F.coalesce(F.lpad(F.col("row_id").cast("string"), 20, "0"), F.col("ownerUsername"))
-    )
-    ranked = full_rank_per_group(findings, ["detector", "category"], ["score", "_tiebreak"])
+    findings = materialize(run.findings().withColumn("_row", F.monotonically_increasing_id()))
+    keys = findings.select("detector", "category", "_row", "score", F.coalesce(
+        F.lpad(F.col("row_id").cast("string"), 20, "0"), F.col("ownerUsername")).alias("_tiebreak"))
+    # Only keys and scores are sorted over the cluster; the text joins its rank afterwards.
+    ranks = full_rank_per_group(keys, ["detector", "category"], ["score", "_tiebreak"]).select("_row", "rank")
+    ranked = findings.join(ranks, "_row")
     identifier = F.when(F.col("ownerUsername").isNotNull(),
                         F.concat(F.lit("@"), F.col("ownerUsername"))).otherwise(
         F.concat(F.lit("Item Index: "), F.col("item_key")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.numbers import coerce_number
 from postpulse.functions.timefmt import WEEKDAYS_FROM_MONDAY
 from postpulse.operators.ranking import top_k_per_group
+from postpulse.plans.prepare import conform_columns
 from postpulse.plans.profiles import top_tags
 from postpulse.session import materialize
 from postpulse.settings import DEFAULT_SETTINGS, Settings
@@ -297,10 +298,12 @@ def top_outlier_authors(scored_posts: DataFrame, settings: Settings = DEFAULT_SE
 
 
 def general_stats(raw: DataFrame) -> DataFrame:
-    """Rows loaded, rows processed (likes above 0) and distinct raw accounts,
-    in one aggregation over the raw posts."""
+    """Rows loaded, rows processed (likes above 0, or all rows of posts without a
+    like count) and distinct raw accounts, in one aggregation over the raw posts."""
+    raw, absent = conform_columns(raw)
+    liked = F.lit(True) if "likesCount" in absent else coerce_number(F.col("likesCount")) > 0
     return raw.agg(
         F.count(F.lit(1)).cast("long").alias("rows_loaded"),
-        F.count_if(coerce_number(F.col("likesCount")) > 0).cast("long").alias("rows_processed"),
+        F.count_if(liked).cast("long").alias("rows_processed"),
         F.count_distinct(USER).cast("long").alias("users_raw"),
     )

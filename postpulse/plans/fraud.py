@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.plans.profiles import account_aggregates, fraud_metrics_from
 from postpulse.settings import DEFAULT_SETTINGS, Settings
 
 
@@ -162,3 +163,28 @@ def account_growth(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
     return with_prev.withColumn("likes_ratio", ratio).withColumn(
         "sudden_growth", F.coalesce(F.col("likes_ratio") >= F.lit(settings.growth_factor),
                                     F.lit(False)))
+
+
+def monthly_fraud_changes(posts: DataFrame, export_files: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Accounts that became suspicious, stayed so or were cleared, month by month.
+
+    The rules judge each calendar month of exports on its own. A month is compared with the
+    latest one before it that has any posts. ``rules_hit`` counts the rules met in the month,
+    0 for a cleared account, whether or not it posted again. Posts without an account only
+    show that their month has posts.
+
+    Posts are summed per month and account before anything is compared; a suspicious account then
+    puts one row into its month and one into the next, so months need no join with each other.
+    """
+    months = export_files.select("export_id", F.to_date(F.trunc("exported_at", "month")).alias("month"))
+    dated = posts.join(months, "export_id")
+    metrics = fraud_metrics_from(account_aggregates(dated, by=("month",)), settings, keep=("month",))
+    suspicious = with_rule_flags(metrics, settings).filter("rules_hit > 0").select("month", "ownerUsername", "rules_hit")
+    # One row per calendar month, however many posts there are.
+    following = dated.select("month").distinct().select("month", F.lead("month").over(Window.orderBy("month")).alias("next"))
+    later = suspicious.join(F.broadcast(following), "month").filter("next is not null").select(
+        F.col("next").alias("month"), "ownerUsername", F.lit(None).cast("int").alias("rules_hit"))
+    both = suspicious.unionByName(later).groupBy("month", "ownerUsername").agg(
+        F.max("rules_hit").alias("hits"), F.bool_or(F.col("rules_hit").isNull()).alias("before"))
+    change = F.when(F.col("hits").isNull(), "cleared").when(F.col("before"), "continued").otherwise("new")
+    return both.select("month", "ownerUsername", change.alias("change"), F.coalesce("hits", F.lit(0)).alias("rules_hit"))

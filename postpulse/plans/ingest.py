@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import coerce_number, is_number_text
 from postpulse.functions.timefmt import parse_posting_time
+from postpulse.operators.ranking import with_previous_row
 from postpulse.sources.exports import POST_SHEET
 
 POST_ID_PATTERN = r"^\d+$"
@@ -161,3 +162,22 @@ def feed_export_drift(raw: DataFrame, latest_feed: DataFrame) -> DataFrame:
         (F.col("feed_likes") - F.col("export_likes")).alias("likes_diff"),
         "export_loaded_at", "feed_received_at", "export_versions", "feed_captures",
     )
+
+
+def post_like_gains(raw: DataFrame) -> DataFrame:
+    """How many likes each post gained between one export and the next, and how fast.
+
+    Captures are raw rows (with ``loaded_at``) whose id is all digits and whose like count is a
+    finite number of at least 0; others are passed over, so an unusable count never looks like
+    a fall or a jump. One row per capture but a post's first; ``likes_per_day`` is null
+    where both were loaded at the same time.
+    """
+    key, likes = F.trim("id"), coerce_number(F.col("likesCount"))
+    captures = raw.filter(F.coalesce(key.rlike(POST_ID_PATTERN), F.lit(False)) & is_number_text(F.col("likesCount"))).select(
+        key.alias("id"), "row_id", "ownerUsername", likes.alias("likes"), wall_clock_micros(F.col("loaded_at")).alias("loaded"))
+    captures = captures.filter((F.col("likes") >= 0) & (F.col("likes") < float("inf")))
+    days = (F.col("loaded") - F.col("previous.loaded")) / 86_400_000_000
+    gained = F.col("likes") - F.col("previous.likes")
+    return with_previous_row(captures, "id", ["loaded", "row_id"], ["row_id", "likes", "loaded"]).filter("previous is not null").select(
+        "id", "row_id", F.col("previous.row_id").alias("previous_row_id"), "ownerUsername", gained.alias("likes_gained"), days.alias("days"),
+        F.when(days != 0, gained / days).alias("likes_per_day"))

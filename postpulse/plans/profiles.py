@@ -21,11 +21,12 @@ from postpulse.settings import DEFAULT_SETTINGS, FALLBACK_POPULAR_TAGS, Settings
 USER = "ownerUsername"
 
 
-def account_aggregates(posts: DataFrame) -> DataFrame:
-    """Raw per-account aggregates shared by every account-level output."""
+def account_aggregates(posts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Raw per-account aggregates shared by every account-level output, for each
+    value of the ``by`` columns apart."""
     return (
         posts.filter(F.col(USER).isNotNull())
-        .groupBy(USER)
+        .groupBy(*by, USER)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count("id").alias("rows_with_id"),

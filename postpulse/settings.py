@@ -84,12 +84,6 @@ class Settings:
     top_n: int = 10
     min_posts_for_ranking: int = 3
     duration_min_points: int = 10
-    # streams: batches between snapshots of the feed tables
-    feed_compact_every: int = 16
-    # feed arrival order: None keeps every (hour, tag, post) of the trend
-    # stream in state (exact for files in any order); D promises rows arrive
-    # in received_at order give or take D hours, so old state is dropped
-    feed_arrival_disorder_hours: float | None = None
     # nationality heuristic
     nationality_keywords: tuple[str, ...] = field(default=NATIONALITY_KEYWORDS)
     nationality_labels: tuple[str, str] = ("Iranian", "International")

@@ -1,141 +1,46 @@
-"""The current-posts table kept up to date batch by batch.
+"""The current-posts table: every export's rows, from which the latest one per post is read.
 
-Each batch of exports writes only its own delta, one row per post id it
-carries (``<table>/batch=<n>``), instead of rewriting the table, so the cost
-of a batch follows the batch and not the table. Readers fold the newest
-snapshot plus the later deltas with one hash aggregation per id (latest
-load wins, ``versions`` add up).
-
-A batch counts once its export ids are appended to ``<table>/_commits``,
-its last write. Exports already committed are skipped, so applying the same
-exports again changes nothing. A batch that stopped before its commit is
-ignored by readers; the next batch takes the same number and overwrites
-its folders, so nothing is applied twice. ``compact_current_posts`` folds
-the committed deltas into ``<table>/_snapshots/through=<n>`` and records it
-in ``<table>/_compactions``; later reads start from there and read only the
-newer deltas (partition pruning on ``batch``). One writer at a time.
+A batch of exports appends the few columns that matter to a plain Parquet table. Exports that the
+table already holds are skipped, so applying the same exports again changes nothing. Reading
+takes the latest row of each post id in one aggregation. One writer at a time.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from postpulse.plans.ingest import CURRENT_COLUMNS, current_versions, fold_current
-
-COMMITS = "_commits"
-QUARANTINE = "_quarantine"
-SNAPSHOTS = "_snapshots"
-COMPACTIONS = "_compactions"
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
 
+from postpulse.plans.ingest import current_versions
 
-def committed_exports(spark: SparkSession, table: str) -> DataFrame | None:
-    """(batch, export_id) of every committed batch, or None before the first."""
-    return _read_or_none(spark, f"{table}/{COMMITS}", "batch long, export_id long")
+SCHEMA = "row_id bigint, export_id bigint, id string, likesCount string, loaded_at timestamp_ntz"
+COLUMNS = ("row_id", "export_id", "id", "likesCount", "loaded_at")
 
 
-def last_compaction(spark: SparkSession, table: str) -> int | None:
-    marks = _read_or_none(spark, f"{table}/{COMPACTIONS}", "through long")
-    return None if marks is None else marks.agg(F.max("through")).first()[0]
-
-
-def _last_batch(commits: DataFrame | None) -> int:
-    if commits is None:
-        return 0
-    return commits.agg(F.max("batch")).first()[0] or 0
-
-
-def apply_export_batch(spark: SparkSession, table: str, raw_batch: DataFrame,
-                       compact_every: int | None = None) -> int:
-    """Merge raw export rows (with ``loaded_at``) into the table; returns the
-    number of the batch written, or 0 when every export was already applied.
-    With ``compact_every``, every that many batches the table is compacted
-    after the batch commits, so reads never fold more than that many deltas."""
-    commits = committed_exports(spark, table)
-    batch = raw_batch
-    if commits is not None:
-        batch = batch.join(commits.select("export_id"), "export_id", "left_anti")
-    # Read once for the three writes below; lost blocks are recomputed.
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+def read_export_rows(spark: SparkSession, table: str) -> DataFrame:
+    """All rows applied so far; none if there is no table yet."""
     try:
-        exports = batch.select("export_id").distinct()
-        if exports.isEmpty():
-            return 0
-        number = _last_batch(commits) + 1
-        fresh, quarantine = current_versions(batch)
-        fresh.select(*CURRENT_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch={number}")
-        quarantine.write.mode("overwrite").parquet(f"{table}/{QUARANTINE}/batch={number}")
-        exports.select(F.lit(number).cast("long").alias("batch"), "export_id").write.mode("append").parquet(
-            f"{table}/{COMMITS}")
-    finally:
-        batch.unpersist()
-    if compact_every and number % compact_every == 0:
-        compact_current_posts(spark, table)
-    return number
+        return spark.read.schema(SCHEMA).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCHEMA)
 
 
-def _deltas(spark: SparkSession, table: str, after: int | None, through: int | None) -> DataFrame:
-    """Rows of committed deltas with ``after < batch <= through``."""
-    commits = committed_exports(spark, table)
-    log = spark.read.parquet(table).withColumn("batch", F.col("batch").cast("long"))
-    if after is not None:
-        log = log.filter(F.col("batch") > after)
-    if through is not None:
-        log = log.filter(F.col("batch") <= through)
-    done = commits.select("batch").distinct()
-    return log.join(done, "batch", "left_semi").select(*CURRENT_COLUMNS)
+def apply_export_batch(spark: SparkSession, table: str, raw_batch: DataFrame) -> int:
+    """Add raw export rows (with ``loaded_at``) to the table; returns how many exports were new."""
+    known = read_export_rows(spark, table).select("export_id").distinct()
+    fresh = raw_batch.select(*COLUMNS).join(known, "export_id", "left_anti").select(*COLUMNS)
+    exports = fresh.select("export_id").distinct().count()
+    if exports:
+        fresh.write.mode("append").parquet(table)
+    return exports
 
 
 def read_current_posts(spark: SparkSession, table: str) -> DataFrame:
-    """The current table: one row per post id."""
-    commits = committed_exports(spark, table)
-    if commits is None:
-        return spark.createDataFrame([], "id string, row_id bigint, export_id bigint, "
-                                         "loaded_at timestamp_ntz, versions bigint, likesCount double")
-    snapshot = last_compaction(spark, table)
-    deltas = _deltas(spark, table, snapshot, None)
-    later = commits.filter(F.col("batch") > (snapshot or 0)).select("batch").distinct().count()
-    if snapshot is None:
-        # A single delta already holds one row per id.
-        return deltas if later == 1 else fold_current(deltas)
-    # The snapshot has one row per id already: only ids that later deltas
-    # touch are folded again. The touched ids are few after a compaction, so
-    # AQE broadcasts them and the snapshot is read without a shuffle.
-    folded = spark.read.parquet(f"{table}/{SNAPSHOTS}/through={snapshot}").select(*CURRENT_COLUMNS)
-    if later == 0:
-        return folded
-    touched = deltas.select("id").distinct()
-    untouched = folded.join(touched, "id", "left_anti")
-    changed = fold_current(folded.join(touched, "id", "left_semi").unionByName(deltas))
-    return untouched.unionByName(changed)
+    """One row per post id, the latest load winning."""
+    return current_versions(read_export_rows(spark, table))[0]
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    """Raw rows set aside by committed batches: null or non-digit ids."""
-    commits = committed_exports(spark, table)
-    if commits is None:
-        return spark.createDataFrame([], "batch long")
-    rows = spark.read.parquet(f"{table}/{QUARANTINE}").withColumn("batch", F.col("batch").cast("long"))
-    return rows.join(commits.select("batch").distinct(), "batch", "left_semi")
-
-
-def compact_current_posts(spark: SparkSession, table: str) -> int | None:
-    """Fold every committed delta into a snapshot; returns the batch it runs
-    through. Rerunning after a failure rewrites the same snapshot folder; the
-    record is appended last, so readers never use a half-written snapshot."""
-    through = _last_batch(committed_exports(spark, table))
-    done = last_compaction(spark, table)
-    if through == 0 or (done is not None and done >= through):
-        return done
-    read_current_posts(spark, table).write.mode("overwrite").parquet(f"{table}/{SNAPSHOTS}/through={through}")
-    spark.createDataFrame([(through,)], "through long").write.mode("append").parquet(f"{table}/{COMPACTIONS}")
-    return through
+    """Rows that no post can be told from: null or non-digit ids."""
+    return current_versions(read_export_rows(spark, table))[1]

@@ -1,21 +1,10 @@
-"""Structured Streaming jobs over the scraper feed.
+"""The scraper feed as a stream, kept in plain Parquet tables.
 
-The feed is read as a file stream under its declared schema. Per-post
-state (the latest capture of each id, or the (hour, tag, post) triples seen)
-lives in Spark's fault-tolerant state store; each micro-batch hands only
-what changed to ``foreachBatch``, which writes it into a folder named by the
-batch id. With the checkpoint, a stopped query resumes at the next unread
-file and a replayed batch overwrites its own folder, so no row is lost or
-counted twice. Readers resolve the folders into the current table.
-
-Compaction folds the batch folders up to a committed batch into one
-snapshot under ``<table>/_snapshots/through=<batch>`` and then records the
-batch in ``<table>/_compactions``. Readers start from the newest recorded
-snapshot and read only the batch folders after it (partition pruning on
-``batch``), so a read costs the current table plus the recent changes, not
-the whole history. Spark's file listing skips folders starting with ``_``,
-so snapshots never mix into the change log, and a compaction that dies
-before recording its batch is simply not used.
+Streams only append: Spark's file sink records each micro-batch together with the checkpoint,
+so a stopped query resumes at the next unread file and no row is lost or written twice. No
+stream keeps state. Which capture of a post is the latest, and how often a tag was used, is
+settled when a table is read, by one aggregation over what has been written so far. Rows may
+therefore arrive in any order and however late.
 """
 
 from __future__ import annotations
@@ -23,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.hashtags import normalize_tags
 from postpulse.functions.numbers import coerce_typed_number
-from postpulse.plans.ingest import wall_clock_micros
 
 FEED_SCHEMA = T.StructType(
     [
@@ -50,30 +37,7 @@ FEED_SCHEMA = T.StructType(
 )
 
 COUNT_COLUMNS = ("likesCount", "commentsCount", "videoPlayCount", "videoViewCount", "videoDuration")
-LATEST_COLUMNS = ("id", "feed_seq", "received_at", "ownerUsername", *COUNT_COLUMNS, "hashtags",
-                  "timestamp", "type", "captures")
 LATE_AFTER = "INTERVAL 24 HOURS"
-LATE_AFTER_HOURS = 24
-SNAPSHOTS = "_snapshots"
-COMPACTIONS = "_compactions"
-
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-
-
-def use_disk_state_store(spark: SparkSession) -> None:
-    """Keep stream state in RocksDB unless the session chose a provider.
-
-    The per-post state grows with the number of distinct posts; the default
-    provider holds all of it on the executor heap, RocksDB keeps it on local
-    disk with a bounded cache and checkpoints only the changes of each batch.
-    A restarted query keeps the provider recorded in its checkpoint.
-    """
-    if spark.conf.get(STATE_PROVIDER_CONF, None) is None:
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
-        if spark.conf.get(CHANGELOG_CONF, None) is None:
-            spark.conf.set(CHANGELOG_CONF, "true")
 
 
 def read_feed_stream(spark: SparkSession, path: str, glob: str | None = None,
@@ -87,29 +51,32 @@ def read_feed_stream(spark: SparkSession, path: str, glob: str | None = None,
     return reader.parquet(path)
 
 
-def normalized_capture(feed: DataFrame) -> DataFrame:
-    """Counts as doubles (null as 0) and tags normalised like export tags."""
-    return feed.select(
+def start_append(rows: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the rows of a stream to a Parquet table, each exactly once. With
+    ``available_now`` the query ends when all files present at its start are read."""
+    writer = rows.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_captures(spark: SparkSession, table_path: str) -> DataFrame:
+    """The feed rows that ``start_append`` has written, as they came."""
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path)
+
+
+def latest_captures(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per id: the capture with the latest ``received_at`` (ties to the larger
+    ``feed_seq``) and the number of captures. Counts become doubles (null as 0), tags are
+    normalised like export tags; ``keep`` names further columns taken as they are."""
+    caps = feed.select(
         "feed_seq", "id", "received_at", "ownerUsername",
         *[coerce_typed_number(F.col(c)).alias(c) for c in COUNT_COLUMNS],
-        normalize_tags(F.col("hashtags")).alias("hashtags"),
-        "timestamp", "type",
+        normalize_tags(F.col("hashtags")).alias("hashtags"), "timestamp", "type", *keep,
     )
-
-
-def latest_captures(feed: DataFrame) -> DataFrame:
-    """One row per id: the capture with the latest ``received_at`` (ties to
-    the larger ``feed_seq``) and the number of captures. Works on a batch or
-    a stream; on a stream the per-id aggregate is the operator state."""
-    caps = normalized_capture(feed)
-    payload = F.struct(*[c for c in caps.columns if c != "id"])
     agg = caps.groupBy("id").agg(
-        F.max_by(payload, F.struct("received_at", "feed_seq")).alias("c"),
+        F.max_by(F.struct(*[c for c in caps.columns if c != "id"]), F.struct("received_at", "feed_seq")).alias("c"),
         F.count(F.lit(1)).alias("captures"),
     )
-    return agg.select("id", "c.feed_seq", "c.received_at", "c.ownerUsername",
-                      *[f"c.{c}" for c in COUNT_COLUMNS], "c.hashtags", "c.timestamp", "c.type",
-                      F.col("captures").cast("long"))
+    return agg.select("id", *[f"c.{c}" for c in caps.columns if c != "id"], F.col("captures").cast("long"))
 
 
 def user_totals(latest: DataFrame) -> DataFrame:
@@ -126,215 +93,23 @@ def is_late(received_at: Column, posted_at: Column) -> Column:
     return received_at > posted_at + F.expr(LATE_AFTER)
 
 
-def hourly_tag_posts(feed: DataFrame, keep_received: bool = False) -> DataFrame:
-    """Distinct (hour of posting, tag, post) triples of timely rows (with
-    each row's ``received_at`` if asked)."""
-    timely = feed.filter(F.col("timestamp").isNotNull() &
-                         ~is_late(F.col("received_at"), F.col("timestamp")))
+def hourly_tag_posts(feed: DataFrame) -> DataFrame:
+    """(hour of posting, tag, post) of timely rows, once per row."""
+    timely = feed.filter(F.col("timestamp").isNotNull() & ~is_late(F.col("received_at"), F.col("timestamp")))
     return timely.select(
         F.concat(F.substring(F.col("timestamp").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz").alias("window_start"),
         F.explode(F.array_distinct(normalize_tags(F.col("hashtags")))).alias("tag"),
         "id",
-        *(["received_at"] if keep_received else []),
     )
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def start_latest_captures(feed_stream: DataFrame, table_path: str, checkpoint: str,
-                          available_now: bool = True,
-                          compact_every: int | None = None) -> StreamingQuery:
-    """Maintain the latest-capture table as a log of per-batch changes.
-
-    In update mode each micro-batch carries only the ids whose aggregate
-    changed, each with its complete current state (latest capture and
-    capture count). The batch writes them to its own folder, so a replayed
-    batch overwrites rather than duplicates, and the write cost follows the
-    changes, not the table size. ``read_latest_captures`` keeps each id's row
-    from its newest batch. With ``compact_every``, every that many batches
-    the folders up to the previous (committed) batch become a snapshot.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
-        if _compaction_due(batch_id, compact_every):
-            compact_latest_captures(batch.sparkSession, table_path, batch_id - 1)
-
-    use_disk_state_store(feed_stream.sparkSession)
-    writer = (latest_captures(feed_stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _compaction_due(batch_id: int, compact_every: int | None) -> bool:
-    return bool(compact_every) and batch_id > 0 and batch_id % compact_every == 0
-
-
-def last_compaction(spark: SparkSession, table_path: str) -> int | None:
-    """The newest batch folded into a recorded snapshot, or None."""
-    try:
-        marks = spark.read.schema("through long").parquet(f"{table_path}/{COMPACTIONS}")
-    except AnalysisException:
-        return None
-    return marks.agg(F.max("through").alias("t")).first()["t"]
-
-
-def change_log(spark: SparkSession, table_path: str, through: int | None = None) -> DataFrame:
-    """The change log with a long ``batch`` column: the newest recorded
-    snapshot (as the batch it runs through) plus the later batch folders,
-    up to batch ``through`` when given."""
-    snapshot = last_compaction(spark, table_path)
-    log = spark.read.parquet(table_path).withColumn("batch", F.col("batch").cast("long"))
-    if through is not None:
-        log = log.filter(F.col("batch") <= through)
-    if snapshot is None:
-        return log
-    if through is not None and snapshot > through:
-        raise ValueError(f"a snapshot through batch {snapshot} is newer than batch {through}")
-    folded = spark.read.parquet(f"{table_path}/{SNAPSHOTS}/through={snapshot}")
-    return folded.withColumn("batch", F.lit(snapshot).cast("long")).unionByName(
-        log.filter(F.col("batch") > snapshot))
-
-
-def _compact(spark: SparkSession, table_path: str, through: int, resolve) -> int:
-    """Write ``resolve(change log up to through)`` as a snapshot, then record it.
-
-    Rerunning after a failure rewrites the same snapshot folder; the record
-    is appended last, so readers never see a half-written snapshot.
-    """
-    done = last_compaction(spark, table_path)
-    if done is not None and done >= through:
-        return done
-    snapshot = resolve(change_log(spark, table_path, through))
-    snapshot.write.mode("overwrite").parquet(f"{table_path}/{SNAPSHOTS}/through={through}")
-    spark.createDataFrame([(through,)], "through long").write.mode("append").parquet(
-        f"{table_path}/{COMPACTIONS}")
-    return through
-
-
-def _newest_per_id(log: DataFrame) -> DataFrame:
-    payload = F.struct(*[c for c in LATEST_COLUMNS if c != "id"])
-    newest = log.groupBy("id").agg(F.max_by(payload, F.col("batch")).alias("c"))
-    return newest.select("id", *[f"c.{c}" for c in LATEST_COLUMNS if c != "id"])
-
-
-def _resolve(spark: SparkSession, table_path: str, keys: list[str], resolve) -> DataFrame:
-    """``resolve`` of the change log, re-resolving only the keys that batches
-    after the newest snapshot touch: the snapshot has one resolved row per
-    key already, and its untouched rows pass through an anti-join on the
-    touched keys (few after a compaction, so broadcast) without a shuffle."""
-    log = change_log(spark, table_path)
-    snapshot = last_compaction(spark, table_path)
-    if snapshot is None:
-        return resolve(log)
-    folded = log.filter(F.col("batch") == snapshot)
-    later = log.filter(F.col("batch") > snapshot)
-    touched = later.select(*keys).distinct()
-    changed = resolve(folded.join(touched, keys, "left_semi").unionByName(later))
-    untouched = folded.join(touched, keys, "left_anti").select(*changed.columns)
-    return untouched.unionByName(changed)
-
-
-def read_latest_captures(spark: SparkSession, table_path: str) -> DataFrame:
-    """One row per id from the change log: the row of its newest batch."""
-    return _resolve(spark, table_path, ["id"], _newest_per_id)
-
-
-def compact_latest_captures(spark: SparkSession, table_path: str, through: int) -> int:
-    """Fold the latest-capture batches up to ``through`` (a committed batch)
-    into one snapshot; returns the batch the newest snapshot runs through."""
-    return _compact(spark, table_path, through, _newest_per_id)
-
-
-def first_sightings(feed_stream: DataFrame, arrival_disorder_hours: float | None = None) -> DataFrame:
-    """The first row of each (hour, tag, post) triple of timely rows.
-
-    By default every triple stays in the state store for good, which is
-    exact for files in any order. With ``arrival_disorder_hours`` = D the
-    caller promises that rows come in ``received_at`` order give or take D
-    hours, and that no post is received before it was posted. Then a
-    repeat of a triple is received at most 24 hours after its first
-    sighting (both within 24 hours of the posting time), so each triple is
-    kept until arrivals pass it by twice max(D, 24) hours and then dropped:
-    state holds the triples of the last few days instead of all history,
-    and the counts are unchanged.
-    """
-    triples = hourly_tag_posts(feed_stream, keep_received=arrival_disorder_hours is not None)
-    keys = ["window_start", "tag", "id"]
-    if arrival_disorder_hours is None:
-        return triples.dropDuplicates(keys)
-    delay = max(float(arrival_disorder_hours), float(LATE_AFTER_HOURS))
-    # Watermarks need a zoned timestamp: the wall clock read as UTC keeps
-    # the order of received_at exactly, with no daylight-saving folds.
-    arrival = F.timestamp_micros(wall_clock_micros(F.col("received_at")))
-    return (triples.withColumn("arrival", arrival).drop("received_at")
-            .withWatermark("arrival", f"{int(delay * 3600)} seconds")
-            .dropDuplicatesWithinWatermark(keys).drop("arrival"))
-
-
-def start_hashtag_trends(feed_stream: DataFrame, table_path: str, late_path: str,
-                         checkpoint: str, available_now: bool = True,
-                         compact_every: int | None = None,
-                         arrival_disorder_hours: float | None = None) -> list[StreamingQuery]:
-    """Hourly distinct-post counts per tag, plus a running count of late rows.
-
-    Streaming de-duplication keeps each (hour, tag, post) triple once in the
-    state store and emits only first sightings (append mode), so a
-    micro-batch carries only what is new. Each batch writes those firsts as
-    per-(hour, tag) increments into its own batch folder; a replayed batch
-    overwrites its folder instead of adding to it, and
-    ``read_hashtag_trends`` sums the increments. Feed files are not promised
-    to arrive in time order, so no watermark evicts state: a row may still
-    count for an old hour as long as it is at most 24 hours late. With
-    ``compact_every``, every that many batches the increments up to the
-    previous (committed) batch are summed into a snapshot. Where arrivals
-    are known to be nearly in order, ``arrival_disorder_hours`` bounds the
-    state (see ``first_sightings``).
-    """
-    firsts = first_sightings(feed_stream, arrival_disorder_hours)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        increments = batch.groupBy("window_start", "tag").agg(
-            F.count(F.lit(1)).cast("long").alias("posts")
-        )
-        increments.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
-        if _compaction_due(batch_id, compact_every):
-            compact_hashtag_trends(batch.sparkSession, table_path, batch_id - 1)
-
-    late = feed_stream.filter(F.col("timestamp").isNotNull() &
-                              is_late(F.col("received_at"), F.col("timestamp")))
-    late_counts = late.agg(F.count(F.lit(1)).cast("long").alias("late_rows"))
-    use_disk_state_store(feed_stream.sparkSession)
-    queries = []
-    for df, sink, name, mode in ((firsts, write, "trends", "append"),
-                                 (late_counts, _overwrite(late_path), "late", "complete")):
-        w = (df.writeStream.outputMode(mode)
-             .option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(sink))
-        if available_now:
-            w = w.trigger(availableNow=True)
-        queries.append(w.start())
-    return queries
-
-
-def _sum_increments(log: DataFrame) -> DataFrame:
-    return log.groupBy("window_start", "tag").agg(
-        F.sum("posts").cast("long").alias("posts")
-    ).select(F.col("window_start").cast("timestamp_ntz"), "tag", "posts")
+def late_rows(feed: DataFrame) -> DataFrame:
+    """Rows that arrived too late for the hourly tags."""
+    return feed.filter(F.col("timestamp").isNotNull() & is_late(F.col("received_at"), F.col("timestamp")))
 
 
 def read_hashtag_trends(spark: SparkSession, table_path: str) -> DataFrame:
-    """The trend table: per (hour, tag), the sum of the batch increments."""
-    return _resolve(spark, table_path, ["window_start", "tag"], _sum_increments)
-
-
-def compact_hashtag_trends(spark: SparkSession, table_path: str, through: int) -> int:
-    """Sum the trend increments up to ``through`` (a committed batch) into one
-    snapshot; returns the batch the newest snapshot runs through."""
-    return _compact(spark, table_path, through, _sum_increments)
+    """Posts per hour and tag from a table of ``hourly_tag_posts``; a post captured
+    twice counts once."""
+    uses = spark.read.schema("window_start timestamp_ntz, tag string, id string").parquet(table_path)
+    return uses.distinct().groupBy("window_start", "tag").agg(F.count("id").cast("long").alias("posts"))

@@ -33,7 +33,7 @@ def test_whole_run_from_the_command_line(spark, capsys):
     printed = capsys.readouterr().out
     assert status == 0
     assert "prepare_posts\tok\t" in printed and "run_id=cli" in printed
-    assert "current posts: batch 1" in printed
+    assert "new exports in " + table in printed
     assert cp.read_current_posts(spark, table).count() == jobs.current_posts_upsert(spark, data_dir("sf0.001")).count()
     patterns = spark.read.parquet(os.path.join(out, "patterns", "run_id=cli"))
     hashtags = {r["itemset"] for r in patterns.filter("family = 'hashtags'").collect()}

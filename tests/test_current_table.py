@@ -1,5 +1,5 @@
 """The current-posts table kept batch by batch: same rows as one merge of
-everything, idempotent, and safe against a batch stopped half-way."""
+everything, and idempotent."""
 
 from __future__ import annotations
 
@@ -42,71 +42,16 @@ def test_batches_give_the_one_shot_table_and_reapplying_changes_nothing(spark):
         table = tempfile.mkdtemp(prefix="run-current-")
         # Later exports first: the latest load wins whatever the order.
         numbers = [cp.apply_export_batch(spark, table, b) for b in reversed(_exports_in_thirds(raw))]
-        assert numbers == [1, 2, 3]
+        assert sum(numbers) == raw.select("export_id").distinct().count()
+        assert cp.apply_export_batch(spark, table, raw) == 0
         got = cp.read_current_posts(spark, table).toPandas()
         assert not diff_frames(got[want.columns.tolist()], want), scale
         assert cp.read_quarantine(spark, table).count() == quarantined
-        assert cp.apply_export_batch(spark, table, raw) == 0
-        again = cp.read_current_posts(spark, table).toPandas()
-        assert not diff_frames(again[want.columns.tolist()], want), scale
-
-
-def test_a_batch_stopped_before_its_commit_is_ignored_and_redone(spark):
-    raw = _raw(spark, "sf0.001")
-    want, _ = _want(raw)
-    first, second, third = _exports_in_thirds(raw)
-    table = tempfile.mkdtemp(prefix="run-current-crash-")
-    cp.apply_export_batch(spark, table, first)
-    # A batch 2 that wrote its delta but stopped before committing.
-    fresh, _ = cp.current_versions(second)
-    fresh.select(*cp.CURRENT_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch=2")
-    only_first, _ = _want(first)
-    got = cp.read_current_posts(spark, table).toPandas()
-    assert not diff_frames(got[only_first.columns.tolist()], only_first)
-    # The retry takes number 2 again and carries more exports than before.
-    assert cp.apply_export_batch(spark, table, second.unionByName(third)) == 2
-    got = cp.read_current_posts(spark, table).toPandas()
-    assert not diff_frames(got[want.columns.tolist()], want)
-
-
-def test_compaction_keeps_the_table_and_later_batches_add_to_it(spark):
-    raw = _raw(spark, "sf0.001")
-    want, _ = _want(raw)
-    first, second, third = _exports_in_thirds(raw)
-    table = tempfile.mkdtemp(prefix="run-current-compact-")
-    cp.apply_export_batch(spark, table, first)
-    cp.apply_export_batch(spark, table, second)
-    assert cp.compact_current_posts(spark, table) == 2
-    assert cp.compact_current_posts(spark, table) == 2
-    cp.apply_export_batch(spark, table, third)
-    got = cp.read_current_posts(spark, table).toPandas()
-    assert not diff_frames(got[want.columns.tolist()], want)
-    # Reads after the snapshot touch only the later delta.
-    assert cp._deltas(spark, table, 2, None).select("id").distinct().count() == \
-        cp.current_versions(third)[0].count()
-
-
-def test_reads_right_after_a_batch_or_a_compaction(spark):
-    raw = _raw(spark, "odd")
-    want, _ = _want(raw)
-    table = tempfile.mkdtemp(prefix="run-current-one-")
-    cp.apply_export_batch(spark, table, raw)
-    got = cp.read_current_posts(spark, table).toPandas()
-    assert not diff_frames(got[want.columns.tolist()], want)
-    cp.compact_current_posts(spark, table)
-    got = cp.read_current_posts(spark, table).toPandas()
-    assert not diff_frames(got[want.columns.tolist()], want)
 
 
-def test_automatic_compaction_every_few_batches(spark):
-    raw = _raw(spark, "sf0.001")
-    want, _ = _want(raw)
-    table = tempfile.mkdtemp(prefix="run-current-auto-")
-    for b in _exports_in_thirds(raw):
-        cp.apply_export_batch(spark, table, b, compact_every=2)
-    assert cp.last_compaction(spark, table) == 2
-    got = cp.read_current_posts(spark, table).toPandas()
-    assert not diff_frames(got[want.columns.tolist()], want)
+def test_a_new_table_is_empty(spark):
+    table = tempfile.mkdtemp(prefix="run-current-none-") + "/none"
+    assert cp.read_current_posts(spark, table).count() == cp.read_quarantine(spark, table).count() == 0
 
 
 @settings(max_examples=4, deadline=None)

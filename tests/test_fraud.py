@@ -74,3 +74,20 @@ def test_user_stats_sample_deviation(spark):
     assert round(stats["p"]["likes_variation_coeff"], 2) == 0.22
     assert round(stats["q"]["likes_variation_coeff"], 2) == 0.71
     assert stats["solo"]["std_likes"] == 0.0
+
+
+def test_accounts_become_suspicious_stay_so_or_are_cleared(spark):
+    """February has no posts, so March is compared with January; "gone" posts only once."""
+    from datetime import date, datetime
+
+    from postpulse.plans.fraud import monthly_fraud_changes
+
+    def month(export, *users):
+        return [r | {"export_id": export} for u, bad in users for r in _user(u, [500, 500], plays=[10 if bad else 5000])]
+
+    rows = month(1, ("stays", True), ("gone", True), ("late", False)) + month(3, ("stays", True), ("late", True)) + month(4, ("late", False), (None, True))
+    files = spark.createDataFrame([(i, datetime(2025, i, 9, 3)) for i in (1, 2, 3, 4)], "export_id long, exported_at timestamp_ntz")
+    got = {tuple(r) for r in monthly_fraud_changes(posts(spark, rows), files).collect()}
+    jan, mar, apr = date(2025, 1, 1), date(2025, 3, 1), date(2025, 4, 1)
+    assert got == {(jan, "stays", "new", 1), (jan, "gone", "new", 1), (mar, "stays", "continued", 1), (mar, "gone", "cleared", 0),
+                   (mar, "late", "new", 1), (apr, "stays", "cleared", 0), (apr, "late", "cleared", 0)}

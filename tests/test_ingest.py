@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from postpulse.plans.ingest import export_load_audit, upsert_current_posts, winner_key
+from postpulse.plans.ingest import export_load_audit, post_like_gains, upsert_current_posts, winner_key
 from postpulse.sources.exports import files_missing_sheet, load_export_posts
 
 T0 = dt.datetime(2025, 1, 1)
@@ -105,3 +105,21 @@ def test_winner_key_orders_like_load_time_then_row(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or dt.datetime(1, 1, 1), r[1]))
     assert got == want
+
+
+def test_like_gains_of_a_post_with_very_many_captures(spark):
+    """Nine tenths of the rows are one post's; unusable counts and ids are passed over."""
+    rows = [(i, "7", str(i * i), i // 2) for i in range(900)] + [(1000 + i, str(i), "5", i) for i in range(100, 200)]
+    rows += [(2000, "7", "NaN", 100), (2001, "7", "-1", 100), (2002, "7", "inf", 100), (2003, "7", "1,000", 100), (2004, "x7", "5", 3), (2005, None, "5", 3),
+             (2006, " 100 ", "8", 300)]
+    raw = spark.createDataFrame(rows, "row_id long, id string, likesCount string, day int").repartition(5).select(
+        "*", F.lit("a").alias("ownerUsername"), F.expr("timestamp_ntz'2025-01-01' + make_interval(0, 0, 0, day)").alias("loaded_at"))
+    got = {r["row_id"]: r for r in post_like_gains(raw).collect()}
+    assert len(got) == 900
+    for i in range(1, 900):
+        r = got[i]
+        assert (r["previous_row_id"], r["likes_gained"], r["days"]) == (i - 1, 2 * i - 1, (i + 1) % 2)
+        assert r["likes_per_day"] == (None if i % 2 else 2 * i - 1)
+    assert tuple(got[2006])[:6] == ("100", 2006, 1100, "a", 3.0, 200.0)
+    tasks = post_like_gains(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id" not in tasks

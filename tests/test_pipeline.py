@@ -139,3 +139,55 @@ def test_typed_posts_run_through_preparation_miner_and_detector(spark):
     tags = {r["itemset"] for r in hashtag_patterns(posts).collect() if "performance" not in r["itemset"]}
     assert tags == {"#latte", "#it's", "#it's + #latte"}
     assert post_anomalies(posts).orderBy("anomaly_score").first()["row_id"] == 60
+
+
+def test_posts_without_likes_get_every_summary_and_reasons(spark):
+    from helpers import raw_posts, tiers
+    from postpulse.plans.pipeline import run_analysis_on_raw
+
+    rows = [{"id": i, "ownerUsername": f"u{i % 5}", "commentsCount": i % 9, "videoPlayCount": 100 + i % 7, "caption": "x" * (i % 5),
+             "hashtags": "#a #b", "timestamp": "2025-01-01 10:00:00", "type": "Video"} for i in range(40)]
+    out = tempfile.mkdtemp(prefix="run-nolikes-")
+    raw = raw_posts(spark, rows)
+    status = {r["stage"]: r["status"] for r in run_analysis_on_raw(raw.drop("likesCount"), tiers(spark), out, "r").collect()}
+    assert status == dict.fromkeys(STAGES, "ok")
+    tables = {t: spark.read.parquet(sinks.run_location(out, t, "r")) for t in ("general_stats", "top_patterns", "anomaly_summary", "fraud_summary")}
+    assert tuple(tables["general_stats"].first())[:2] == (40, 40)
+    assert all(t.count() for t in tables.values())
+
+    few = run_analysis_on_raw(raw.drop("likesCount", "commentsCount"), tiers(spark), out, "few").collect()
+    assert [r["stage"] for r in few if r["status"] == "failed"] == ["post_anomalies"]
+    reasons = {r["stage"]: r["reason"] for r in spark.read.parquet(sinks.run_location(out, "stage_report", "few")).collect()}
+    assert "two features" in reasons["post_anomalies"] and reasons["user_anomalies"] is None
+
+
+def test_feed_analysis_counts_each_post_once(spark):
+    from postpulse import jobs
+    from postpulse.plans.pipeline import run_feed_analysis
+    from postpulse.streaming.feed import FEED_SCHEMA
+
+    root, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-feedrun-")
+    feed = spark.read.schema(FEED_SCHEMA).parquet(ex.table_path(root, "post_feed"))
+    repeated = feed.unionByName(feed.limit(20))
+    report = {r["stage"]: (r["status"], r["rows"]) for r in run_feed_analysis(repeated, ex.read_like_tiers(spark, root), out, "r").collect()}
+    assert [s for s, _ in report.values()] == ["ok"] * len(STAGES)
+    assert report["prepare_posts"][1] == report["post_anomalies"][1] == jobs.prepare_feed_posts(spark, root).count()
+
+
+def test_stored_steps_are_deleted_after_success_and_failure(spark):
+    import os
+
+    from postpulse.session import materialize, output_root, temporary_tables
+
+    steps = output_root(spark).removeprefix("file:") + "/steps"
+    before = set(os.listdir(steps)) if os.path.isdir(steps) else set()
+    with temporary_tables(spark):
+        kept = materialize(materialize(spark.range(5)), "kept", keep=True)
+    try:
+        with temporary_tables(spark):
+            materialize(spark.range(3))
+            raise KeyError("stop")
+    except KeyError:
+        pass
+    assert set(os.listdir(steps)) - before == {"kept"} - before
+    assert kept.count() == 5

@@ -34,8 +34,9 @@ def test_top_k_per_group_limits_before_shuffle(spark):
 
 
 # Plans where one task takes the rows of a step over a bounded input other
-# than a global total: the handful of popular tags, one count per label.
-BOUNDED_SINGLE_TASK = {"popular_hashtags", "nationality_share"}
+# than a global total: the handful of popular tags, one count per label, one row
+# per task of a sort, one row per calendar month.
+BOUNDED_SINGLE_TASK = {"popular_hashtags", "nationality_share", "post_like_gains", "monthly_fraud_changes"}
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
 

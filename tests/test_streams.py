@@ -10,181 +10,91 @@ from pyspark.sql import functions as F
 
 from compare import diff_frames
 from conftest import data_dir
+from postpulse.operators.forest import FittedForest
+from postpulse.plans import anomalies as an
+from postpulse.plans.prepare import with_engagement_ratios
 from postpulse.streaming import feed as fd
+from postpulse.streaming import scores as sc
 
 
 @pytest.fixture(scope="module")
-def feed_parts(spark):
+def feed(spark):
+    return spark.read.parquet(os.path.join(data_dir("sf0.001"), "post_feed.parquet"))
+
+
+@pytest.fixture(scope="module")
+def folder(spark, feed):
     """The small feed split into four files by arrival order."""
-    feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "post_feed.parquet"))
-    folder = tempfile.mkdtemp(prefix="run-feed-")
-    feed.repartitionByRange(4, "feed_seq").write.mode("overwrite").parquet(folder)
-    return folder, feed
+    path = tempfile.mkdtemp(prefix="run-feed-")
+    feed.repartitionByRange(4, "feed_seq").write.mode("append").parquet(path)
+    return path
+
 
+def append(spark, folder, base, transform=lambda rows: rows, per_trigger=1):
+    stream = fd.read_feed_stream(spark, folder, files_per_trigger=per_trigger)
+    fd.start_append(transform(stream), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return f"{base}/table"
 
-def _run_latest(spark, folder, files_per_trigger, base):
-    stream = fd.read_feed_stream(spark, folder, files_per_trigger=files_per_trigger)
-    q = fd.start_latest_captures(stream, f"{base}/table", f"{base}/ckpt")
-    q.awaitTermination()
-    return q
 
+def in_two_runs(spark, feed, transform=lambda rows: rows):
+    """Half of the feed, a stop, then the other half in a second run of the stream."""
+    path, base = tempfile.mkdtemp(prefix="run-halves-"), tempfile.mkdtemp(prefix="run-resume-")
+    for half in (0, 1):
+        feed.filter(F.col("feed_seq") % 2 == half).coalesce(2).write.mode("append").parquet(path)
+        table = append(spark, path, base, transform)
+    return table
 
-def test_latest_capture_in_any_batching(spark, feed_parts):
-    folder, feed = feed_parts
+
+def test_latest_capture_in_any_batching(spark, feed, folder):
     want = fd.latest_captures(feed).toPandas()
     for per_trigger in (1, 4):
-        base = tempfile.mkdtemp(prefix="run-latest-")
-        q = _run_latest(spark, folder, per_trigger, base)
-        got = fd.read_latest_captures(spark, f"{base}/table").select(*want.columns).toPandas()
-        assert not diff_frames(got, want)
-        assert len(q.recentProgress) >= 1
-
-
-def test_restart_resumes_without_double_counting(spark, feed_parts):
-    folder, feed = feed_parts
-    base = tempfile.mkdtemp(prefix="run-resume-")
-    _run_latest(spark, folder, 1, base)
-    _run_latest(spark, folder, 1, base)
-    got = fd.user_totals(fd.read_latest_captures(spark, f"{base}/table")).toPandas()
-    want = fd.user_totals(fd.latest_captures(feed)).toPandas()
-    assert not diff_frames(got[want.columns.tolist()], want)
-
-
-def test_hashtag_trends_drop_late_rows(spark, feed_parts):
-    folder, feed = feed_parts
-    base = tempfile.mkdtemp(prefix="run-trends-")
-    stream = fd.read_feed_stream(spark, folder, files_per_trigger=1)
-    for q in fd.start_hashtag_trends(stream, f"{base}/trends", f"{base}/late", f"{base}/ckpt"):
-        q.awaitTermination()
-    got = fd.read_hashtag_trends(spark, f"{base}/trends").toPandas()
-    want = (fd.hourly_tag_posts(feed).distinct().groupBy("window_start", "tag").count()
-            .withColumnRenamed("count", "posts").toPandas())
-    assert not diff_frames(got, want)
-    late = spark.read.parquet(f"{base}/late").first()["late_rows"]
-    expected_late = feed.filter("timestamp is not null and received_at > timestamp + interval 24 hours").count()
-    assert late == expected_late
-
-
-def _split_feed(feed, parts):
-    """Write the feed's first and second half by ``feed_seq`` as separate folders
-    of ``parts`` files each."""
-    cut = feed.approxQuantile("feed_seq", [0.5], 0.0)[0]
-    halves = []
-    for cond in (f"feed_seq <= {cut}", f"feed_seq > {cut}"):
-        folder = tempfile.mkdtemp(prefix="run-half-")
-        feed.filter(cond).repartitionByRange(parts, "feed_seq").write.mode("overwrite").parquet(folder)
-        halves.append(folder)
-    return halves
-
-
-def _feed_folder_from(halves):
-    """One stream folder that first holds the files of ``halves[0]``."""
-    folder = tempfile.mkdtemp(prefix="run-feedin-")
-    for name in os.listdir(halves[0]):
-        if name.endswith(".parquet"):
-            os.link(os.path.join(halves[0], name), os.path.join(folder, "a-" + name))
-    return folder
-
-
-def _add_files(folder, half):
-    for name in os.listdir(half):
-        if name.endswith(".parquet"):
-            os.link(os.path.join(half, name), os.path.join(folder, "b-" + name))
-
-
-def test_compacted_latest_captures_match_across_restart(spark):
-    feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "post_feed.parquet"))
-    halves = _split_feed(feed, 2)
-    folder = _feed_folder_from(halves)
-    base = tempfile.mkdtemp(prefix="run-compact-")
-    table = f"{base}/table"
-
-    def run():
-        stream = fd.read_feed_stream(spark, folder, files_per_trigger=1)
-        fd.start_latest_captures(stream, table, f"{base}/ckpt",
-                                 compact_every=1).awaitTermination()
-
-    run()
-    assert fd.last_compaction(spark, table) == 0
-    _add_files(folder, halves[1])
-    run()
-    assert fd.last_compaction(spark, table) == 2
-    want = fd.latest_captures(feed).toPandas()
-    got = fd.read_latest_captures(spark, table).select(*want.columns).toPandas()
-    assert not diff_frames(got, want)
-    # Compacting through the last batch leaves one row per id to read.
-    assert fd.compact_latest_captures(spark, table, 3) == 3
-    assert fd.compact_latest_captures(spark, table, 2) == 3
-    log = fd.change_log(spark, table)
-    assert log.count() == len(want)
-    got = fd.read_latest_captures(spark, table).select(*want.columns).toPandas()
-    assert not diff_frames(got, want)
+        table = append(spark, folder, tempfile.mkdtemp(prefix="run-latest-"), per_trigger=per_trigger)
+        assert not diff_frames(fd.latest_captures(fd.read_captures(spark, table)).toPandas(), want)
 
 
-def test_compacted_hashtag_trends_sum_once(spark, feed_parts):
-    folder, feed = feed_parts
-    base = tempfile.mkdtemp(prefix="run-trendsnap-")
-    stream = fd.read_feed_stream(spark, folder, files_per_trigger=1)
-    for q in fd.start_hashtag_trends(stream, f"{base}/trends", f"{base}/late", f"{base}/ckpt",
-                                     compact_every=2):
-        q.awaitTermination()
-    assert fd.last_compaction(spark, f"{base}/trends") == 1
-    want = (fd.hourly_tag_posts(feed).distinct().groupBy("window_start", "tag").count()
-            .withColumnRenamed("count", "posts").toPandas())
-    got = fd.read_hashtag_trends(spark, f"{base}/trends").toPandas()
-    assert not diff_frames(got, want)
-    fd.compact_hashtag_trends(spark, f"{base}/trends", 3)
-    assert fd.change_log(spark, f"{base}/trends").count() == len(want)
-    got = fd.read_hashtag_trends(spark, f"{base}/trends").toPandas()
-    assert not diff_frames(got, want)
+def test_restart_resumes_without_losing_or_repeating_rows(spark, feed):
+    got = fd.read_captures(spark, in_two_runs(spark, feed))
+    assert sorted(r[0] for r in got.select("feed_seq").collect()) == sorted(r[0] for r in feed.select("feed_seq").collect())
 
 
-def test_uncompacted_table_has_no_snapshot(spark, feed_parts):
-    folder, _ = feed_parts
-    base = tempfile.mkdtemp(prefix="run-nosnap-")
-    _run_latest(spark, folder, 4, base)
-    assert fd.last_compaction(spark, f"{base}/table") is None
-
-
-def test_state_store_defaults_to_rocksdb_but_keeps_a_chosen_provider(spark):
-    key = fd.STATE_PROVIDER_CONF
-    before = spark.conf.get(key, None)
-    chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-    try:
-        spark.conf.unset(key)
-        fd.use_disk_state_store(spark)
-        assert spark.conf.get(key) == fd.ROCKSDB_PROVIDER
-        spark.conf.set(key, chosen)
-        fd.use_disk_state_store(spark)
-        assert spark.conf.get(key) == chosen
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
-def test_bounded_trend_state_gives_the_same_counts(spark):
-    """With arrivals in received_at order, the watermark-bounded state drops
-    old triples yet counts exactly what the unbounded state counts."""
-    feed = spark.read.parquet(os.path.join(data_dir("sf0.01"), "post_feed.parquet"))
-    folder = tempfile.mkdtemp(prefix="run-feed-arrival-")
-    # Files are read in the order they were written: one append per day
-    # range of received_at, so arrivals come in order.
-    day = F.to_date("received_at")
-    edges = feed.select(F.percentile(F.unix_date(day), [i / 12 for i in range(1, 12)])).first()[0]
-    bucket = sum((F.unix_date(day) > F.lit(e)).cast("int") for e in edges)
-    for b in range(12):
-        feed.filter(bucket == b).coalesce(1).write.mode("append").parquet(folder)
-    base = tempfile.mkdtemp(prefix="run-trends-bounded-")
-    stream = fd.read_feed_stream(spark, folder, files_per_trigger=1)
-    queries = fd.start_hashtag_trends(stream, f"{base}/trends", f"{base}/late", f"{base}/ckpt",
-                                      arrival_disorder_hours=1)
-    for q in queries:
-        q.awaitTermination()
+def test_hashtag_trends_drop_late_rows(spark, feed):
     want = (fd.hourly_tag_posts(feed).distinct().groupBy("window_start", "tag").count()
             .withColumnRenamed("count", "posts").toPandas())
-    got = fd.read_hashtag_trends(spark, f"{base}/trends").toPandas()
+    got = fd.read_hashtag_trends(spark, in_two_runs(spark, feed, fd.hourly_tag_posts)).toPandas()
     assert not diff_frames(got, want)
-    kept = queries[0].lastProgress["stateOperators"][0]["numRowsTotal"]
-    assert 0 < kept < fd.hourly_tag_posts(feed).distinct().count()
+    late = feed.filter("timestamp is not null and received_at > timestamp + interval 24 hours").count()
+    assert fd.late_rows(feed).count() == late > 0
+
+
+def posts(spark, rows):
+    return spark.createDataFrame([(i, float(a), float(b), float(c)) for i, (a, b, c) in enumerate(rows)],
+                                 "row_id long, likesCount double, commentsCount double, videoPlayCount double")
+
+
+def test_saved_detector_scores_feed_posts_like_exported_ones(spark, feed):
+    exported = posts(spark, [(10 + i % 37, i % 7, 100 + i % 11) for i in range(400)] + [(9e6, 1, 2)])
+    path = tempfile.mkdtemp(prefix="run-detector-") + "/detector"
+    an.fit_post_detector(exported).save(spark, path)
+    detector = FittedForest.load(spark, path)
+    want = {r["row_id"]: (r["anomaly_score"], r["is_anomaly"]) for r in an.post_anomalies(exported).collect()}
+    again = with_engagement_ratios(exported).select("row_id", detector.score(spark).alias("s"))
+    assert {r["row_id"]: (r["s"], r["s"] < 0) for r in again.collect()} == want
+
+    # The same counts as feed captures; post "0" is captured again later, post "1" has lost its likes.
+    base = feed.limit(1).drop("feed_seq", "id", "likesCount", "commentsCount", "videoPlayCount", "received_at")
+    rows = exported.select(F.col("row_id").alias("feed_seq"), F.col("row_id").cast("string").alias("id"),
+                           *[F.col(c).cast("long") for c in ("likesCount", "commentsCount", "videoPlayCount")],
+                           F.lit("2025-01-01").cast("timestamp_ntz").alias("received_at"))
+    later = [(1000, "0", 9_000_000, 1, 2), (1001, "1", None, 3, 4), (1002, "2", 5, None, None)]
+    later = spark.createDataFrame(later, "feed_seq long, id string, likesCount long, commentsCount long, videoPlayCount long").withColumn(
+        "received_at", F.expr("timestamp_ntz'2025-01-02' - make_interval(0, 0, 0, if(id = '2', 9, 0))"))
+    captures = rows.unionByName(later).crossJoin(base).select(*feed.columns)
+    got = {r["id"]: (r["anomaly_score"], r["is_anomaly"]) for r in
+           sc.read_scores(spark, in_two_runs(spark, captures, lambda f: sc.score_captures(f, detector))).collect()}
+    expected = {str(k): v for k, v in want.items() if k != 1} | {"0": want[400]}
+    assert got == expected
+
+
+def test_a_detector_needs_rows(spark):
+    with pytest.raises(ValueError, match="without rows"):
+        an.fit_post_detector(posts(spark, []))
