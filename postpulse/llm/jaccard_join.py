@@ -9,8 +9,10 @@ of groups. Only surviving pairs are expanded to their members and verified on
 the whole sets.
 
 Large families of copies never become all pairs: each class is first verified
-against one representative of its group and one hub per shingle. Only pairs that those links leave in different components are then
-compared, all of them, so no link between components is missed.
+against one representative of its group and one hub per shingle. Only pairs that those links
+leave in different components are then compared, all of them, so no link between components is missed.
+A bitmap of every set, each bit the parity of the shingles that hash to it, tells a least number of
+shingles in which two sets differ; it rules most pairs out before whole sets are loaded.
 """
 
 from __future__ import annotations
@@ -20,17 +22,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import connected_components
-from postpulse.llm.tables import free_name, stored
+from postpulse.llm.tables import deletes_steps, free_name, stored
 from postpulse.llm.words import distinct_shingles, mix, shingle_hashes, text_words
 
 #: Shingles are counted in this many hash buckets, whatever the corpus holds;
 #: the counts only set the order in which a set's shingles are indexed.
 COUNT_BUCKETS = 1 << 20
 _BLOCK = 1 << 14
+#: 64-bit words of the parity bitmap of a set.
+PARITY_WORDS = 8
 
 
 def _bucket(h: np.ndarray) -> np.ndarray:
@@ -76,9 +80,22 @@ def _signatures(h: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64))
 
 
+def _parities(rows: np.ndarray, h: np.ndarray, n_rows: int) -> pa.Array:
+    """For each row's set, ``PARITY_WORDS`` 64-bit words; every bit is the parity of the hashes that fall on it."""
+    h = mix(h)
+    words = rows * PARITY_WORDS + ((h >> np.uint64(6)) % np.uint64(PARITY_WORDS)).astype(np.int64)
+    order = np.argsort(words, kind="stable")
+    words, bits = words[order], (np.uint64(1) << (h[order] & np.uint64(63)))
+    out = np.zeros(n_rows * PARITY_WORDS, np.uint64)
+    if len(words):
+        edges = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+        out[words[edges]] = np.bitwise_xor.reduceat(bits, edges)
+    return pa.ListArray.from_arrays(np.arange(0, len(out) + 1, PARITY_WORDS, dtype=np.int32), out.view(np.int64))
+
+
 def _prefixes(texts: DataFrame, width: int, percent: int, ranks) -> DataFrame:
-    """(id, text_hash, n, set_id, prefix) for each (id, text) row: the set's size, a
-    64-bit signature of the set and its first shingles in the global order."""
+    """(id, text_hash, n, set_id, parity, prefix) for each (id, text) row: the set's size, a
+    64-bit signature and the parity bitmap of the set, and its first shingles in the global order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order_of = ranks.value
@@ -93,11 +110,11 @@ def _prefixes(texts: DataFrame, width: int, percent: int, ranks) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(take)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), batch.column(2).slice(lo, hi - lo), pa.array(n.astype(np.int64)),
-                     _signatures(h, first), pa.ListArray.from_arrays(ends, kept.view(np.int64))],
-                    names=["id", "text_hash", "n", "set_id", "prefix"])
+                     _signatures(h, first), _parities(rows, h, hi - lo), pa.ListArray.from_arrays(ends, kept.view(np.int64))],
+                    names=["id", "text_hash", "n", "set_id", "parity", "prefix"])
 
     return texts.select("id", "text", F.xxhash64("text")).mapInArrow(
-        run, f"id {texts.schema['id'].dataType.simpleString()}, text_hash bigint, n bigint, set_id bigint, "
+        run, f"id {texts.schema['id'].dataType.simpleString()}, text_hash bigint, n bigint, set_id bigint, parity array<bigint>, "
              "prefix array<bigint>")
 
 
@@ -132,6 +149,7 @@ def _similar(pairs: DataFrame, names: DataFrame, texts: DataFrame, width: int, p
             .select("a", "b"))
 
 
+@deletes_steps
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: its id, ``text_hash``, ``n_shingles`` and ``component_id``.
@@ -152,19 +170,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ranks = spark.sparkContext.broadcast(shingle_ranks(texts.select("text"), width))
     rows = stored(_prefixes(texts, width, percent, ranks), "prefixes")
     some = rows.where("n > 0")
-    names = some.groupBy("set_id").agg(F.min("id").alias("id"))
 
     # One row per distinct set, with those shingles of its prefix that another set's prefix holds.
-    tokens = (some.join(names, (some["set_id"] == names["set_id"]) & some["id"].eqNullSafe(names["id"]), "left_semi")
-              .select("set_id", "n", F.posexplode("prefix").alias("place", "token")).distinct())
-    tokens = stored(tokens, "tokens")
+    one = stored(some.groupBy("set_id").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "parity", "prefix")]), "distinct_sets")
+    names, bitmaps = one.select("set_id", "id"), one.select("set_id", "parity")
+    tokens = one.select("set_id", "n", F.posexplode("prefix").alias("place", "token"))
     common = tokens.groupBy("token").count().where("count > 1")
     sets = (tokens.join(common, "token").groupBy("set_id", "n")
             .agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("found"), F.sum("count").alias("typical"))
             .select("set_id", "n", "typical", F.col("found.token").alias("prefix"),
                     F.transform("found", lambda x, i: F.col("n") - x["place"] + i).alias("most_shared")))
     groups = sets.groupBy("n", "prefix").agg(F.min("set_id").alias("group_id"))
-    member = stored(sets.join(groups, ["n", "prefix"]), "members")
+    member = stored(sets.join(groups, ["n", "prefix"]).join(bitmaps, "set_id"), "members")
+    # Bits that all sets of a group have, and bits that any of them has.
+    masks = member.groupBy("group_id").agg(*[f(F.col("parity")[i]).alias(f"{name}{i}") for i in range(PARITY_WORDS)
+                                             for f, name in ((F.bit_and, "all"), (F.bit_or, "any"))])
     # All sets have one order, so what two sets share before a shingle of both prefixes lies in
     # both prefixes too. Only the shingles before it that no other prefix holds are surely not
     # shared; those behind it may lie behind the other set's prefix.
@@ -175,6 +195,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         most = F.least(f"{x}.most_shared", f"{y}.most_shared")
         return (100 + percent) * most >= percent * (F.col(f"{x}.n") + F.col(f"{y}.n"))
 
+    def close(differing: Column, sizes: Column) -> Column:
+        return (100 + percent) * differing <= (100 - percent) * sizes
+
+    def masks_differ(x: str, y: str) -> Column:
+        """Bits in which every set of one group differs from every set of the other."""
+        def one(i: int, a: str, b: str) -> Column:
+            return F.col(f"{a}.all{i}").bitwiseAND(F.bitwise_not(F.col(f"{b}.any{i}")))
+        return sum((F.bit_count(one(i, x, y).bitwiseOR(one(i, y, x))) for i in range(PARITY_WORDS)), F.lit(0))
+
+    differing = sum((F.bit_count(F.col("ba")[i].bitwiseXOR(F.col("bb")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+
     def pair(x, y):
         return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
@@ -187,23 +218,30 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     near = (banded.alias("x").join(hubs.alias("y"), ["token", "band"]).where(fits("x", "y"))
             .select(F.col("x.group_id").alias("group_id"), F.col("y.group_id").alias("hub_id")).distinct())
     near = near.unionByName(groups.select("group_id", F.col("group_id").alias("hub_id"))).distinct()
-    first = (member.select("set_id", "group_id").join(near, "group_id").where("set_id <> hub_id")
+    hubs = member.select(F.col("set_id").alias("hub_id"), F.col("n").alias("nb"), F.col("parity").alias("bb"))
+    first = (member.select("set_id", "group_id", F.col("n").alias("na"), F.col("parity").alias("ba")).join(near, "group_id")
+             .where("set_id <> hub_id").join(hubs, "hub_id").where(close(differing, F.col("na") + F.col("nb")))
              .select(*pair("set_id", "hub_id")).distinct())
     links = stored(_similar(first, names, texts, width, percent), "links")
     parts = connected_components(links)
 
     # Then every pair of groups that is still in different components, member by member.
     placed = stored(member.join(parts, member["set_id"] == parts["node"], "left")
-                    .select("set_id", "group_id", F.coalesce("component", "set_id").alias("part")), "placed")
+                    .select("set_id", "group_id", F.coalesce("component", "set_id").alias("part"), "n", "parity"), "placed")
     spread = placed.groupBy("group_id").agg(F.min("part").alias("lo"), F.max("part").alias("hi"))
     keyed = heads.join(spread, "group_id").select("group_id", "n", "most_shared", "lo", "hi", "token")
+    # A shingle whose groups all lie in one component links nothing more.
+    open_tokens = keyed.groupBy("token").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo < hi").select("token")
+    keyed = stored(keyed.join(open_tokens, "token", "left_semi").join(masks, "group_id"), "open")
     between = (keyed.alias("x").join(keyed.alias("y"), "token")
                .where((F.col("x.group_id") < F.col("y.group_id")) & fits("x", "y")
-                      & (F.least("x.lo", "y.lo") < F.greatest("x.hi", "y.hi")))
+                      & (F.least("x.lo", "y.lo") < F.greatest("x.hi", "y.hi"))
+                      & close(masks_differ("x", "y"), F.col("x.n") + F.col("y.n")))
                .select(F.col("x.group_id").alias("ga"), F.col("y.group_id").alias("gb")).distinct())
     within = spread.where("lo < hi").select(F.col("group_id").alias("ga"), F.col("group_id").alias("gb"))
-    rest = (between.unionByName(within).join(placed.toDF("sa", "ga", "pa"), "ga").join(placed.toDF("sb", "gb", "pb"), "gb")
-            .where((F.col("pa") != F.col("pb")) & ((F.col("ga") != F.col("gb")) | (F.col("sa") < F.col("sb"))))
+    rest = (between.unionByName(within).join(placed.toDF("sa", "ga", "pa", "na", "ba"), "ga").join(placed.toDF("sb", "gb", "pb", "nb", "bb"), "gb")
+            .where((F.col("pa") != F.col("pb")) & ((F.col("ga") != F.col("gb")) | (F.col("sa") < F.col("sb")))
+                   & close(differing, F.col("na") + F.col("nb")))
             .select(*pair("sa", "sb")))
     more = _similar(rest, names, texts, width, percent)
     whole = stored(connected_components(links.unionByName(more)), "components")
@@ -211,10 +249,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = (names.join(whole, names["set_id"] == whole["node"], "left")
              .select("set_id", "id", F.coalesce("component", "set_id").alias("part")))
     lowest = named.groupBy("part").agg(F.min("id").alias("component_id"))
-    named = stored(named.join(lowest, "part").select("set_id", "component_id"), "named")
-    return rows.join(named, "set_id", "left").select(
+    named = named.join(lowest, "part").select("set_id", "component_id")
+    return stored(rows.join(named, "set_id", "left").select(
         F.col("id").alias(id_col), "text_hash", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")), "groups", keep=True)
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
