@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.benchmark_leaks import find_leaks
 from postpulse.llm.jaccard_join import near_duplicate_groups, one_of_each_group
 from postpulse.llm.log_bilinear import score_texts
-from postpulse.llm.neighbour_votes import vote_on_quality
+from postpulse.llm.neighbour_votes import labelled_texts, vote_on_quality
 from postpulse.llm.page_language import identify_languages
 from postpulse.llm.quality_rules import apply_quality_rules
 from postpulse.llm.repeated_bytes import remove_repeated_bytes
@@ -21,7 +21,7 @@ from postpulse.llm.section_tokens import count_section_tokens
 from postpulse.llm.source_mix import mix_sources
 from postpulse.llm.tables import free_name, read_table
 from postpulse.llm.token_blocks import read_token_table, write_token_table
-from postpulse.session import scratch_path
+from postpulse.session import scratch_path, temporary_tables
 
 
 def id_remainder(column: str, modulus: int):
@@ -57,8 +57,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document by votes of labelled ones; a quarter of the ids is held out."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where(~F.coalesce(id_remainder("doc_id", 4) == 2, F.lit(False)))
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    return vote_on_quality(docs, known).select(
+    with temporary_tables(spark):
+        scored = vote_on_quality(docs, labelled_texts(docs, labels))
+    return scored.select(
         "doc_id", F.coalesce(id_remainder("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
@@ -70,7 +71,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without 400-byte strings that occur elsewhere."""
-    return remove_repeated_bytes(read_table(spark, tables_dir, "documents")).drop("kept")
+    out = remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    # A cut inside a character leaves a replacement character in the text.
+    return out.withColumn("kept", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,10 +101,10 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that labelled neighbours vote good (score of at least 0.7)."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    known = docs.select("doc_id", "text").join(labels, "doc_id")
     score = free_name(docs, "score")
-    return vote_on_quality(docs, known, keep=docs.columns, score_col=score).where(F.col(score) >= 0.7).drop(score)
+    with temporary_tables(spark):
+        scored = vote_on_quality(docs, labelled_texts(docs, read_table(spark, tables_dir, "labels")), keep=docs.columns, score_col=score)
+    return scored.where(F.col(score) >= 0.7).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

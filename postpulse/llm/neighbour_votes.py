@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from postpulse.llm.tables import deletes_steps, stored
 from postpulse.llm.words import Words, shingle_hashes, text_words
 
 WORD_TERMS, SHAPE_TERMS = 2048, 200
@@ -80,6 +81,18 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 2000, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "quality") -> DataFrame:
+    """(text, label) of up to ``most`` labelled ids of each label, those with the smallest
+    hash. Only these ids travel; the texts of ``docs`` stay where they are."""
+    ids = [labels.where(F.col(label_col) == label).select(F.col(id_col).alias("known_id"), F.lit(label).alias("label"))
+           .where("known_id is not null").distinct().orderBy(F.xxhash64("known_id"), "known_id").limit(most) for label in (0, 1)]
+    known = F.broadcast(ids[0].unionByName(ids[1]))
+    return stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, F.col("id") == F.col("known_id"))
+                  .select("text", "label"), "labelled")
+
+
+@deletes_steps
 def vote_on_quality(docs: DataFrame, labelled: DataFrame, label_col: str = "label", id_col: str = "doc_id",
                     text_col: str = "text", most_labelled: int = 2000, rank: int = 48, neighbours: int = 25,
                     keep: list[str] | None = None, score_col: str = "score") -> DataFrame:

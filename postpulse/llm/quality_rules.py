@@ -118,9 +118,11 @@ def repeated_words(words: Words, width: int = 3) -> np.ndarray:
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_words: int = 50, max_repeat_percent: int = 50, min_log_ratio: float = -0.35) -> DataFrame:
+                        min_words: int = 50, max_repeat_percent: int = 50, min_log_ratio: float = -0.35,
+                        most_trusted: int = 20_000) -> DataFrame:
     """Counts, score and verdict for each row of ``docs``; ``trusted`` lists the ids of
-    documents whose text is known to be good.
+    documents whose text is known to be good; up to ``most_trusted`` ids are learnt from, those
+    with the smallest hash.
 
     A document fails the base rules with fewer than ``min_words`` words or with over
     ``max_repeat_percent`` of its words in repeated three-word runs. It is kept if it
@@ -131,6 +133,8 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_
     """
     spark = docs.sparkSession
     good = trusted.select(F.col(id_col).alias("good_id")).where("good_id is not null").distinct()
+    # Few enough to be sent to every task, so that no text is moved.
+    good = F.broadcast(good.orderBy(F.xxhash64("good_id"), "good_id").limit(most_trusted))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marked = texts.join(good, texts["id"] == good["good_id"], "left").select("text", F.col("good_id").isNotNull())
     ratios = spark.sparkContext.broadcast(run_log_ratios(marked))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.tables import stored
+from postpulse.llm.tables import deletes_steps, stored
 from postpulse.llm.words import _BYTE_VALUES, mix, power_tables, slices, text_buffer
 
 RUN = 64
@@ -129,6 +129,7 @@ def _matrix(parts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(p.ljust(width, b"\0") for p in parts), np.uint8).reshape(len(parts), width), sizes
 
 
+@deletes_steps
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256``, ``kept``) for every row.
 
@@ -212,7 +213,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc
     spans = (chosen.repartition("run").sortWithinPartitions("run").mapInArrow(compare, "key string, start int, stop int")
              .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")))
     whole = copies.where("copies > 1").select("key", F.lit(True).alias("whole"))
-    marks = stored(spans.join(whole, "key", "full"), "spans")
+    marks = stored(spans.join(whole, "key", "full"), "spans", keep=True)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

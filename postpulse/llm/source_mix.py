@@ -65,7 +65,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, id_col: str =
     rates = source_rates(docs, targets, source_col, text_col).select(
         F.col("source").alias(key), F.struct(whole.alias("whole"), poisson_steps(F.col("rate") - whole).alias("steps")).alias(rate))
     # Stored, so that Spark knows the table's size and needs no shuffle of the documents to join a small one.
-    rates = stored(rates, "source_rates")
+    rates = stored(rates, "source_rates", keep=True)
     drawn = docs.join(rates, docs[source_col].eqNullSafe(rates[key])).drop(key)
     uniform = _uniform(F.lit(seed), id_col, text_col)
     count = (F.col(rate)["whole"] + F.size(F.filter(F.col(rate)["steps"], lambda s: s < uniform))).cast("int")
