@@ -26,7 +26,7 @@ BLOCK = 1024
 #: Share of a block's differences that the packed width must hold.
 WIDTH_QUANTILE = 0.95
 #: Words whose ids a worker remembers between texts; only a cache.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
