@@ -20,6 +20,10 @@ from postpulse.plans import ingest as ing
 from postpulse.plans import patterns as pt
 from postpulse.plans import prepare as pr
 from postpulse.plans import profiles as pf
+from postpulse.plans import explanations as exp
+from postpulse.plans import forecasts as fc
+from postpulse.plans import like_levels as lv
+from postpulse.plans import suggestions as sg
 from postpulse.plans.feed_posts import prepare_feed_posts as prepared_feed
 from postpulse.plans.pipeline import run_analysis as run_whole_analysis
 from postpulse.plans.pipeline import run_feed_analysis as run_whole_feed_analysis
@@ -133,8 +137,30 @@ def post_like_gains(spark: SparkSession, root: str) -> DataFrame:
     return ing.post_like_gains(ex.read_raw_posts(spark, root, keep_loaded_at=True))
 
 
+def like_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When each account's usual number of likes changed most, each post counted at its latest export."""
+    latest, _ = ing.current_versions(ex.read_raw_posts(spark, root, keep_loaded_at=True))
+    return lv.like_level_shifts(processed_posts(spark, root).join(latest.select("row_id"), "row_id", "left_semi"), S)
+
+
+def forecast_post_likes(spark: SparkSession, root: str) -> DataFrame:
+    """Learn likes from the first four fifths of the posts by time, save the model, and compare the
+    later posts with what the saved model expects of them."""
+    past, later = fc.split_by_time(processed_posts(spark, root), S)
+    if past.isEmpty():
+        return later.selectExpr("row_id", "likesCount", "likesCount as expected_likes", "likesCount as performance")
+    path = scratch_path(spark, "like_forecast")
+    fc.learn_likes(past, S).save(path)
+    return fc.LikeForecast.load(spark, path).forecast(later)
+
+
 # ------------------------------------------------------------ baskets and patterns
 
+def suggest_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags that each account could add, from accounts with similar ones."""
+    return sg.suggest_hashtags(processed_posts(spark, root), S)
+
+
 def hashtag_baskets(spark: SparkSession, root: str) -> DataFrame:
     return pt.hashtag_baskets(processed_posts(spark, root), S)
 
@@ -338,6 +364,11 @@ def post_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return an.post_anomalies(processed_posts(spark, root), S)
 
 
+def explain_post_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Which features made each outlier post one, and by how much."""
+    return exp.explain_post_anomalies(processed_posts(spark, root), S)
+
+
 def user_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return an.user_anomalies(processed_posts(spark, root), S)
 

@@ -82,6 +82,17 @@ def exact_quantile(df: DataFrame, column: str, q: float) -> float | None:
     return v_lo if v_lo == v_hi else v_lo + (pos - k_lo) * (v_hi - v_lo)
 
 
+def value_reached_by(df: DataFrame, column: str, percent: int) -> float | None:
+    """The smallest value of ``column`` that at least ``percent`` % of its non-null values do not
+    exceed; None without values. Callers should pass a materialised input."""
+    values = df.select(F.col(column).cast("double").alias("x")).filter(F.col("x").isNotNull())
+    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+    if not stats["n"]:
+        return None
+    k = -(-percent * stats["n"] // 100) - 1
+    return _kth_smallest(values, max(k, 0), stats["lo"], stats["hi"], 0, stats["n"])
+
+
 def approx_quantile(df: DataFrame, column: str, q: float,
                     accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """One-row ``threshold``: a value of ``column`` whose rank is within

@@ -71,3 +71,24 @@ def with_previous_row(df: DataFrame, group: str, order: list[str], columns: list
     joined = ranged.withColumn("_before", here).join(F.broadcast(borders), "_range")
     before = F.coalesce("_before", "_border")
     return joined.withColumn(name, F.when(before["group"] == F.col(group), before["values"])).drop("_pos", "_range", "_before", "_border")
+
+
+def with_totals_before(df: DataFrame, group: str, order: list[str], columns: list[str]) -> DataFrame:
+    """``df`` with ``<column>_before`` for each of the ``columns``: its sum over the rows before in
+    the same group, under ``order`` (a total order within each group); 0 for a group's first row.
+
+    Rows are range-partitioned by group and order, so a group with very many rows spreads over
+    several tasks. Only the group that a range begins with can have rows in ranges before it, so
+    what is carried over the borders is at most one row per range.
+    """
+    keys = [group, *order]
+    ranged = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                         .withColumn("_pos", F.monotonically_increasing_id())).withColumn("_range", F.shiftright("_pos", 33))
+    parts = ranged.groupBy(group, "_range").agg(*[F.sum(c).alias(c) for c in columns])
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(F.col(group).alias("_group"), F.col("_range").alias("_to"), F.count("*").over(earlier).alias("_ranges"),
+                           *[F.sum(c).over(earlier).alias(f"_carried_{c}") for c in columns]).filter("_ranges > 0")
+    here = Window.partitionBy("_range", group).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.select("*", *[F.coalesce(F.sum(c).over(here), F.lit(0)).alias(f"{c}_before") for c in columns])
+    joined = summed.join(F.broadcast(carried), (F.col("_range") == F.col("_to")) & (F.col(group) == F.col("_group")), "left")
+    return joined.select(*df.columns, *[(F.col(f"{c}_before") + F.coalesce(f"_carried_{c}", F.lit(0))).alias(f"{c}_before") for c in columns])

@@ -79,6 +79,15 @@ class Settings:
     # rising tags: window length in days and growth needed over the window before
     rising_window_days: int = 28
     rising_factor: float = 2.0
+    # like levels: posts needed on each side of a shift
+    level_min_posts: int = 5
+    # hashtag suggestions per account
+    suggested_tags: int = 5
+    # like forecasts: share of posts to learn from, hash slots of traits, ridge penalty, weight of the mean
+    forecast_learn_percent: int = 80
+    forecast_trait_slots: int = 1024
+    forecast_ridge: float = 0.3
+    forecast_prior_posts: float = 0.3
     # dashboards
     histogram_bins: int = 50
     top_n: int = 10
