@@ -38,7 +38,7 @@ SENT_WORDS = 1 << 20
 #: Words with a class, and with a context, of their own for each fourth root of the tokens.
 TOP_GROWTH, CONTEXT_GROWTH = 32, 4
 ENDINGS, WIDTH = 64, 16
-NOISE, BATCH, RATE, ROUNDS = 64, 512, 0.05, 4
+NOISE, BATCH, RATE, ROUNDS = 64, 2048, 0.1, 4
 #: Tokens that a unit learns from for each weight of the model.
 UNIT_TOKENS = 16
 #: Weights are averaged as multiples of 2^-24.
