@@ -183,14 +183,13 @@ def _first_weights(lexicon: Lexicon) -> list[np.ndarray]:
     return weights
 
 
-def _sums(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the rows of ``values`` for each index."""
-    order = np.argsort(index, kind="stable")
+def _sums(index: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct index and the sum of its rows of ``values``."""
+    # Numbers of 16 bits are sorted by radix.
+    order = np.argsort(index.astype(np.uint16) if index.max() < 1 << 16 else index, kind="stable")
     index = index[order]
     heads = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
-    out = np.zeros((size, values.shape[1]), np.float32)
-    out[index[heads]] = np.add.reduceat(values[order], heads, axis=0)
-    return out
+    return index[heads], np.add.reduceat(values.take(order, axis=0), heads, axis=0)
 
 
 class NoiseContrast:
@@ -207,19 +206,22 @@ class NoiseContrast:
     def step(self, target: np.ndarray, one: np.ndarray, two: np.ndarray) -> None:
         vectors, bias, first, second = self.weights
         drawn = np.minimum(np.searchsorted(self.cumulative, self.random.random(NOISE) * self.cumulative[-1]), len(bias) - 1)
-        query = first[one] + second[two]
-        true = np.einsum("ij,ij->i", query, vectors[target]) + bias[target, 0] - self.offset[target]
-        false = query @ vectors[drawn].T + bias[drawn, 0] - self.offset[drawn]
+        query = first.take(one, axis=0) + second.take(two, axis=0)
+        next_words, noise = vectors.take(target, axis=0), vectors[drawn]
+        true = np.einsum("ij,ij->i", query, next_words) + bias[target, 0] - self.offset[target]
+        false = query @ noise.T + (bias[drawn, 0] - self.offset[drawn])
         pull = 1 / (1 + np.exp(np.clip(true, -30, 30)))[:, None]
         push = -1 / (1 + np.exp(np.clip(-false, -30, 30)))
-        back = pull * vectors[target] + push @ vectors[drawn]
+        back = pull * next_words + push @ noise
         all_classes = np.concatenate([target, drawn])
         slopes = np.concatenate([np.hstack([pull * query, pull]), np.hstack([push.T @ query, push.sum(axis=0)[:, None]])])
-        both = _sums(all_classes, slopes, len(bias))
-        for i, slope in enumerate((both[:, :WIDTH], both[:, WIDTH:], _sums(one, back, len(first)), _sums(two, back, len(second)))):
-            slope = slope / len(target) * 64
-            self.squares[i] += slope * slope
-            self.weights[i] += RATE * slope / np.sqrt(self.squares[i])
+        rows, both = _sums(all_classes, slopes)
+        changes = (rows, both[:, :WIDTH]), (rows, both[:, WIDTH:]), _sums(one, back), _sums(two, back)
+        for weights, squares, (rows, slope) in zip(self.weights, self.squares, changes):
+            slope = (slope / len(target) * 64).astype(np.float32)
+            seen = squares[rows] + slope * slope
+            squares[rows] = seen
+            weights[rows] += RATE * slope / np.sqrt(seen)
 
 
 def training_units(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
