suggest_hashtags: send close tags once a part of the accounts, not once an account

Symptom: suggest_hashtags wrote 121 MB of shuffle data for 0.06 GB of input.
Evidence: 86 MB were 3.4 million rows of account, tag and closeness, shuffled to be summed; another 14 MB were shuffled again to be ranked.
Fix: Accounts are dealt to as many parts as the session has shuffle partitions; each part gets the neighbours of the tags it uses, then sums and ranks its accounts without another shuffle.
Effect: at 1 GB of input CPU 763 -> 408 s, shuffle 3.05 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 906 -> 172 MB; at 6 GB of input CPU 3830 -> 1685 s, shuffle 16.97 -> 1.43 GB, spill 16.85 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 293 -> 23 s, peak JVM execution memory of a task 3490 -> 269 MB; with hot keys, at 1 GB of input CPU 637 -> 470 s, shuffle 2.87 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 872 -> 172 MB.

@@ -33,10 +33,17 @@ def suggest_hashtags(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     are ordered by tag. Accounts without tags, and posts without an account, give no row.
     """
     used = materialize(posts.filter("ownerUsername is not null").select("ownerUsername", F.explode("hashtags").alias("tag")).distinct())
-    scored = used.withColumnRenamed("tag", "other").join(tag_closeness(used), "other").select("ownerUsername", "tag", "closeness")
-    # Tags in use are marked within the same aggregation, which saves a second shuffle to take them out.
-    scored = scored.unionByName(used.withColumn("closeness", F.lit(None).cast("double")))
-    new = scored.groupBy("ownerUsername", "tag").agg(
+    # Accounts are dealt to parts, and each part gets the tags close to those that its accounts use. So a popular
+    # tag's neighbours travel once a part instead of once an account, and scores are summed and ranked where they arise.
+    parts = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = used.select(F.pmod(F.hash("ownerUsername"), F.lit(parts)).alias("part"), "ownerUsername", F.col("tag").alias("other"))
+    needed = dealt.select("part", "other").distinct()
+    close = needed.join(tag_closeness(used), "other").select("part", "other", "tag", "closeness")
+    # A tag without closeness to itself marks the tags in use within the same aggregation.
+    close = close.unionByName(needed.select("part", "other", F.col("other").alias("tag"), F.lit(None).cast("double").alias("closeness")))
+    # Merged, the rows stay dealt to their parts; a broadcast of either side would have them shuffled once more.
+    scored = dealt.repartitionById(parts, "part").join(close.repartitionById(parts, "part").hint("merge"), ["part", "other"])
+    new = scored.groupBy("part", "ownerUsername", "tag").agg(
         F.round(F.sum("closeness"), 9).alias("score"), F.bool_or(F.col("closeness").isNull()).alias("in_use")).filter("not in_use and score > 0")
-    return top_k_per_group(new, ["ownerUsername"], [F.col("score").desc(), F.col("tag")], settings.suggested_tags).select(
+    return top_k_per_group(new, ["part", "ownerUsername"], [F.col("score").desc(), F.col("tag")], settings.suggested_tags).select(
         "ownerUsername", "rank", "tag", "score")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -70,6 +72,31 @@ def test_suggested_tags_come_from_accounts_with_shared_tags(spark):
     assert got == [("B", 1, "#milk", round(2 ** -0.5, 9))]
 
 
+def test_suggestions_equal_their_definition_also_with_null_and_repeated_tags(spark):
+    random = np.random.default_rng(7)
+    rows = [(None if i % 20 == 0 else f"u{i % 40}", [None if t == 0 else f"#t{t}" for t in random.geometric(0.15, i % 5) - 1]) for i in range(120)]
+    rows += [("u1", None), ("u2", []), ("", ["#t1", "#t1", ""]), ("everything", [f"#t{t}" for t in range(1, 12)])]
+    tags = {}
+    for owner, used in rows:
+        if owner is not None:
+            tags.setdefault(owner, set()).update(t for t in used or [] if t is not None)
+    users = {t: {o for o, used in tags.items() if t in used} for t in set().union(*tags.values())}
+    want = set()
+    for owner, used in tags.items():
+        scores = {t: round(sum(len(users[t] & users[u]) / (len(users[t]) * len(users[u])) ** 0.5 for u in used), 9) for t in users if t not in used}
+        best = sorted((-s, t) for t, s in scores.items() if s > 0)[:5]
+        want |= {(owner, rank, t, -s) for rank, (s, t) in enumerate(best, 1)}
+    got = suggest_hashtags(spark.createDataFrame(rows, "ownerUsername string, hashtags array<string>")).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_suggestions_are_scored_and_ranked_without_another_shuffle(spark):
+    rows = [{"ownerUsername": "A", "likesCount": 1, "hashtags": "['tea', 'milk']"}, {"ownerUsername": "B", "likesCount": 1, "hashtags": "['tea']"}]
+    plan = suggest_hashtags(posts(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    after_scoring_join = re.split(r"\w+Join", plan)[0]
+    assert "HashAggregate" in after_scoring_join and "Exchange" not in after_scoring_join
+
+
 def _mixed_posts(n):
     random = np.random.default_rng(5)
     likes = np.round(10 ** random.normal(2, 0.4, n)).astype(int) + 1
