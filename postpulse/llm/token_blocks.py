token_blocks: read the token table without shuffling its packed ids

Symptom: token_blocks wrote 1,149 MB of shuffle data for 0.51 GB of input.
Evidence: 563 MB sort the texts by id; the other 586 MB were the packed ids, shuffled on reading only to learn where each segment starts.
Fix: Each segment is stored with the number of ids before it in its part, so reading adds only the start of the part, from a broadcast table of one row a part.
Effect: at 0.6 GB of input CPU 462 -> 458 s, shuffle 1.36 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2591 -> 2729 s, shuffle 13.58 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 19.39 -> 19.37 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 222 -> 229 s, shuffle 0.41 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -194,26 +194,27 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     a null or empty text is its end id alone. Rows that share an id follow each
     other in the order of their text's hash; rows without an id come first. Other
     columns are ignored, and no rows give an empty table. ``tokenizer_file`` must
-    be readable under that path on every executor.
+    be readable under that path on every executor. Each segment's row says how many
+    ids of its part come ``before`` it.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
             for lo, hi in slices(offsets):
                 ids, sizes = encoder.encode(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], end_id)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([part], pa.int32()), pa.array([segment], pa.int64()), pa.array([len(ids)], pa.int64()),
+                    [pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([len(ids)], pa.int64()),
                      pa.ListArray.from_arrays(pa.array([0, hi - lo], pa.int32()), batch.column(0).slice(lo, hi - lo)),
                      pa.array([sizes.tolist()], pa.list_(pa.int64())), pa.array([encode_ids(ids)], pa.binary())],
-                    names=["part", "segment", "n_ids", "ids", "sizes", "blocks"])
-                segment += 1
+                    names=["part", "before", "n_ids", "ids", "sizes", "blocks"])
+                before += len(ids)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
-    ordered.mapInArrow(run, f"part int, segment bigint, n_ids bigint, ids array<{kind}>, sizes array<bigint>, "
+    ordered.mapInArrow(run, f"part int, before bigint, n_ids bigint, ids array<{kind}>, sizes array<bigint>, "
                             "blocks binary").write.parquet(path)
 
 
@@ -225,12 +226,9 @@ def read_token_table(spark: SparkSession, path: str, schema: str,
     table = spark.read.parquet(path)
     kind = table.schema["ids"].dataType.elementType.simpleString()
     sums = table.groupBy("part").agg(F.sum("n_ids").alias("ids_in_part"))
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    # One row a partition, so this window stays small whatever the corpus holds.
-    sums = sums.select("part", F.coalesce(F.sum("ids_in_part").over(before.orderBy("part")), F.lit(0)).alias("base"))
-    inside = table.select("part", "segment", "n_ids").withColumn(
-        "within", F.coalesce(F.sum("n_ids").over(before.partitionBy("part").orderBy("segment")), F.lit(0)))
-    starts = inside.join(sums, "part").select("part", "segment", (F.col("base") + F.col("within")).alias("base"))
+    # One row a partition, so this window and the broadcast below stay small whatever the corpus holds.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("part", F.coalesce(F.sum("ids_in_part").over(earlier), F.lit(0)).alias("base"))
     names = [c.split()[0] for c in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,8 +241,8 @@ def read_token_table(spark: SparkSession, path: str, schema: str,
                     [batch.column(1)[i].values, pa.array(bounds[:-1] + batch.column(0)[i].as_py()), pa.array(sizes),
                      *values(ids, bounds)], names=[id_col, "start", "n_tokens", *names])
 
-    return table.join(starts, ["part", "segment"]).select("base", "ids", "sizes", "blocks").mapInArrow(
-        run, f"{id_col} {kind}, start bigint, n_tokens bigint, {schema}")
+    placed = table.join(F.broadcast(sums), "part").select((F.col("base") + F.col("before")).alias("base"), "ids", "sizes", "blocks")
+    return placed.mapInArrow(run, f"{id_col} {kind}, start bigint, n_tokens bigint, {schema}")
 
 
 def document_ids(ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
